@@ -51,12 +51,14 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, Decimal):
-        return float(v)
+        v = float(v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return int(v) if v.is_integer() and abs(v) < 2**53 else v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
@@ -77,8 +79,15 @@ def _rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) if not isinstance(v, (str,)) else (False, "s", v)
-                 for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((1, "", 0))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((0, "n", float(v)))
+        else:
+            out.append((0, type(v).__name__, v))
+    return tuple(out)
 
 
 def assert_frames_equal(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> None:
@@ -89,7 +98,8 @@ def assert_frames_equal(actual: pd.DataFrame, expected: pd.DataFrame, rel: float
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for ra, re_ in zip(a, e):
         for col, va, ve in zip(actual.columns, ra, re_):
-            if isinstance(va, float) or isinstance(ve, float):
+            if isinstance(va, float) or isinstance(ve, float) or (
+                    isinstance(va, int) and isinstance(ve, int) and not isinstance(va, bool)):
                 if va is None or ve is None:
                     assert va == ve, (col, ra, re_)
                 else:
