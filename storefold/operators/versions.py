@@ -42,18 +42,16 @@ def one_per_key(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
-def versions_with_counts(df: DataFrame, key: str, order_by: Sequence[Column | str], count_col: str = "versions") -> DataFrame:
+def versions_with_counts(df: DataFrame, key: str, order_by: Sequence[str], count_col: str = "versions") -> DataFrame:
     """Latest row per ``key`` plus the number of distinct rows delivered for it.
 
-    Exact copies are removed first, on data already clustered by the key, so
-    the copy removal, the count and the ranking share a single shuffle.
+    Exact copies collapse map-side (``distinct`` aggregates partially before
+    its shuffle); the count and the pick of the latest row are one more
+    aggregation that also combines map-side, so neither a burst of copies nor
+    a key with very many versions lands whole on one task.
     """
-    distinct_rows = df.repartition(key).distinct()
-    w_all = Window.partitionBy(key)
-    order = [c.desc_nulls_last() for c in _cols(order_by)]
-    w = Window.partitionBy(key).orderBy(*order)
-    return (distinct_rows
-            .withColumn(count_col, F.count(F.lit(1)).over(w_all))
-            .withColumn(_RANK, F.row_number().over(w))
-            .where(F.col(_RANK) == 1)
-            .drop(_RANK))
+    columns = df.columns
+    latest = F.max_by(F.struct(*columns), F.struct(*order_by)).alias("__latest")
+    return (df.distinct()
+            .groupBy(key).agg(latest, F.count(F.lit(1)).alias(count_col))
+            .select(*[F.col(f"__latest.{c}").alias(c) for c in columns], count_col))

@@ -180,7 +180,7 @@ def order_line_reconciliation(shop_orders: DataFrame, shop_order_lines: DataFram
     """Each current order's stored item total against the sum of its lines."""
     orders = current_orders(shop_orders)
     lines = (shop_order_lines.select("id", "order_id", "quantity", "price")
-             .repartition("order_id").dropDuplicates(["order_id", "id"])
+             .dropDuplicates(["id"])
              .groupBy("order_id")
              .agg(F.count(F.lit(1)).alias("lines"),
                   F.sum(F.coalesce(F.col("quantity") * F.col("price"), F.lit(0))).alias("line_cents")))
@@ -208,19 +208,24 @@ def customer_system_coverage(shop_customers: DataFrame, pay_customers: DataFrame
     known = both.select(F.col("cid").alias("_known"))
     orders = current_orders(shop_orders).select("customer_id")
     charges = current_payments(payments).select("customer_id")
-    order_counts = (orders.join(known, orders["customer_id"] == known["_known"], "left")
-                    .agg(F.count_if(F.col("customer_id").isNull()).alias("guest_orders"),
-                         F.count_if(F.col("customer_id").isNotNull() & F.col("_known").isNull())
-                         .alias("orphan_orders")))
-    charge_counts = (charges.join(known, charges["customer_id"] == known["_known"], "left")
-                     .agg(F.count_if(F.col("customer_id").isNotNull() & F.col("_known").isNull())
-                          .alias("orphan_charges")))
+    # guests never reach the join, where their NULL key would pile onto one task
+    guests = orders.agg(F.count_if(F.col("customer_id").isNull()).alias("guest_orders"))
+
+    def orphans(rows: DataFrame, name: str) -> DataFrame:
+        with_id = rows.where(F.col("customer_id").isNotNull())
+        return (with_id.join(known, with_id["customer_id"] == known["_known"], "left_anti")
+                .agg(F.count(F.lit(1)).alias(name)))
+
+    orphan_orders = orphans(orders, "orphan_orders")
+    orphan_charges = orphans(charges, "orphan_charges")
+
     def as_rows(counts: DataFrame) -> DataFrame:
         names = counts.columns
         pairs = ", ".join(f"'{n}', `{n}`" for n in names)
         return counts.select(F.expr(f"stack({len(names)}, {pairs}) AS (category, n)"))
 
-    return as_rows(membership).unionByName(as_rows(order_counts)).unionByName(as_rows(charge_counts)) \
+    return as_rows(membership).unionByName(as_rows(guests)).unionByName(as_rows(orphan_orders)) \
+        .unionByName(as_rows(orphan_charges)) \
         .select("category", F.col("n").cast("long").alias("n"))
 
 

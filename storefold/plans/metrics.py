@@ -40,21 +40,26 @@ LINE_TOTALS = ["line_items_count", "total_units", "items_net_amount", "items_tot
 def line_rollup(shop_order_lines: DataFrame) -> DataFrame:
     """Per order id: lines, units, net amount, discount and distinct products.
 
-    The log is clustered by order id once; removing line copies and both
-    aggregation levels of the distinct-product count then need no further
-    shuffle. Orders hold a few lines each, so no group is hot.
+    Line copies collapse map-side on the narrow projection; lines are then
+    summed per order and product, and those partial rows per order, so the
+    distinct-product count needs no separate pass. Every level aggregates
+    before its shuffle, so a hot order or a burst of copies never lands whole
+    on one task.
     """
     lines = (shop_order_lines
              .select("id", "order_id", "product_id", "quantity", "price", "total_discount")
-             .repartition("order_id")
-             .dropDuplicates(["order_id", "id"]))
-    net_cents = line_net_cents("quantity", "price", "total_discount")
-    return lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("line_items_count"),
-        F.sum("quantity").alias("total_units"),
-        cents_to_units(F.sum(net_cents)).alias("items_net_amount"),
-        cents_to_units(F.sum("total_discount")).alias("items_total_discount"),
-        F.count_distinct("product_id").alias("distinct_products"),
+             .dropDuplicates(["id"]))
+    per_product = lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("quantity").alias("units"),
+        F.sum(line_net_cents("quantity", "price", "total_discount")).alias("net_cents"),
+        F.sum("total_discount").alias("discount_cents"))
+    return per_product.groupBy("order_id").agg(
+        F.sum("n").alias("line_items_count"),
+        F.sum("units").alias("total_units"),
+        cents_to_units(F.sum("net_cents")).alias("items_net_amount"),
+        cents_to_units(F.sum("discount_cents")).alias("items_total_discount"),
+        F.count("product_id").alias("distinct_products"),
     )
 
 
