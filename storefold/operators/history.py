@@ -16,25 +16,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefold.functions.keys import version_id
+from storefold.operators.ordered import neighbour, running_max_before
 
 _ORDER = "__load_order"
 _PREV = "__prev_max"
+_CHUNK = "__load_hour"
+
+
+def _chunk_of(order_col: str) -> Column:
+    # hour of the load stamp; for the struct ordering of incremental runs, its time part
+    col = F.col(order_col)
+    stamp = col["at"] if order_col == _ORDER else col
+    return F.coalesce(F.date_trunc("hour", stamp), F.lit("0001-01-01 00:00:00").cast("timestamp"))
 
 
 def _versions(rows: DataFrame, key: str, changed_at: str, order_col: str, attrs: Sequence[str]) -> DataFrame:
-    w_prev = Window.partitionBy(key).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.withColumn(_PREV, F.max(changed_at).over(w_prev))
-              .where(F.col(_PREV).isNull() | (F.col(changed_at) > F.col(_PREV))))
-    w_next = Window.partitionBy(key).orderBy(order_col)
-    return starts.select(
+    """Rows that open a version, with ``valid_to`` from the next opening row of the key.
+
+    The running maximum and the next opening row are computed chunk by chunk
+    (hours of load time), so a key with a very long history is spread over
+    many tasks instead of one window partition.
+    """
+    chunked = rows.withColumn(_CHUNK, _chunk_of(order_col))
+    marked = running_max_before(chunked, [key], _CHUNK, order_col, changed_at, _PREV)
+    starts = marked.where(F.col(_PREV).isNull() | (F.col(changed_at) > F.col(_PREV)))
+    with_next = neighbour(starts, [key], _CHUNK, order_col, [changed_at], "__next_", following=True)
+    return with_next.select(
         key, *attrs, F.col(changed_at).alias("updated_at"),
         version_id(key, changed_at).alias("scd_id"),
         F.col(changed_at).alias("valid_from"),
-        F.lead(changed_at).over(w_next).alias("valid_to"),
+        F.col(f"__next_{changed_at}").alias("valid_to"),
     )
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefold.functions.dates import ts_literal
 from storefold.operators.history import scd2_apply, scd2_replay
+from storefold.operators.ordered import neighbour
 
 CUSTOMER_ATTRS = ["email", "full_name", "country_code"]
 PRODUCT_ATTRS = ["product_name", "category_code", "unit_cost", "list_price", "is_active"]
@@ -54,19 +55,20 @@ def apply_product_loads(history: DataFrame, erp_products_batch: DataFrame) -> Da
 
 
 def price_history(product_history: DataFrame) -> DataFrame:
-    """Every version whose list price or unit cost differs from the previous version's."""
-    w = Window.partitionBy("product_code").orderBy("valid_from")
-    prev_price = F.lag("list_price").over(w)
-    prev_cost = F.lag("unit_cost").over(w)
-    first = F.row_number().over(w) == 1
-    with_prev = product_history.select(
+    """Every version whose list price or unit cost differs from the previous version's.
+
+    The previous version is found chunk by chunk (hours of ``valid_from``), so
+    a product with a very long history is not sorted in one task.
+    """
+    chunked = product_history.withColumn("__hour", F.date_trunc("hour", "valid_from"))
+    with_prev = neighbour(chunked, ["product_code"], "__hour", "valid_from",
+                          ["list_price", "unit_cost", "valid_from"], "__prev_")
+    changed = (~F.col("__prev_list_price").eqNullSafe(F.col("list_price"))) | \
+              (~F.col("__prev_unit_cost").eqNullSafe(F.col("unit_cost")))
+    return with_prev.where(F.col("__prev_valid_from").isNotNull() & changed).select(
         "product_code", F.col("valid_from").alias("changed_at"),
-        prev_price.alias("old_list_price"), F.col("list_price").alias("new_list_price"),
-        prev_cost.alias("old_unit_cost"), F.col("unit_cost").alias("new_unit_cost"),
-        first.alias("__first"))
-    changed = (~F.col("old_list_price").eqNullSafe(F.col("new_list_price"))) | \
-              (~F.col("old_unit_cost").eqNullSafe(F.col("new_unit_cost")))
-    return with_prev.where(~F.col("__first") & changed).drop("__first")
+        F.col("__prev_list_price").alias("old_list_price"), F.col("list_price").alias("new_list_price"),
+        F.col("__prev_unit_cost").alias("old_unit_cost"), F.col("unit_cost").alias("new_unit_cost"))
 
 
 def valid_at(history: DataFrame, at: str | datetime | Column) -> DataFrame:
