@@ -28,3 +28,8 @@ def version_id(key: Column | str, stamp: Column | str) -> Column:
     k = (F.col(key) if isinstance(key, str) else key).cast("string")
     s = F.col(stamp) if isinstance(stamp, str) else stamp
     return F.md5(F.concat(k, F.lit("|"), F.date_format(s, "yyyy-MM-dd HH:mm:ss.SSSSSS")))
+
+
+def with_surrogate_key(df, cols, name: str):
+    """Add column ``name``: the hash key of ``cols`` (see ``hash_key``)."""
+    return df.withColumn(name, hash_key(*cols))

@@ -52,3 +52,29 @@ def gross_margin(list_price: Column | str, unit_cost: Column | str) -> Column:
 def margin_pct(list_price: Column | str, unit_cost: Column | str) -> Column:
     """Margin as a percentage of list price, 2 places, NULL when the price is 0 or NULL."""
     return percent_of(gross_margin(list_price, unit_cost), _c(list_price))
+
+
+def with_tier(df, value_col: str = "payments_lifetime_value", high: int = 1000, medium: int = 100,
+              out: str = "customer_tier"):
+    """Add the customer tier of ``value_col``."""
+    return df.withColumn(out, customer_tier(value_col, high, medium))
+
+
+def with_lifecycle(df, as_of: Column, last_order_col: str = "last_order_at", active_days: int = 90,
+                   at_risk_days: int = 365, out: str = "customer_lifecycle"):
+    """Add the customer lifecycle stage at ``as_of``."""
+    return df.withColumn(out, customer_lifecycle(last_order_col, as_of, active_days, at_risk_days))
+
+
+def with_stock_status(df, available_col: str = "quantity_available", reorder_col: str = "reorder_point",
+                      out: str = "stock_status"):
+    """Add the stock status of each position."""
+    return df.withColumn(out, stock_status(available_col, reorder_col))
+
+
+def with_margin(df, list_col: str = "list_price", cost_col: str = "unit_cost"):
+    """Add ``gross_margin`` and ``margin_pct``."""
+    from storefold.functions.money import money
+
+    return df.withColumns({"gross_margin": money(gross_margin(list_col, cost_col)),
+                           "margin_pct": margin_pct(list_col, cost_col)})

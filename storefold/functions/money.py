@@ -59,3 +59,8 @@ def _round_ratio(n: Column, d: Column) -> Column:
     # floor((2|n| + |d|) / (2|d|)) with the sign of n/d, on exact decimals
     q = F.floor((F.abs(n) * 2 + F.abs(d)) / (F.abs(d) * 2))
     return F.when(d != 0, q * F.signum(n) * F.signum(d))
+
+
+def normalize_money(df, cols, precision: int = 2):
+    """Convert integer-cent columns of ``df`` to currency units in place, rounded half up to ``precision`` places."""
+    return df.withColumns({c: F.round(cents_to_units(c), precision).cast(MONEY) for c in cols})

@@ -10,11 +10,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL text stating the result of model ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
-    """Names of every model with a reference statement."""
+    """Names of every model with an expected-result statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

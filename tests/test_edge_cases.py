@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -211,3 +212,19 @@ def test_freshness_grades(spark):
     got = {r.table_name: r.status for r in source_freshness(tables, "2024-06-30 00:00:00").collect()}
     assert (got["shop_orders"], got["shop_customers"], got["payments"], got["erp_products"], got["invoices"]) == (
         "pass", "warn", "error", "pass", "error")
+
+
+def test_dataframe_helpers(spark):
+    from storefold.functions.keys import with_surrogate_key
+    from storefold.functions.labels import with_margin, with_stock_status, with_tier
+    from storefold.functions.money import normalize_money
+
+    df = spark.createDataFrame([(1999, 12345, 5, 3, D("60"), D("40"))],
+                               "price long, spent long, avail long, rp long, lp decimal(18,2), uc decimal(18,2)")
+    row = with_margin(with_stock_status(with_tier(with_surrogate_key(normalize_money(df, ["price", "spent"], 1),
+                                                                     ["price"], "k"), "spent"),
+                                        "avail", "rp"), "lp", "uc").first()
+    assert (row.price, row.spent, row.customer_tier, row.stock_status) == (D("20.00"), D("123.50"), "medium",
+                                                                           "in_stock")
+    assert (row.gross_margin, row.margin_pct) == (D("20.00"), D("33.33"))
+    assert row.k == hashlib.md5(b"20.00").hexdigest()

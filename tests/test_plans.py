@@ -28,8 +28,17 @@ def test_no_python_or_cartesian(spark, job):
 
 
 def test_current_version_limits_before_the_shuffle(spark):
-    plan = _plan(metrics.current_orders(spark, sf_dir("sf0.001")).select("id"))
-    assert "WindowGroupLimit" in plan or "Window" in plan
+    from storefold.plans.current import current_orders
+
+    plan = _plan(current_orders(read_raw(spark, sf_dir("sf0.001"), "shop_orders")))
+    partial = plan.index("WindowGroupLimit")
+    assert "Partial" in plan and plan.rfind("Exchange") < plan.rfind("WindowGroupLimit")
+    assert partial >= 0
+
+
+def test_version_counts_aggregate_map_side(spark):
+    plan = _plan(metrics.current_orders(spark, sf_dir("sf0.001")))
+    assert "partial_max_by" in plan and "partial_count" in plan
 
 
 def test_cursor_reaches_the_scan(spark):
