@@ -22,14 +22,14 @@ def orders_with_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue of current, non-cancelled shop orders."""
     s = Sources(spark, source_dir)
-    return metrics.daily_revenue(metrics.current_order_items(s.shop_orders, s.shop_order_lines))
+    return metrics.daily_revenue(metrics.current_order_units(s.shop_orders, s.shop_order_lines))
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order metrics per current shop customer."""
     s = Sources(spark, source_dir)
-    items = metrics.current_order_items(s.shop_orders, s.shop_order_lines)
-    return metrics.customer_order_summary(s.shop_customers, items)
+    orders = metrics.current_order_units(s.shop_orders, s.shop_order_lines)
+    return metrics.customer_order_summary(s.shop_customers, orders)
 
 
 def customer_payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -50,10 +50,10 @@ def payment_tiers(payments: DataFrame) -> DataFrame:
 
 def revenue_by_segment(shop_orders: DataFrame, shop_order_lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Monthly revenue by payment tier (``unknown`` for guest orders, ``low`` without charges)."""
-    from storefold.plans.metrics import line_rollup
+    from storefold.plans.metrics import line_units
 
     orders = revenue_orders(current_orders(shop_orders))
-    units = line_rollup(shop_order_lines).select(F.col("order_id").alias("_oid"), "total_units")
+    units = line_units(shop_order_lines).select(F.col("order_id").alias("_oid"), "total_units")
     tiers = payment_tiers(payments).withColumnRenamed("customer_id", "_cid")
     joined = left_join_skipping_nulls(orders.join(units, orders["id"] == units["_oid"], "left"),
                                       tiers, "customer_id", "_cid")

@@ -63,6 +63,23 @@ def line_rollup(shop_order_lines: DataFrame) -> DataFrame:
     )
 
 
+def line_units(shop_order_lines: DataFrame) -> DataFrame:
+    """Per order id: units on its distinct lines (copies collapse map-side before the shuffle)."""
+    lines = shop_order_lines.select("id", "order_id", "quantity").dropDuplicates(["id"])
+    return lines.groupBy("order_id").agg(F.sum("quantity").alias("total_units"))
+
+
+def orders_with_units(orders: DataFrame, shop_order_lines: DataFrame) -> DataFrame:
+    """Current orders under warehouse names with their units (0 without lines).
+
+    For models that need no other line totals: it skips the per-product level
+    of ``line_rollup``.
+    """
+    units = line_units(shop_order_lines)
+    joined = orders.join(units, orders["id"] == units["order_id"], "left")
+    return joined.select(*order_columns(), F.coalesce("total_units", F.lit(0)).cast("long").alias("total_units"))
+
+
 def orders_with_items(orders: DataFrame, shop_order_lines: DataFrame) -> DataFrame:
     """One row per current order with its line totals (all 0 for an order without lines).
 
@@ -84,6 +101,8 @@ def orders_with_items(orders: DataFrame, shop_order_lines: DataFrame) -> DataFra
 def daily_revenue(order_items: DataFrame) -> DataFrame:
     """Revenue per creation date of revenue orders (see ``revenue_orders``).
 
+    ``order_items`` is ``orders_with_items`` or the lighter ``orders_with_units``.
+
     ``net_revenue`` is gross less the sum of discounts, so it is NULL on a day
     whose discounts are all NULL. Days without orders are absent.
     """
@@ -101,6 +120,8 @@ def daily_revenue(order_items: DataFrame) -> DataFrame:
 def customer_order_summary(shop_customers: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per current shop customer: order counts, revenue, units and order span.
 
+    ``order_items`` is ``orders_with_items`` or the lighter ``orders_with_units``.
+
     Orders of every status count. Counts and sums are 0 without orders (net
     revenue too, even when every discount is NULL); the average, the times and
     the lifespan stay NULL. Guest orders (NULL customer) are dropped before
@@ -216,6 +237,11 @@ def current_order_facts(shop_orders: DataFrame) -> DataFrame:
     return current_orders(shop_orders).select(*order_columns())
 
 
+def current_order_units(shop_orders: DataFrame, shop_order_lines: DataFrame) -> DataFrame:
+    """``orders_with_units`` over the current version of every order."""
+    return orders_with_units(current_orders(shop_orders), shop_order_lines)
+
+
 def current_order_items(shop_orders: DataFrame, shop_order_lines: DataFrame) -> DataFrame:
     """``orders_with_items`` over the current version of every order."""
     return orders_with_items(current_orders(shop_orders), shop_order_lines)

@@ -14,7 +14,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -27,6 +26,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
     builder = builder.config("spark.driver.memory", "8g")
+    # small local inputs: keep a few partitions per shuffle so writers and joins still run in parallel
+    builder = builder.config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
