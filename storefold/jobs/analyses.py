@@ -108,3 +108,8 @@ def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products on at least 1 % of order lines."""
     return estimates.product_heavy_hitters(Sources(spark, source_dir).shop_order_lines)
+
+
+def invoice_aging(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT) -> DataFrame:
+    """Open receivables by days past due at the run date."""
+    return analyses.invoice_aging(Sources(spark, source_dir).invoices, as_of)

@@ -245,3 +245,34 @@ def payment_status_labels(spark: SparkSession, shop_orders: DataFrame) -> DataFr
                                                 F.col("financial_status").alias("payment_status"))
     return (orders.join(ref, "payment_status", "left")
             .select("order_id", "payment_status", "is_successful", "is_terminal"))
+
+
+# Aging buckets of open receivables, by whole days past the due date: (label, lowest day, highest day).
+AGING_BUCKETS = [("not_due", None, 0), ("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None)]
+
+
+def invoice_aging(invoices: DataFrame, as_of) -> DataFrame:
+    """Open receivables by days past due at ``as_of``: invoices, customers and amount still owed.
+
+    Open means the current invoice is ``open`` or ``uncollectible`` with an
+    amount remaining above zero. Days past due count calendar days from the
+    due date to the run date.
+    """
+    from storefold.functions.dates import ts_literal
+
+    at = as_of if not isinstance(as_of, str) else ts_literal(as_of)
+    open_items = current_invoices(invoices).where(
+        F.col("status").isin("open", "uncollectible") & (F.col("amount_remaining") > 0))
+    days = F.datediff(F.to_date(at), F.to_date("due_date"))
+    bucket = None
+    for label, low, high in AGING_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (days >= low)
+        if high is not None:
+            cond = cond & (days <= high)
+        bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
+    return (open_items.groupBy(bucket.alias("aging_bucket"))
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 F.count_distinct("customer_id").alias("customers"),
+                 cents_to_units(F.sum("amount_remaining")).alias("amount_remaining")))
