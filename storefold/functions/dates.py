@@ -37,5 +37,33 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    return F.timestamp_diff("SECOND", _c(start), _c(end))
+    """Whole seconds from ``start`` to ``end`` (wall clock, truncated toward zero)."""
+    return ((wall_micros(end) - wall_micros(start)) / 1_000_000).cast("long")
+
+
+_EPOCH_DAY = "1970-01-01"
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, independent of the session time zone."""
+    t = _c(ts)
+    days = F.datediff(F.to_date(t), F.lit(_EPOCH_DAY).cast("date")).cast("long")
+    minutes = (days * 24 + F.hour(t)) * 60 + F.minute(t)
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return minutes * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
+def from_wall_micros(micros: Column | str) -> Column:
+    """The wall-clock timestamp ``micros`` after 1970-01-01 00:00 (inverse of ``wall_micros``)."""
+    us = _c(micros)
+    day_us = 86_400_000_000
+    days = F.floor(us / day_us).cast("int")
+    rest = (us - days.cast("long") * day_us).cast("decimal(18,0)") / 1_000_000
+    epoch = F.lit(f"{_EPOCH_DAY} 00:00:00").cast("timestamp_ntz")
+    return F.when(us.isNotNull(), epoch + F.make_dt_interval(days, F.lit(0), F.lit(0), rest.cast("decimal(18,6)")))
+
+
+def wall_hour(ts: Column | str) -> Column:
+    """Hours from 1970-01-01 00:00 to the start of a timestamp's hour, independent of the session time zone."""
+    t = _c(ts)
+    return F.datediff(F.to_date(t), F.lit(_EPOCH_DAY).cast("date")).cast("long") * 24 + F.hour(t)

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefold.functions.dates import wall_hour
 from storefold.functions.keys import version_id
 from storefold.operators.ordered import neighbour, running_max_before
 
@@ -28,10 +29,11 @@ _CHUNK = "__load_hour"
 
 
 def _chunk_of(order_col: str) -> Column:
-    # hour of the load stamp; for the struct ordering of incremental runs, its time part
+    # hour of the load stamp (the stamp inside the ordering struct of incremental runs);
+    # open versions carried into an incremental run have no stamp and come first
     col = F.col(order_col)
     stamp = col["at"] if order_col == _ORDER else col
-    return F.coalesce(F.date_trunc("hour", stamp), F.lit("0001-01-01 00:00:00").cast("timestamp"))
+    return F.coalesce(wall_hour(stamp), F.lit(-1).cast("long"))
 
 
 def _versions(rows: DataFrame, key: str, changed_at: str, order_col: str, attrs: Sequence[str]) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefold.functions.dates import wall_micros
+
 
 def unique(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values of ``col`` seen in more than one row, with their number of rows."""
@@ -77,14 +79,14 @@ def freshness(df: DataFrame, load_col: str, as_of: Column, warn_hours: int, erro
     Limits are exclusive ("warn above 12 hours"); an empty table is ``error``.
     """
     newest = df.agg(F.max(load_col).alias("max_loaded_at"))
-    age_us = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), as_of)
+    age_us = wall_micros(as_of) - wall_micros("max_loaded_at")
     hour_us = 3_600_000_000
     status = (F.when(F.col("max_loaded_at").isNull(), "error")
               .when(age_us > error_hours * hour_us, "error")
               .when(age_us > warn_hours * hour_us, "warn")
               .otherwise("pass"))
     return newest.select("max_loaded_at",
-                         F.timestamp_diff("SECOND", F.col("max_loaded_at"), as_of).alias("age_seconds"),
+                         (age_us / 1_000_000).cast("long").alias("age_seconds"),
                          status.alias("status"))
 
 

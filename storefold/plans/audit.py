@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefold.functions.dates import ts_literal
+from storefold.functions.dates import ts_literal, wall_micros
 from storefold.operators import quality
 from storefold.sources.schemas import ERP_TABLES, LOAD_STAMP, NATURAL_KEY, RAW_SCHEMAS
 
@@ -264,7 +264,7 @@ def late_arrivals(tables: dict[str, DataFrame], late_hours: int = 48) -> DataFra
     for t in EVENT_TIME:
         df = tables[t]
         stamp = F.col(LOAD_STAMP[t])
-        delay_us = F.timestamp_diff("MICROSECOND", _event_time(t), stamp)
+        delay_us = wall_micros(stamp) - wall_micros(_event_time(t))
         parts.append(df.select(F.to_date(stamp).alias("load_date"), delay_us.alias("__delay"))
                      .where(F.col("load_date").isNotNull())
                      .groupBy("load_date")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefold.functions.dates import ts_literal
+from storefold.functions.dates import ts_literal, wall_hour
 from storefold.operators.history import scd2_apply, scd2_replay
 from storefold.operators.ordered import neighbour
 
@@ -60,7 +60,7 @@ def price_history(product_history: DataFrame) -> DataFrame:
     The previous version is found chunk by chunk (hours of ``valid_from``), so
     a product with a very long history is not sorted in one task.
     """
-    chunked = product_history.withColumn("__hour", F.date_trunc("hour", "valid_from"))
+    chunked = product_history.withColumn("__hour", wall_hour("valid_from"))
     with_prev = neighbour(chunked, ["product_code"], "__hour", "valid_from",
                           ["list_price", "unit_cost", "valid_from"], "__prev_")
     changed = (~F.col("__prev_list_price").eqNullSafe(F.col("list_price"))) | \

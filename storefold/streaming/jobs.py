@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from storefold.functions.dates import from_wall_micros, wall_micros
 from storefold.functions.keys import version_id
 from storefold.functions.money import cents_to_units
 from storefold.plans import staging
@@ -137,8 +138,8 @@ def revenue_daily(spark: SparkSession, landing_dir: str, table_dir: str,
     status = F.col("status")
     prepared = raw.select(
         F.col("id"),
-        F.unix_micros(F.col("updated_at").cast("timestamp")).alias("updated_us"),
-        F.unix_micros(F.col("_fivetran_synced").cast("timestamp")).alias("synced_us"),
+        wall_micros("updated_at").alias("updated_us"),
+        wall_micros("_fivetran_synced").alias("synced_us"),
         F.unix_date(F.to_date("created_at")).alias("day"),
         (status.isNotNull() & (status != "cancelled")).alias("counted"),
         "customer_id",
@@ -182,8 +183,8 @@ def customer_history(spark: SparkSession, landing_dir: str, table_dir: str,
     prepared = raw.select(
         F.col("id").alias("customer_id"), F.lower("email").alias("email"),
         F.trim(F.concat("first_name", F.lit(" "), "last_name")).alias("full_name"), "country_code",
-        F.unix_micros(F.col("updated_at").cast("timestamp")).alias("updated_us"),
-        F.unix_micros(F.col("_fivetran_synced").cast("timestamp")).alias("synced_us"))
+        wall_micros("updated_at").alias("updated_us"),
+        wall_micros("_fivetran_synced").alias("synced_us"))
     versions = prepared.groupBy("customer_id").applyInPandasWithState(
         state_fns.history_versions, HISTORY_OUT, HISTORY_STATE, "append", GroupStateTimeout.NoTimeout)
     run_until_drained(versions, "append", table_dir)
@@ -194,8 +195,8 @@ def history_from_changes(changes: DataFrame) -> DataFrame:
     """The history table: the latest record of every version (a close supersedes its open record)."""
     latest = compact(changes, ["customer_id", "valid_from_us"],
                      ["customer_id", *CUSTOMER_ATTRS, "valid_from_us", "valid_to_us", BATCH_COL])
-    valid_from = F.timestamp_micros("valid_from_us").cast("timestamp_ntz")
-    valid_to = F.timestamp_micros("valid_to_us").cast("timestamp_ntz")
+    valid_from = from_wall_micros("valid_from_us")
+    valid_to = from_wall_micros("valid_to_us")
     return latest.select(
         "customer_id", *CUSTOMER_ATTRS, valid_from.alias("updated_at"),
         version_id("customer_id", valid_from).alias("scd_id"), valid_from.alias("valid_from"),

@@ -228,3 +228,20 @@ def test_dataframe_helpers(spark):
                                                                            "in_stock")
     assert (row.gross_margin, row.margin_pct) == (D("20.00"), D("33.33"))
     assert row.k == hashlib.md5(b"20.00").hexdigest()
+
+
+def test_wall_clock_helpers_ignore_the_session_zone(spark):
+    from storefold.functions.dates import from_wall_micros, wall_hour, wall_micros
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York; wall-clock values must survive unchanged
+        df = spark.createDataFrame([(T(2024, 3, 10, 2, 30, 0, 123456),), (T(1969, 12, 31, 23, 59, 59, 500000),)],
+                                   "t timestamp_ntz")
+        rows = df.select("t", wall_micros("t").alias("us"), wall_hour("t").alias("h")) \
+            .withColumn("back", from_wall_micros("us")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r.back for r in rows] == [r.t for r in rows]
+    assert rows[0].us == 1710037800123456 and rows[1].us == -500000 and rows[1].h == -1
