@@ -43,8 +43,8 @@ def overwrite_partitions(batch: DataFrame, path: str, partition_col: str) -> str
     """Replace only the partitions of ``path`` whose ``partition_col`` values occur in ``batch``.
 
     Uses dynamic partition overwrite, so an empty batch changes nothing and the
-    other partitions are untouched. ``batch`` must not read ``path`` itself:
-    materialise it first (``storefold.operators.lineage.materialize``).
+    other partitions are untouched. ``batch`` must not read ``path`` itself;
+    write it elsewhere first if it depends on the stored table.
     """
     (batch.hint("rebalance", partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
