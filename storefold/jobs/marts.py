@@ -8,6 +8,7 @@ a whole) and returns it as read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storefold.plans import marts, metrics
 from storefold.jobs.tables import written
@@ -36,9 +37,16 @@ def build_dim_products(spark: SparkSession, source_dir: str, as_of: str = NIGHTL
     return written(spark, marts.dim_products(s.erp_products, s.shop_products, as_of), "dim_products")
 
 
-def build_dim_date(spark: SparkSession, source_dir: str, start_date: str = CALENDAR_START,
+def build_dim_date(spark: SparkSession, source_dir: str, start_date: str | None = None,
                    as_of: str = NIGHTLY_RUN_AT) -> DataFrame:
-    """Full build of ``dim_date`` (the calendar does not depend on the sources)."""
+    """Full build of ``dim_date``.
+
+    Without ``start_date`` the calendar starts on the first day of the year of
+    the earliest order in the landing folder, so every order date has a key.
+    """
+    if start_date is None:
+        first = Sources(spark, source_dir).shop_orders.agg(F.min("created_at")).first()[0]
+        start_date = f"{first.year}-01-01" if first is not None else CALENDAR_START
     return written(spark, marts.dim_date(spark, start_date, as_of), "dim_date")
 
 
