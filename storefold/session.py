@@ -57,3 +57,23 @@ def workspace_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, never-used location for one run's table ``name``."""
     return f"{workspace_dir(spark)}/storefold/{name}-{uuid.uuid4().hex[:16]}"
+
+
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Settings for running the jobs on a large cluster, to pass to the session builder.
+
+    Shuffles start wide (a few partitions per core) and adaptive execution
+    coalesces them to ~256 MB or splits skewed ones; scans read 256 MB splits;
+    stream state lives in RocksDB so per-key state can exceed executor memory.
+    """
+    return {
+        **{k: v for k, v in DEFAULT_CONF.items() if k != "spark.ui.showConsoleProgress"},
+        "spark.sql.shuffle.partitions": str(max(total_cores * 3, 200)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512MB",
+        "spark.sql.files.maxPartitionBytes": "256MB",
+        "spark.sql.autoBroadcastJoinThreshold": "64MB",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
