@@ -1,22 +1,38 @@
-"""Idempotent micro-batch sinks and their compaction.
+"""Idempotent micro-batch sinks, their compaction and the tables they maintain.
 
 A streaming job appends the rows each micro-batch changes to a changelog
 partitioned by batch id. Writing a batch overwrites only its own partition, so
 a batch replayed after a failure rewrites identical rows and nothing is
-counted twice. The table a job maintains is the compaction of its changelog:
-the latest record of each key by batch id.
+counted twice.
+
+The table a job maintains is a *reduction* of its log (the latest record per
+key, or the sum of signed contributions). Compaction stores that reduction as
+a base partitioned by the last batch it covers; readers take the newest base
+plus the batches after it, so reading cost follows the recent traffic rather
+than the whole history. Compaction never deletes: superseded bases and batch
+partitions stay until a retention policy outside the job removes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold.operators.versions import latest_per_key
 
 BATCH_COL = "_batch_id"
+THROUGH_COL = "_through_batch"
+
+
+def changes_path(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/changes"
+
+
+def base_path(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/base"
 
 
 def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -28,11 +44,53 @@ def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
         .parquet(path))
 
 
-def read_changes(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of a changelog, with its ``_batch_id``."""
-    return spark.read.parquet(path)
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def read_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The live log of a maintained table: its newest base (as one batch) and every later batch."""
+    changes = spark.read.parquet(changes_path(table_dir))
+    base = _read_or_none(spark, base_path(table_dir))
+    if base is None:
+        return changes
+    through = base.agg(F.max(THROUGH_COL)).first()[0]
+    newest = (base.where(F.col(THROUGH_COL) == through).drop(THROUGH_COL)
+              .withColumn(BATCH_COL, F.lit(through).cast("long")))
+    return newest.unionByName(changes.where(F.col(BATCH_COL) > through))
+
+
+def compact_log(spark: SparkSession, table_dir: str, reduce: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Store ``reduce(log)`` as the base through the newest batch; return that batch id.
+
+    ``reduce`` maps the log to rows with the log's columns other than
+    ``_batch_id``. Writing the same base again is idempotent.
+    """
+    log = read_log(spark, table_dir)
+    through = log.agg(F.max(BATCH_COL)).first()[0]
+    if through is None:
+        return None
+    (reduce(log).withColumn(THROUGH_COL, F.lit(through).cast("long"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(THROUGH_COL).parquet(base_path(table_dir)))
+    return through
+
+
+def latest_records(keys: Sequence[str], columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Reduction keeping the latest record of each key, by batch id."""
+    def reduce(log: DataFrame) -> DataFrame:
+        return latest_per_key(log, list(keys), [BATCH_COL]).select(*columns)
+    return reduce
 
 
 def compact(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The latest record of each key, by batch id."""
-    return latest_per_key(changes, list(keys), [BATCH_COL]).select(*columns)
+    return latest_records(keys, columns)(changes)
+
+
+def read_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Alias of ``read_log``."""
+    return read_log(spark, table_dir)

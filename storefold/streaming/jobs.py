@@ -29,7 +29,15 @@ from storefold.functions.money import cents_to_units
 from storefold.plans import staging
 from storefold.plans.history import CUSTOMER_ATTRS
 from storefold.streaming import state_fns
-from storefold.streaming.changelog import BATCH_COL, append_batch, compact, read_changes
+from storefold.streaming.changelog import (
+    BATCH_COL,
+    append_batch,
+    changes_path,
+    compact,
+    compact_log,
+    latest_records,
+    read_log,
+)
 from storefold.streaming.sources import landing_stream
 from storefold.streaming.state_fns import HISTORY_OUT, HISTORY_STATE, REVENUE_DELTA, REVENUE_STATE
 
@@ -38,17 +46,13 @@ from storefold.streaming.state_fns import HISTORY_OUT, HISTORY_STATE, REVENUE_DE
 cloudpickle.register_pickle_by_value(state_fns)
 
 
-def _changes_path(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/changes"
-
-
 def _checkpoint_path(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/_checkpoint"
 
 
 def run_until_drained(stream_df: DataFrame, output_mode: str, table_dir: str) -> None:
     """Process everything landed so far in micro-batches, appending each to the changelog; then stop."""
-    changes = _changes_path(table_dir)
+    changes = changes_path(table_dir)
     query = (stream_df.writeStream
              .outputMode(output_mode)
              .foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, changes))
@@ -72,12 +76,20 @@ PAYMENT_COLUMNS = ["payment_id", "customer_id", "invoice_id", "amount", "amount_
 
 
 def payments_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, compact_after: bool = False) -> DataFrame:
     """Stream the charge log into a table holding each charge's newest loaded version."""
     staged = staging.stage_payments(landing_stream(spark, landing_dir, "payments", max_files_per_trigger))
     latest = _latest_by(staged, ["payment_id"], ["_loaded_at"], PAYMENT_COLUMNS)
     run_until_drained(latest, "update", table_dir)
-    return compact(read_changes(spark, _changes_path(table_dir)), ["payment_id"], PAYMENT_COLUMNS)
+    return _keyed_table(spark, table_dir, ["payment_id"], PAYMENT_COLUMNS, compact_after)
+
+
+def _keyed_table(spark: SparkSession, table_dir: str, keys: list[str], columns: list[str],
+                 compact_after: bool) -> DataFrame:
+    """The maintained keyed table, optionally compacting its log first."""
+    if compact_after:
+        compact_log(spark, table_dir, latest_records(keys, [*columns]))
+    return compact(read_log(spark, table_dir), keys, columns)
 
 
 # ---------------------------------------------------------------- orders
@@ -87,7 +99,7 @@ ORDER_MERGE_COLUMNS = ["order_id", "order_status", "payment_status", "fulfillmen
 
 
 def orders_merge(spark: SparkSession, landing_dir: str, table_dir: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, compact_after: bool = False) -> DataFrame:
     """Stream the order log into the order fact with the update rule of the incremental merge.
 
     A stored order takes a row's statuses, amounts and ``updated_at`` only when
@@ -103,7 +115,7 @@ def orders_merge(spark: SparkSession, landing_dir: str, table_dir: str,
         "__latest.total_price", "__latest.total_discount", "__latest.updated_at", "created_at",
         "__latest._loaded_at")
     run_until_drained(merged, "update", table_dir)
-    return compact(read_changes(spark, _changes_path(table_dir)), ["order_id"], ORDER_MERGE_COLUMNS)
+    return _keyed_table(spark, table_dir, ["order_id"], ORDER_MERGE_COLUMNS, compact_after)
 
 
 # ---------------------------------------------------------------- stock
@@ -113,7 +125,7 @@ STOCK_COLUMNS = ["warehouse_id", "product_code", "snapshot_date", "quantity_on_h
 
 
 def stock_latest(spark: SparkSession, landing_dir: str, table_dir: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, compact_after: bool = False) -> DataFrame:
     """Stream stock counts; keep per position the latest counted date and, for it, the newest restatement."""
     counts = landing_stream(spark, landing_dir, "stock_snapshots", max_files_per_trigger).select(
         "warehouse_id", "product_code", "snapshot_date", "quantity_on_hand", "quantity_reserved",
@@ -121,13 +133,13 @@ def stock_latest(spark: SparkSession, landing_dir: str, table_dir: str,
         F.col("_batch_loaded_at").alias("_loaded_at"))
     latest = _latest_by(counts, ["warehouse_id", "product_code"], ["snapshot_date", "_loaded_at"], STOCK_COLUMNS)
     run_until_drained(latest, "update", table_dir)
-    return compact(read_changes(spark, _changes_path(table_dir)), ["warehouse_id", "product_code"], STOCK_COLUMNS)
+    return _keyed_table(spark, table_dir, ["warehouse_id", "product_code"], STOCK_COLUMNS, compact_after)
 
 
 # ---------------------------------------------------------------- daily revenue
 
 def revenue_daily(spark: SparkSession, landing_dir: str, table_dir: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, compact_after: bool = False) -> DataFrame:
     """Streaming daily revenue of current, non-cancelled orders that revises earlier days.
 
     The changelog holds signed per-day, per-customer contributions; the
@@ -148,7 +160,15 @@ def revenue_daily(spark: SparkSession, landing_dir: str, table_dir: str,
     deltas = prepared.groupBy("id").applyInPandasWithState(
         state_fns.revenue_deltas, REVENUE_DELTA, REVENUE_STATE, "append", GroupStateTimeout.NoTimeout)
     run_until_drained(deltas, "append", table_dir)
-    return daily_revenue_from_changes(read_changes(spark, _changes_path(table_dir)))
+    if compact_after:
+        compact_log(spark, table_dir, _net_contributions)
+    return daily_revenue_from_changes(read_log(spark, table_dir))
+
+
+def _net_contributions(log: DataFrame) -> DataFrame:
+    """Signed contributions summed per day and customer: the compacted form of the revenue log."""
+    return log.groupBy("day", "customer_id").agg(
+        *[F.sum(c).alias(c) for c in ("d_orders", "d_gross_cents", "d_discount_cents", "d_discounts")])
 
 
 def daily_revenue_from_changes(changes: DataFrame) -> DataFrame:
@@ -177,7 +197,7 @@ HISTORY_COLUMNS = ["customer_id", *CUSTOMER_ATTRS, "updated_at", "scd_id", "vali
 
 
 def customer_history(spark: SparkSession, landing_dir: str, table_dir: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, compact_after: bool = False) -> DataFrame:
     """Maintain the customer type-2 history continuously from the customer log stream."""
     raw = landing_stream(spark, landing_dir, "shop_customers", max_files_per_trigger)
     prepared = raw.select(
@@ -188,7 +208,10 @@ def customer_history(spark: SparkSession, landing_dir: str, table_dir: str,
     versions = prepared.groupBy("customer_id").applyInPandasWithState(
         state_fns.history_versions, HISTORY_OUT, HISTORY_STATE, "append", GroupStateTimeout.NoTimeout)
     run_until_drained(versions, "append", table_dir)
-    return history_from_changes(read_changes(spark, _changes_path(table_dir)))
+    if compact_after:
+        compact_log(spark, table_dir, latest_records(
+            ["customer_id", "valid_from_us"], ["customer_id", *CUSTOMER_ATTRS, "valid_from_us", "valid_to_us"]))
+    return history_from_changes(read_log(spark, table_dir))
 
 
 def history_from_changes(changes: DataFrame) -> DataFrame:
