@@ -26,19 +26,21 @@ def dim_customers_model(s: Sources, as_of: str) -> DataFrame:
                                s.payments, as_of)
 
 
-def build_dim_customers(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT) -> DataFrame:
-    """Full build of ``dim_customers``."""
-    return written(spark, dim_customers_model(Sources(spark, source_dir), as_of), "dim_customers")
+def build_dim_customers(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT,
+                        target: str | None = None) -> DataFrame:
+    """Full build of ``dim_customers`` (at ``target`` if given, replacing it)."""
+    return written(spark, dim_customers_model(Sources(spark, source_dir), as_of), "dim_customers", target=target)
 
 
-def build_dim_products(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT) -> DataFrame:
-    """Full build of ``dim_products``."""
+def build_dim_products(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT,
+                       target: str | None = None) -> DataFrame:
+    """Full build of ``dim_products`` (at ``target`` if given, replacing it)."""
     s = Sources(spark, source_dir)
-    return written(spark, marts.dim_products(s.erp_products, s.shop_products, as_of), "dim_products")
+    return written(spark, marts.dim_products(s.erp_products, s.shop_products, as_of), "dim_products", target=target)
 
 
 def build_dim_date(spark: SparkSession, source_dir: str, start_date: str | None = None,
-                   as_of: str = NIGHTLY_RUN_AT) -> DataFrame:
+                   as_of: str = NIGHTLY_RUN_AT, target: str | None = None) -> DataFrame:
     """Full build of ``dim_date``.
 
     Without ``start_date`` the calendar starts on the first day of the year of
@@ -47,7 +49,7 @@ def build_dim_date(spark: SparkSession, source_dir: str, start_date: str | None
     if start_date is None:
         first = Sources(spark, source_dir).shop_orders.agg(F.min("created_at")).first()[0]
         start_date = f"{first.year}-01-01" if first is not None else CALENDAR_START
-    return written(spark, marts.dim_date(spark, start_date, as_of), "dim_date")
+    return written(spark, marts.dim_date(spark, start_date, as_of), "dim_date", target=target)
 
 
 def fct_orders_model(s: Sources, as_of: str) -> DataFrame:
@@ -55,20 +57,22 @@ def fct_orders_model(s: Sources, as_of: str) -> DataFrame:
     return marts.fct_orders(items, s.shop_customers, s.pay_customers, as_of)
 
 
-def build_fct_orders(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT) -> DataFrame:
-    """Full refresh of ``fct_orders``."""
-    return written(spark, fct_orders_model(Sources(spark, source_dir), as_of), "fct_orders")
+def build_fct_orders(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT,
+                     target: str | None = None) -> DataFrame:
+    """Full refresh of ``fct_orders`` (at ``target`` if given, replacing it)."""
+    return written(spark, fct_orders_model(Sources(spark, source_dir), as_of), "fct_orders", target=target)
 
 
-def build_fct_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full refresh of ``fct_payments``."""
+def build_fct_payments(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Full refresh of ``fct_payments`` (at ``target`` if given, replacing it)."""
     s = Sources(spark, source_dir)
     model = marts.current_fct_payments(s.payments, s.invoices, s.shop_customers, s.pay_customers)
-    return written(spark, model, "fct_payments")
+    return written(spark, model, "fct_payments", target=target)
 
 
-def build_fct_inventory_snapshots(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT) -> DataFrame:
-    """Full refresh of ``fct_inventory_snapshots``, partitioned by snapshot date."""
+def build_fct_inventory_snapshots(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT,
+                                  target: str | None = None) -> DataFrame:
+    """Full refresh of ``fct_inventory_snapshots``, partitioned by snapshot date (at ``target`` if given)."""
     s = Sources(spark, source_dir)
     model = marts.fct_inventory_snapshots(s.stock_snapshots, s.erp_products, s.shop_products, as_of)
-    return written(spark, model, "fct_inventory_snapshots", partition_by="snapshot_date")
+    return written(spark, model, "fct_inventory_snapshots", partition_by="snapshot_date", target=target)

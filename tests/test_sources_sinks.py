@@ -81,3 +81,13 @@ def test_inventory_position_moving_to_a_new_date(spark):
     assert got == [("A", dt.date(2024, 6, 28)), ("A", dt.date(2024, 6, 29)), ("B", dt.date(2024, 6, 28))]
     # the product is unknown to the master, so it has no key but keeps its row
     assert two_nights(3).where(F.col("product_key").isNotNull()).count() == 0
+
+
+def test_full_build_replaces_a_named_table(spark):
+    from frames import sf_dir
+    from storefold.jobs import marts
+
+    target = new_location(spark, "named_dim_products")
+    first = marts.build_dim_products(spark, sf_dir("odd"), target=target).count()
+    again = marts.build_dim_products(spark, sf_dir("odd"), target=target).count()
+    assert first == again == spark.read.parquet(target).count()
