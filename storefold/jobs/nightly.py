@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold.jobs.loads import (
-    FCT_INVENTORY_COLUMNS,
     FCT_PAYMENTS_COLUMNS,
     VisibleSources,
     run_fct_inventory,
