@@ -26,7 +26,6 @@ from storefold.plans.current import (
     current_shop_customers,
     customer_ids,
     distinct_listings,
-    distinct_pay_customers,
     settled_stock_counts,
 )
 
@@ -260,5 +259,5 @@ def fct_inventory_snapshots(stock_snapshots: DataFrame, erp_products: DataFrame,
 
 __all__ = [
     "FCT_ORDERS_COLUMNS", "current_fct_payments", "date_spine", "dim_customers", "dim_date", "dim_products",
-    "distinct_pay_customers", "fct_inventory_snapshots", "fct_orders", "fct_payments", "inventory_positions",
+    "fct_inventory_snapshots", "fct_orders", "fct_payments", "inventory_positions",
 ]
