@@ -17,35 +17,43 @@ FRESHNESS_AT = "2025-07-01 06:00:00"
 
 
 def raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Every raw table of the landing folder, read with its declared schema."""
     s = Sources(spark, source_dir)
     return {t: s[t] for t in RAW_SCHEMAS}
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values declared unique that occur in more than one raw row, with their counts."""
     return audit.check_unique(raw_tables(spark, source_dir))
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count of every column declared not NULL, and whether the test passes."""
     return audit.check_not_null(raw_tables(spark, source_dir))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status values outside their accepted lists, with the rows carrying each."""
     return audit.check_accepted_values(raw_tables(spark, source_dir))
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foreign-key values with no parent row, with the child rows carrying each."""
     return audit.check_relationships(raw_tables(spark, source_dir))
 
 
 def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows failing each declared range condition on amounts and quantities."""
     return audit.check_expression(raw_tables(spark, source_dir))
 
 
 def check_recency(spark: SparkSession, source_dir: str, as_of: str = TEST_RUN_AT) -> DataFrame:
+    """Whether the newest order and charge are at most a day older than the run."""
     return audit.check_recency(raw_tables(spark, source_dir), as_of)
 
 
 def source_freshness(spark: SparkSession, source_dir: str, as_of: str = FRESHNESS_AT) -> DataFrame:
+    """Age of each source's latest load, graded pass, warn or error against its system's limits."""
     return audit.source_freshness(raw_tables(spark, source_dir), as_of)
 
 
@@ -74,8 +82,10 @@ def store_failures(spark: SparkSession, source_dir: str, as_of: str = TEST_RUN_A
 
 
 def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source: rows, distinct rows, exact copies, keys and keys delivered in several versions."""
     return audit.duplicate_deliveries(raw_tables(spark, source_dir))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source and load day: rows loaded more than two days after the change they carry."""
     return audit.late_arrivals(raw_tables(spark, source_dir))
