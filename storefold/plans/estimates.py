@@ -63,16 +63,15 @@ def order_value_quantiles(shop_orders: DataFrame, accuracy: int = 10000) -> Data
 def product_heavy_hitters(shop_order_lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Products on at least ``min_share`` of distinct order lines (NULL products left out), with their share.
 
-    Line copies are removed on the narrow (id, product) projection, then
-    products are counted with map-side partial sums, so even the product on a
-    third of all lines is one partial count per task. The line total reaches
-    the driver as one scalar. Counts are exact, well within the tolerance an
-    estimate would need.
+    One pass over the line log: copies collapse map-side on the narrow
+    (id, product) projection, products are counted with map-side partial sums
+    (the product on a third of all lines is one partial count per task), and
+    the line total is an uncorrelated scalar subquery over those counts,
+    evaluated once (the planner can reuse the counts' shuffle for it). Counts
+    are exact, well within the tolerance an estimate needs.
     """
     lines = distinct_lines(shop_order_lines.select("id", "product_id")).where(F.col("product_id").isNotNull())
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("__n"))
-    total = per_product.agg(F.sum("__n")).first()[0] or 0
-    if total == 0:
-        return per_product.select("product_id", F.lit(None).cast("double").alias("line_share_approx")).limit(0)
-    return (per_product.where(F.col("__n") >= F.lit(min_share * total))
-            .select("product_id", (F.col("__n") / F.lit(total)).alias("line_share_approx")))
+    total = per_product.agg(F.sum("__n")).scalar()
+    shares = per_product.select("product_id", (F.col("__n") / total).alias("line_share_approx"))
+    return shares.where(F.col("line_share_approx") >= min_share)
