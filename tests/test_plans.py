@@ -57,3 +57,13 @@ def test_lookback_reaches_the_scan(spark):
 def test_scan_reads_only_needed_columns(spark):
     df = read_raw(spark, sf_dir("sf0.001"), "shop_orders").select("id", "total_price")
     assert "ReadSchema: struct<id:bigint,total_price:decimal(18,2)>" in _plan(df)
+
+
+def test_lookback_prunes_date_partitions(spark):
+    from storefold.session import new_location
+    from storefold.sources.sinks import write_table
+
+    path = write_table(read_raw(spark, sf_dir("sf0.001"), "stock_snapshots"), new_location(spark, "stock"),
+                       "snapshot_date")
+    plan = _plan(lookback(spark.read.parquet(path), "snapshot_date", "2025-06-30 00:00:00", 3))
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan and ">= 2025-06-27" in plan
