@@ -113,3 +113,8 @@ def product_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
 def invoice_aging(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT) -> DataFrame:
     """Open receivables by days past due at the run date."""
     return analyses.invoice_aging(Sources(spark, source_dir).invoices, as_of)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-order cohort ordering again in later months."""
+    return analyses.cohort_retention(Sources(spark, source_dir).shop_orders)

@@ -276,3 +276,26 @@ def invoice_aging(invoices: DataFrame, as_of) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("invoices"),
                  F.count_distinct("customer_id").alias("customers"),
                  cents_to_units(F.sum("amount_remaining")).alias("amount_remaining")))
+
+
+def cohort_retention(shop_orders: DataFrame) -> DataFrame:
+    """Share of each first-order cohort that orders again 0, 1, 2, ... months later.
+
+    Counts current, non-cancelled orders of known customers. Orders collapse
+    to one row per customer and month first, so even a customer with a huge
+    order history is one row per month; the cohort of a customer is then a
+    window over those few rows, and the cohort size a window over the few
+    offsets of one cohort.
+    """
+    orders = revenue_orders(current_orders(shop_orders)).where(F.col("customer_id").isNotNull())
+    months = orders.select("customer_id", month_of("created_at").alias("order_month")).distinct()
+    by_customer = Window.partitionBy("customer_id")
+    with_cohort = months.withColumn("cohort_month", F.min("order_month").over(by_customer))
+    offset = F.months_between("order_month", "cohort_month").cast("int")
+    active = (with_cohort.groupBy("cohort_month", offset.alias("months_since_first"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    cohort_size = F.max(F.when(F.col("months_since_first") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", "months_since_first", "customers",
+                         cohort_size.alias("cohort_customers"),
+                         (F.col("customers") / cohort_size).alias("retention_rate"))
