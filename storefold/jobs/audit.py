@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,24 +65,34 @@ def quality_report(spark: SparkSession, source_dir: str, as_of: str = TEST_RUN_A
 
 
 def store_failures(spark: SparkSession, source_dir: str, as_of: str = TEST_RUN_AT) -> DataFrame:
-    """Write the violating rows of every failing test to its own table; list what was stored.
+    """Write the violating rows of every failing test to a table of its own; list what was stored.
 
-    Returns one row per failing test with its stored location and row count,
-    counted by Spark from the stored table.
+    The test summary runs first (aggregates only); rows are then written only
+    for the tests that failed. Returns one row per stored test: its type,
+    table and target as in the report, the stored location and the row count
+    read back from storage.
     """
     tables = raw_tables(spark, source_dir)
+    failing = [(r.test_type, r.table_name, r.target)
+               for r in audit.quality_report(tables, as_of).where(F.col("status") == "fail")
+               .select("test_type", "table_name", "target").collect()]
+    rows = audit.violations(tables, as_of)
     stored = []
-    for name, rows in audit.violations(tables, as_of).items():
-        path = save_rows(rows, new_location(spark, f"failures/{name}"))
-        saved = spark.read.parquet(path)
-        stored.append(saved.agg(F.count(F.lit(1)).alias("failing_rows"))
-                      .select(F.lit(name).alias("test_name"), F.lit(path).alias("location"), "failing_rows"))
+    for test in failing:
+        test_type, table_name, target = test
+        slug = re.sub(r"[^a-z0-9]+", "_", target.lower()).strip("_")
+        label = f"failures/{test_type}__{table_name}__{slug}"
+        path = save_rows(rows[test], new_location(spark, label))
+        stored.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("failing_rows")).select(
+            F.lit(test_type).alias("test_type"), F.lit(table_name).alias("table_name"),
+            F.lit(target).alias("target"), F.lit(path).alias("location"), "failing_rows"))
+    if not stored:
+        return spark.createDataFrame([], "test_type string, table_name string, target string, location string, "
+                                         "failing_rows bigint")
     out = stored[0]
     for part in stored[1:]:
         out = out.unionByName(part)
-    return out.where(F.col("failing_rows") > 0)
-
-
+    return out
 def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per source: rows, distinct rows, exact copies, keys and keys delivered in several versions."""
     return audit.duplicate_deliveries(raw_tables(spark, source_dir))

@@ -193,25 +193,25 @@ def _declared_zero(tables: dict[str, DataFrame], pairs: list[tuple[str, str]]) -
     return spark.createDataFrame(pairs, "table_name string, column_name string")
 
 
-def violations(tables: dict[str, DataFrame], as_of: str | datetime | Column) -> dict[str, DataFrame]:
-    """Violating rows of every declared test, keyed by a readable test name."""
+def violations(tables: dict[str, DataFrame], as_of: str | datetime | Column) -> dict[tuple[str, str, str], DataFrame]:
+    """Violating rows of every declared test, keyed like the report: (test_type, table_name, target)."""
     at = _at(as_of)
-    out: dict[str, DataFrame] = {}
+    out: dict[tuple[str, str, str], DataFrame] = {}
     for t, c in UNIQUE_COLUMNS:
         dup = quality.unique(tables[t], c).select(c)
-        out[f"unique__{t}__{c}"] = tables[t].join(dup, c, "left_semi")
+        out[("unique", t, c)] = tables[t].join(dup, c, "left_semi")
     for t, c in NOT_NULL_COLUMNS:
-        out[f"not_null__{t}__{c}"] = quality.not_null(tables[t], c)
+        out[("not_null", t, c)] = quality.not_null(tables[t], c)
     for t, c, values in ACCEPTED_VALUES:
-        out[f"accepted_values__{t}__{c}"] = tables[t].where(F.col(c).isNotNull() & ~F.col(c).isin(list(values)))
+        out[("accepted_values", t, c)] = tables[t].where(F.col(c).isNotNull() & ~F.col(c).isin(list(values)))
     for ct, cc, pt, pc in RELATIONSHIPS:
         parents = tables[pt].select(F.col(pc).alias("__parent")).distinct()
-        out[f"relationships__{ct}__{cc}"] = (tables[ct].where(F.col(cc).isNotNull())
-                                             .join(parents, F.col(cc) == F.col("__parent"), "left_anti"))
-    for i, (t, cond) in enumerate(EXPRESSIONS):
-        out[f"expression__{t}__{i}"] = quality.expression_is_true(tables[t], cond)
+        out[("relationships", ct, f"{cc} -> {pt}.{pc}")] = (
+            tables[ct].where(F.col(cc).isNotNull()).join(parents, F.col(cc) == F.col("__parent"), "left_anti"))
+    for t, cond in EXPRESSIONS:
+        out[("expression", t, cond)] = quality.expression_is_true(tables[t], cond)
     for t, c in RECENCY:
-        out[f"recency__{t}__{c}"] = quality.recency(tables[t], c, at).where(~F.col("passed"))
+        out[("recency", t, c)] = quality.recency(tables[t], c, at).where(~F.col("passed"))
     return out
 
 
