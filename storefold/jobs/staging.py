@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefold.operators.incremental import recent_sample
+from storefold.operators.incremental import dev_window
 from storefold.plans import staging
 from storefold.sources.raw import read_raw
 from storefold.sources.sinks import publish_view
@@ -37,7 +37,7 @@ def stage_shop_customers(spark: SparkSession, source_dir: str, dev_days: int | N
     """
     raw = read_raw(spark, source_dir, "shop_customers")
     if dev_days is not None:
-        raw = recent_sample(raw, "created_at", run_date, dev_days)
+        raw = dev_window(raw, "created_at", run_date, dev_days)
     return publish_view(staging.stage_shop_customers(raw), "stg_shop_customers")
 
 

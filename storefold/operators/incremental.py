@@ -53,7 +53,7 @@ def lookback(df: DataFrame, date_col: str, as_of: str | date | datetime, days: i
     return df.where(F.col(date_col) >= F.date_sub(run_day, days))
 
 
-def recent_sample(df: DataFrame, ts_col: str, run_date: str | date, days: int | None = None) -> DataFrame:
+def dev_window(df: DataFrame, ts_col: str, run_date: str | date, days: int | None = None) -> DataFrame:
     """Development window: rows whose ``ts_col`` is on or after midnight ``days`` before ``run_date``.
 
     ``days=None`` (a production run) keeps every row. NULL times drop out.
@@ -66,7 +66,7 @@ def recent_sample(df: DataFrame, ts_col: str, run_date: str | date, days: int |
 
 def evolve(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Append the batch's new columns to the stored table; old rows hold NULL. Nothing is dropped."""
-    return target.unionByName(batch.limit(0), allowMissingColumns=True)
+    return target.unionByName(batch.where(F.lit(False)), allowMissingColumns=True)
 
 
 def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str] | str) -> DataFrame:
