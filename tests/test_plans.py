@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +20,11 @@ BATCH_MODELS = [metrics.daily_revenue, metrics.customer_order_summary, metrics.s
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", BATCH_MODELS, ids=lambda j: j.__name__)
