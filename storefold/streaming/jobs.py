@@ -9,9 +9,10 @@ micro-batches and stop; the next run resumes from the checkpoint.
 * Keyed "latest version" tables (charges, orders, stock positions) are
   streaming aggregations with ``max_by``: the state is the current version of
   every key, whatever the order or grouping of micro-batches.
-* Daily revenue emits signed contributions: when an order's newer version
-  arrives, its previous contribution is retracted from the day it counted on
-  and the new one added, so late rows and moved orders revise earlier days.
+* Daily revenue keeps the current version of every order in the same way;
+  the daily figures are aggregated from those versions, so a newer version
+  moves or removes its order's earlier contribution and late rows revise
+  earlier days.
 * Customer history keeps each key's open version as state and closes it when
   a strictly newer change arrives, exactly like the batch replay.
 """
@@ -25,7 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from storefold.functions.dates import from_wall_micros, wall_micros
 from storefold.functions.keys import version_id
-from storefold.functions.money import cents_to_units
+from storefold.functions.money import mean_as_double, money
 from storefold.plans import staging
 from storefold.plans.history import CUSTOMER_ATTRS
 from storefold.streaming import state_fns
@@ -39,7 +40,7 @@ from storefold.streaming.changelog import (
     read_log,
 )
 from storefold.streaming.sources import landing_stream
-from storefold.streaming.state_fns import HISTORY_OUT, HISTORY_STATE, REVENUE_DELTA, REVENUE_STATE
+from storefold.streaming.state_fns import HISTORY_OUT, HISTORY_STATE
 
 # The per-key state functions run in Python workers; shipping their module by
 # value means executors need nothing installed beyond PySpark and pandas.
@@ -138,57 +139,38 @@ def stock_latest(spark: SparkSession, landing_dir: str, table_dir: str,
 
 # ---------------------------------------------------------------- daily revenue
 
+REVENUE_ORDER_COLUMNS = ["id", "customer_id", "status", "total_price", "total_discounts", "created_at",
+                         "updated_at", "_fivetran_synced"]
+
+
 def revenue_daily(spark: SparkSession, landing_dir: str, table_dir: str,
                   max_files_per_trigger: int | None = None, compact_after: bool = False) -> DataFrame:
     """Streaming daily revenue of current, non-cancelled orders that revises earlier days.
 
-    The changelog holds signed per-day, per-customer contributions; the
-    result sums them (map-side) and counts customers whose contributions on a
-    day add up to at least one order.
+    The state store keeps the current version of every order (newest by
+    ``updated_at``, then load stamp); each micro-batch appends the orders it
+    changed to the changelog. Daily figures are aggregated from the current
+    versions, so a newer version moves or removes its order's earlier
+    contribution and a late row is counted on its own day, whatever the
+    micro-batch boundaries.
     """
-    raw = landing_stream(spark, landing_dir, "shop_orders", max_files_per_trigger)
-    status = F.col("status")
-    prepared = raw.select(
-        F.col("id"),
-        wall_micros("updated_at").alias("updated_us"),
-        wall_micros("_fivetran_synced").alias("synced_us"),
-        F.unix_date(F.to_date("created_at")).alias("day"),
-        (status.isNotNull() & (status != "cancelled")).alias("counted"),
-        "customer_id",
-        (F.col("total_price") * 100).cast("long").alias("price_cents"),
-        (F.col("total_discounts") * 100).cast("long").alias("discount_cents"))
-    deltas = prepared.groupBy("id").applyInPandasWithState(
-        state_fns.revenue_deltas, REVENUE_DELTA, REVENUE_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_until_drained(deltas, "append", table_dir)
-    if compact_after:
-        compact_log(spark, table_dir, _net_contributions)
-    return daily_revenue_from_changes(read_log(spark, table_dir))
-
-
-def _net_contributions(log: DataFrame) -> DataFrame:
-    """Signed contributions summed per day and customer: the compacted form of the revenue log."""
-    return log.groupBy("day", "customer_id").agg(
-        *[F.sum(c).alias(c) for c in ("d_orders", "d_gross_cents", "d_discount_cents", "d_discounts")])
-
-
-def daily_revenue_from_changes(changes: DataFrame) -> DataFrame:
-    """Daily revenue from the signed contributions of every micro-batch."""
-    per_day = changes.groupBy("day").agg(
-        F.sum("d_orders").alias("orders_count"), F.sum("d_gross_cents").alias("gross"),
-        F.sum("d_discount_cents").alias("discounts"), F.sum("d_discounts").alias("n_discounts"))
-    customers = (changes.where(F.col("customer_id").isNotNull())
-                 .groupBy("day", "customer_id").agg(F.sum("d_orders").alias("n"))
-                 .where(F.col("n") > 0).groupBy("day").agg(F.count(F.lit(1)).alias("unique_customers")))
-    joined = per_day.where(F.col("orders_count") > 0).join(customers, "day", "left")
-    discounts = F.when(F.col("n_discounts") > 0, F.col("discounts"))
-    return joined.select(
-        F.date_from_unix_date("day").alias("revenue_date"),
-        F.col("orders_count").cast("long").alias("orders_count"),
-        F.coalesce("unique_customers", F.lit(0)).cast("long").alias("unique_customers"),
-        cents_to_units("gross").alias("gross_revenue"),
-        cents_to_units(discounts).alias("total_discounts"),
-        cents_to_units(F.col("gross") - discounts).alias("net_revenue"),
-        (F.col("gross").cast("double") / F.col("orders_count") / 100).alias("avg_order_value"))
+    orders = landing_stream(spark, landing_dir, "shop_orders", max_files_per_trigger)
+    current = _latest_by(orders, ["id"], ["updated_at", "_fivetran_synced"], REVENUE_ORDER_COLUMNS)
+    run_until_drained(current, "update", table_dir)
+    versions = _keyed_table(spark, table_dir, ["id"], REVENUE_ORDER_COLUMNS, compact_after)
+    return daily_revenue_of(versions)
+
+
+def daily_revenue_of(current_orders: DataFrame) -> DataFrame:
+    """Daily revenue measures over current orders in raw column names (cancelled and NULL status left out)."""
+    kept = current_orders.where(F.col("status").isNotNull() & (F.col("status") != "cancelled"))
+    return (kept.groupBy(F.to_date("created_at").alias("revenue_date"))
+            .agg(F.count(F.lit(1)).alias("orders_count"),
+                 F.count_distinct("customer_id").alias("unique_customers"),
+                 money(F.sum("total_price")).alias("gross_revenue"),
+                 money(F.sum("total_discounts")).alias("total_discounts"),
+                 money(F.sum("total_price") - F.sum("total_discounts")).alias("net_revenue"),
+                 mean_as_double("total_price").alias("avg_order_value")))
 
 
 # ---------------------------------------------------------------- customer history

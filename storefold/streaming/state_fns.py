@@ -11,52 +11,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import types as T
 
-REVENUE_STATE = T.StructType([
-    T.StructField("updated_us", T.LongType()), T.StructField("synced_us", T.LongType()),
-    T.StructField("day", T.IntegerType()), T.StructField("counted", T.BooleanType()),
-    T.StructField("customer_id", T.LongType()), T.StructField("price_cents", T.LongType()),
-    T.StructField("discount_cents", T.LongType()),
-])
-
-REVENUE_DELTA = T.StructType([
-    T.StructField("day", T.IntegerType()), T.StructField("customer_id", T.LongType()),
-    T.StructField("d_orders", T.LongType()), T.StructField("d_gross_cents", T.LongType()),
-    T.StructField("d_discount_cents", T.LongType()), T.StructField("d_discounts", T.LongType()),
-])
-
-
-def _opt_int(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _contribution(sign: int, day, customer_id, price, discount) -> tuple:
-    has_discount = discount is not None
-    return (day, customer_id, sign, sign * price, sign * (discount if has_discount else 0),
-            sign * (1 if has_discount else 0))
-
-
-def revenue_deltas(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per order: retract the previous version's contribution and add the newer one's."""
-    rows = pd.concat(list(frames), ignore_index=True)
-    best = rows.sort_values(["updated_us", "synced_us"]).iloc[-1]
-    new_version = (int(best["updated_us"]), int(best["synced_us"]))
-    out = []
-    if state.exists:
-        old = state.get
-        if (old[0], old[1]) >= new_version:
-            return
-        if old[3]:
-            out.append(_contribution(-1, old[2], old[4], old[5], old[6]))
-    counted = bool(best["counted"])
-    day, customer = int(best["day"]), _opt_int(best["customer_id"])
-    price, discount = int(best["price_cents"]), _opt_int(best["discount_cents"])
-    if counted:
-        out.append(_contribution(1, day, customer, price, discount))
-    state.update((new_version[0], new_version[1], day, counted, customer, price, discount))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in REVENUE_DELTA.fields])
-
-
 HISTORY_STATE = T.StructType([
     T.StructField("valid_from_us", T.LongType()), T.StructField("email", T.StringType()),
     T.StructField("full_name", T.StringType()), T.StructField("country_code", T.StringType()),
