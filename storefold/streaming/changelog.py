@@ -5,8 +5,8 @@ partitioned by batch id. Writing a batch overwrites only its own partition, so
 a batch replayed after a failure rewrites identical rows and nothing is
 counted twice.
 
-The table a job maintains is a *reduction* of its log (the latest record per
-key, or the sum of signed contributions). Compaction stores that reduction as
+The table a job maintains is a *reduction* of its log (for example the
+latest record per key). Compaction stores that reduction as
 a base partitioned by the last batch it covers; readers take the newest base
 plus the batches after it, so reading cost follows the recent traffic rather
 than the whole history. Compaction never deletes: superseded bases and batch
