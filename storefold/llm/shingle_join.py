@@ -178,16 +178,27 @@ def _keyed_rows(documents: DataFrame, keys: Keys, size: int) -> DataFrame:
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Document rows as they are; of keys only those that different sets hold, once for each set."""
+    """Document rows as they are; of keys only those that different sets hold, once for each set.
+
+    Similar sets share many keys, so these lists are named by what they hold: equal lists become one.
+    """
     for batch in batches:
         key, cls, n = (batch.column(c).to_numpy() for c in ("key", "class", "n"))
-        order = np.lexsort((cls, key, n >= 0))
-        k, c, is_key = key[order], cls[order], n[order] < 0
-        first = is_key & np.concatenate([[True], (k[1:] != k[:-1]) | (c[1:] != c[:-1])])
-        order, k = order[first], k[first]
-        again = np.concatenate([[False], k[1:] == k[:-1]]) if len(k) else np.zeros(0, bool)
-        shared = again | np.append(again[1:], False) if len(k) else again
-        yield batch.take(pa.array(np.concatenate([np.flatnonzero(n >= 0), order[shared]])))
+        yield batch.filter(pa.array(n >= 0))
+        key, cls = key[n < 0], cls[n < 0]
+        order = np.lexsort((cls, key))
+        key, cls = key[order], cls[order]
+        first = np.concatenate([[True], (key[1:] != key[:-1]) | (cls[1:] != cls[:-1])])[: len(key)]
+        key, cls = key[first], cls[first]
+        runs = [np.zeros((0, 2), np.int64)]
+        edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]])) if len(key) else np.zeros(1, np.int64)
+        size = np.diff(edges)
+        if (size > 1).any():
+            name = np.repeat(np.add.reduceat(mix(cls.view(_U)), edges[:-1]), size).view(np.int64)
+            runs.append(np.unique(np.stack([name, cls], 1)[np.repeat(size > 1, size)], axis=0))
+        lists = np.concatenate(runs)
+        yield pa.RecordBatch.from_arrays([pa.array(lists[:, 0]), pa.array(lists[:, 1]), pa.nulls(len(lists), pa.int64()), pa.array(np.full(len(lists), -1))],
+                                         ["key", "class", "doc_id", "n"])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -236,6 +247,24 @@ def _pairs(percent: int, leaders: int):
     return pair
 
 
+FILTER_BITS = 26
+
+
+def _marked(nodes: DataFrame) -> np.ndarray:
+    """2**FILTER_BITS bits (8 MB, however many nodes there are) with one set for each node, so that tasks can
+    pass over most other documents without a shuffle of texts. What gets through by chance is joined out later."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = mix(batch.column("node").to_numpy().view(_U)) >> _U(64 - FILTER_BITS)
+            yield pa.RecordBatch.from_arrays([pa.array((place >> _U(6)).view(np.int64)), pa.array((_U(1) << (place & _U(63))).view(np.int64))], ["word", "bit"])
+
+    rows = nodes.select("node").mapInArrow(places, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 6, _U)
+    bits[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(_U)
+    return bits
+
+
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """For each end of ``edges`` (a, b: long) the smallest one that it is connected with: node, group.
 
@@ -276,21 +305,25 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, le
     """
     spark = documents.sparkSession
     keyed = written(spark, _by_key(_keyed_rows(documents, Keys(percent), size), _shared_keys, "key long, class long, doc_id long, n long"), "shingle_keys")
-    rows, lists = keyed.where("n >= 0").drop("key"), keyed.where("n < 0").select("key", "class")
+    rows, lists = keyed.where("n >= 0").drop("key"), keyed.where("n < 0").select("key", "class").distinct()
     nodes = written(spark, rows.where("n > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("node")), "set_classes")
     wanted = written(spark, nodes.join(lists.select("class").distinct(), "class"), "sets_to_compare")
 
+    filter_ = spark.sparkContext.broadcast(_marked(wanted))
+
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = mix(batch.column("node").to_numpy().view(_U)) >> _U(64 - FILTER_BITS)
+            batch = batch.filter(pa.array((filter_.value[place >> _U(6)] >> (place & _U(63)) & _U(1)).astype(bool)))
             sets = shingle_sets(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays([
                 batch.column("node"), pa.array([set_class(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([parity(s).tobytes() for s in sets], pa.binary())],
                 ["node", "class", "n", "shingles", "parity"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted.select("node").distinct(), "node")
-    sets = texts.mapInArrow(load, "node long, class long, n long, shingles binary, parity binary").dropDuplicates(["node", "class"])
-    sets = written(spark, sets.join(wanted, ["node", "class"], "left_semi"), "shingle_sets")
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").where("node is not null")
+    sets = texts.mapInArrow(load, "node long, class long, n long, shingles binary, parity binary")
+    sets = written(spark, sets.join(wanted, ["node", "class"], "left_semi").dropDuplicates(["node", "class"]), "shingle_sets")
     lists = written(spark, lists.join(sets.select("class", "node", "n", "parity"), "class").drop("class"), "set_lists")
 
     pair = "a long, b long"
