@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
-from math import comb
+from math import comb, exp
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +77,10 @@ class Keys:
     def _parts(self, size_class: int) -> tuple[int, int]:
         """Number of parts for a size class, and how many of them may be empty."""
         differ = 2 * self.upper[size_class] * (100 - self.percent) // (100 + self.percent)
-        empty = int(0.015 * differ + 2 * (0.015 * differ) ** 0.5 + 1)
+        # the smallest sets that get keys of this class leave this share of the parts empty, two deviations are added
+        load = (self.percent / 100) ** 2 * self.upper[size_class] / (1.1 * differ + 1)
+        expected = exp(-load) * 1.1 * differ
+        empty = int(expected + 2 * expected**0.5 + 1)
         return differ + empty + 1, empty
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
