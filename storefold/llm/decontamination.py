@@ -60,9 +60,14 @@ class PassageIndex:
 
     def __post_init__(self) -> None:
         self.sizes = np.array([len(x) for x in self.items], np.int64)
-        self.triples = np.unique(np.concatenate([_triples_of(x) for x in self.items])) if self.items else np.zeros(0, _U)
         if not self.items:
             return
+        triples = np.concatenate([_triples_of(x) for x in self.items])
+        sizes = np.repeat(self.sizes, self.sizes - 2)
+        order = np.lexsort((sizes, triples))
+        self.triples, at = np.unique(triples[order], return_index=True)
+        least, most = np.minimum.reduceat(sizes[order], at), np.maximum.reduceat(sizes[order], at)
+        self.triple_size = np.where(least == most, least, 0)  # 0: items of several sizes have it
         self.flags = np.zeros(1 << 22, bool)
         self.flags[self.triples >> _U(42)] = True
         rng = np.random.default_rng(5)
@@ -109,23 +114,23 @@ class PassageIndex:
         two, and may push another run out of the window. So windows with fewer
         of the items' runs than remain then can't match.
         """
-        near = np.zeros(len(words) + 1, np.int64)
         triples = _triples_of(words)
         hits = np.flatnonzero(self.flags[triples >> _U(42)])
-        hits = hits[self.triples[np.minimum(np.searchsorted(self.triples, triples[hits]), len(self.triples) - 1)] == triples[hits]]
-        near[hits + 1] = 1
-        near = np.cumsum(near)
-        sizes = np.unique(self.sizes)
-        least = np.maximum(1, sizes - 2 - 3 * self.allowed(sizes))
-        reach = np.minimum(np.arange(len(words)) + int(sizes[-1]), len(words))
-        open_ = np.flatnonzero(near[reach] - near[:-1] >= least.min())
-        text_end = first[np.searchsorted(first, open_, "right")]
-        starts, lengths = [], []
-        for size, needed in zip(sizes.tolist(), least.tolist(), strict=True):
-            end = np.minimum(open_ + size - 2, text_end - 2)
-            fits = (near[np.maximum(end, open_)] - near[open_] >= needed) & (text_end - open_ >= size - self.allowed(size))
-            starts.append(open_[fits])
-            lengths.append(np.full(fits.sum(), size))
+        place = np.minimum(np.searchsorted(self.triples, triples[hits]), len(self.triples) - 1)
+        known = self.triples[place] == triples[hits]
+        hits, of = hits[known], self.triple_size[place[known]]
+        text = np.searchsorted(first, hits, "right") - 1
+        starts, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for size in np.unique(self.sizes).tolist():
+            needed = max(1, size - 2 - 3 * self.allowed(size))
+            own = np.flatnonzero((of == size) | (of == 0))
+            head, last = own[: max(0, len(own) - needed + 1)], own[needed - 1 :]
+            fits = (hits[last] - hits[head] <= size - 3) & (text[head] == text[last])
+            low, high = np.maximum(hits[last[fits]] - (size - 3), first[text[head[fits]]]), hits[head[fits]]
+            many = high - low + 1
+            start = np.unique(np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many))
+            starts.append(start)
+            lengths.append(np.full(len(start), size))
         return np.concatenate(starts), np.concatenate(lengths)
 
     def matches(self, texts: pa.Array) -> list[list[dict]]:
@@ -138,8 +143,8 @@ class PassageIndex:
         text = np.searchsorted(first, starts, "right") - 1
         candidates = set()
         items, steps = self.stacked(self.items), np.arange(int(self.sizes.max()) + 1)
-        for low in range(0, len(starts), 1 << 12):
-            s, n, own = (x[low : low + (1 << 12)] for x in (starts, sizes, text))
+        for low in range(0, len(starts), 1 << 14):
+            s, n, own = (x[low : low + (1 << 14)] for x in (starts, sizes, text))
             place = s[:, None] + steps
             inside = (steps < n[:, None]) & (place < first[own + 1][:, None])
             cut = np.where(inside, words[np.minimum(place, len(words) - 1)], _U(0))
