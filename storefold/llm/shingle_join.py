@@ -239,11 +239,13 @@ def _pairs(percent: int, leaders: int):
                 first = np.arange(a, b)
                 if leaders and b - a > leaders:
                     first = a + np.unique([np.argmin(mix(node[a:b].view(_U) + _U(k))) for k in range(leaders)])
-                for i in first.tolist():
-                    rest = np.arange(a if leaders else i + 1, b)
-                    rest = rest[group[rest] != group[i]]
-                    rest = rest[_may_link((n[i], bits[i]), (n[rest], bits[rest]), percent)]
-                    found.append(np.stack([np.minimum(node[i], node[rest]), np.maximum(node[i], node[rest])], 1))
+                for some in np.array_split(first, len(first) // 64 + 1):
+                    rest = np.arange(a if leaders else some[0] + 1, b)
+                    fits = group[some, None] != group[rest]
+                    fits &= _may_link((n[some, None], bits[some, None]), (n[rest], bits[rest]), percent)
+                    i, j = np.nonzero(fits)
+                    one, other = node[some[i]], node[rest[j]]
+                    found.append(np.stack([np.minimum(one, other), np.maximum(one, other)], 1))
             ab = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(ab[:, 0]), pa.array(ab[:, 1])], ["a", "b"])
 
