@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storefold.operators.versions import latest_per_key
 
@@ -51,9 +52,14 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def read_log(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The live log of a maintained table: its newest base (as one batch) and every later batch."""
-    changes = spark.read.parquet(changes_path(table_dir))
+def read_log(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The live log of a maintained table: its newest base (as one batch) and every later batch.
+
+    Before the first batch it is an empty table with the columns of ``schema``.
+    """
+    changes = _read_or_none(spark, changes_path(table_dir))
+    if changes is None:
+        return spark.createDataFrame([], schema).withColumn(BATCH_COL, F.lit(0).cast("long"))
     base = _read_or_none(spark, base_path(table_dir))
     if base is None:
         return changes
@@ -63,13 +69,13 @@ def read_log(spark: SparkSession, table_dir: str) -> DataFrame:
     return newest.unionByName(changes.where(F.col(BATCH_COL) > through))
 
 
-def compact_log(spark: SparkSession, table_dir: str, reduce: Callable[[DataFrame], DataFrame]) -> int | None:
+def compact_log(spark: SparkSession, table_dir: str, schema: T.StructType, reduce: Callable[[DataFrame], DataFrame]) -> int | None:
     """Store ``reduce(log)`` as the base through the newest batch; return that batch id.
 
     ``reduce`` maps the log to rows with the log's columns other than
     ``_batch_id``. Writing the same base again is idempotent.
     """
-    log = read_log(spark, table_dir)
+    log = read_log(spark, table_dir, schema)
     through = log.agg(F.max(BATCH_COL)).first()[0]
     if through is None:
         return None
@@ -89,8 +95,3 @@ def latest_records(keys: Sequence[str], columns: Sequence[str]) -> Callable[[Dat
 def compact(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The latest record of each key, by batch id."""
     return latest_records(keys, columns)(changes)
-
-
-def read_changes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Alias of ``read_log``."""
-    return read_log(spark, table_dir)

@@ -82,15 +82,16 @@ def payments_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
     staged = staging.stage_payments(landing_stream(spark, landing_dir, "payments", max_files_per_trigger))
     latest = _latest_by(staged, ["payment_id"], ["_loaded_at"], PAYMENT_COLUMNS)
     run_until_drained(latest, "update", table_dir)
-    return _keyed_table(spark, table_dir, ["payment_id"], PAYMENT_COLUMNS, compact_after)
+    return _keyed_table(latest, table_dir, ["payment_id"], PAYMENT_COLUMNS, compact_after)
 
 
-def _keyed_table(spark: SparkSession, table_dir: str, keys: list[str], columns: list[str],
+def _keyed_table(stream_df: DataFrame, table_dir: str, keys: list[str], columns: list[str],
                  compact_after: bool) -> DataFrame:
-    """The maintained keyed table, optionally compacting its log first."""
+    """The keyed table that ``stream_df`` maintains, optionally compacting its log first."""
+    spark, schema = stream_df.sparkSession, stream_df.schema
     if compact_after:
-        compact_log(spark, table_dir, latest_records(keys, [*columns]))
-    return compact(read_log(spark, table_dir), keys, columns)
+        compact_log(spark, table_dir, schema, latest_records(keys, [*columns]))
+    return compact(read_log(spark, table_dir, schema), keys, columns)
 
 
 # ---------------------------------------------------------------- orders
@@ -116,7 +117,7 @@ def orders_merge(spark: SparkSession, landing_dir: str, table_dir: str,
         "__latest.total_price", "__latest.total_discount", "__latest.updated_at", "created_at",
         "__latest._loaded_at")
     run_until_drained(merged, "update", table_dir)
-    return _keyed_table(spark, table_dir, ["order_id"], ORDER_MERGE_COLUMNS, compact_after)
+    return _keyed_table(merged, table_dir, ["order_id"], ORDER_MERGE_COLUMNS, compact_after)
 
 
 # ---------------------------------------------------------------- stock
@@ -134,7 +135,7 @@ def stock_latest(spark: SparkSession, landing_dir: str, table_dir: str,
         F.col("_batch_loaded_at").alias("_loaded_at"))
     latest = _latest_by(counts, ["warehouse_id", "product_code"], ["snapshot_date", "_loaded_at"], STOCK_COLUMNS)
     run_until_drained(latest, "update", table_dir)
-    return _keyed_table(spark, table_dir, ["warehouse_id", "product_code"], STOCK_COLUMNS, compact_after)
+    return _keyed_table(latest, table_dir, ["warehouse_id", "product_code"], STOCK_COLUMNS, compact_after)
 
 
 # ---------------------------------------------------------------- daily revenue
@@ -157,7 +158,7 @@ def revenue_daily(spark: SparkSession, landing_dir: str, table_dir: str,
     orders = landing_stream(spark, landing_dir, "shop_orders", max_files_per_trigger)
     current = _latest_by(orders, ["id"], ["updated_at", "_fivetran_synced"], REVENUE_ORDER_COLUMNS)
     run_until_drained(current, "update", table_dir)
-    versions = _keyed_table(spark, table_dir, ["id"], REVENUE_ORDER_COLUMNS, compact_after)
+    versions = _keyed_table(current, table_dir, ["id"], REVENUE_ORDER_COLUMNS, compact_after)
     return daily_revenue_of(versions)
 
 
@@ -191,9 +192,9 @@ def customer_history(spark: SparkSession, landing_dir: str, table_dir: str,
         state_fns.history_versions, HISTORY_OUT, HISTORY_STATE, "append", GroupStateTimeout.NoTimeout)
     run_until_drained(versions, "append", table_dir)
     if compact_after:
-        compact_log(spark, table_dir, latest_records(
+        compact_log(spark, table_dir, versions.schema, latest_records(
             ["customer_id", "valid_from_us"], ["customer_id", *CUSTOMER_ATTRS, "valid_from_us", "valid_to_us"]))
-    return history_from_changes(read_log(spark, table_dir))
+    return history_from_changes(read_log(spark, table_dir, versions.schema))
 
 
 def history_from_changes(changes: DataFrame) -> DataFrame:
