@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from storefold.jobs.marts import NIGHTLY_RUN_AT, dim_customers_model
 from storefold.plans import analyses, estimates, metrics
 from storefold.jobs.tables import written
-from storefold.sources.raw import Sources
+from storefold.sources.raw import Sources, read_source, table_location
+from storefold.sources.schemas import PRODUCT_SUPPLIERS
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,3 +119,10 @@ def invoice_aging(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each first-order cohort ordering again in later months."""
     return analyses.cohort_retention(Sources(spark, source_dir).shop_orders)
+
+
+def supplier_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead and payment terms of each supplier, for every product that it supplies."""
+    s = Sources(spark, source_dir)
+    links = read_source(spark, table_location(source_dir, "erp_product_suppliers"), PRODUCT_SUPPLIERS)
+    return analyses.supplier_lead_times(links, s.erp_suppliers, s.erp_products)

@@ -7,7 +7,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefold.jobs import marts
 from storefold.plans import audit
+from storefold.plans.suite import MART_CHECKS, run_checks
 from storefold.session import new_location
 from storefold.jobs.tables import written
 from storefold.sources.raw import Sources
@@ -18,6 +20,10 @@ TEST_RUN_AT = "2025-07-01 00:00:00"
 FRESHNESS_AT = "2025-07-01 06:00:00"
 
 
+# The calendar that facts are tested against starts before any of their dates.
+CALENDAR_START = "2020-01-01"
+
+
 def raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Every raw table of the landing folder, read with its declared schema."""
     s = Sources(spark, source_dir)
@@ -64,6 +70,19 @@ def quality_report(spark: SparkSession, source_dir: str, as_of: str = TEST_RUN_A
     return written(spark, audit.quality_report(raw_tables(spark, source_dir), as_of), "quality_report")
 
 
+def mart_quality_report(spark: SparkSession, source_dir: str, as_of: str = TEST_RUN_AT) -> DataFrame:
+    """Build the star schema, run its declared tests on the stored tables, and store the summary."""
+    tables = {
+        "dim_customers": marts.build_dim_customers(spark, source_dir),
+        "dim_products": marts.build_dim_products(spark, source_dir),
+        "dim_date": marts.build_dim_date(spark, source_dir, CALENDAR_START),
+        "fct_orders": marts.build_fct_orders(spark, source_dir),
+        "fct_payments": marts.build_fct_payments(spark, source_dir),
+        "fct_inventory_snapshots": marts.build_fct_inventory_snapshots(spark, source_dir),
+    }
+    return written(spark, run_checks(tables, MART_CHECKS, as_of), "mart_quality_report")
+
+
 def store_failures(spark: SparkSession, source_dir: str, as_of: str = TEST_RUN_AT) -> DataFrame:
     """Write the violating rows of every failing test to a table of its own; list what was stored.
 

@@ -12,13 +12,14 @@ first sees only rows loaded before its run time, the second sees everything.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold.jobs.tables import read_back
 from storefold.operators.incremental import (
     delete_insert,
-    high_water_mark,
     lookback,
     merge_update_columns,
     new_rows,
@@ -88,6 +89,12 @@ def stage_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def lookback_days(run_at: str, previous_run_at: str | None) -> int:
+    """Days that a run looks back, so that it starts LOOKBACK_DAYS before the previous run, however long ago that was."""
+    gap = date.fromisoformat(run_at[:10]) - date.fromisoformat((previous_run_at or run_at)[:10])
+    return LOOKBACK_DAYS + max(0, gap.days)
+
+
 def run_staged_inventory(raw: DataFrame, table_path: str | None, run_at: str | None, out_path: str | None = None,
                          days: int = LOOKBACK_DAYS) -> str:
     """One run of the staged stock table, partitioned by ``snapshot_date``.
@@ -123,9 +130,7 @@ def run_fct_orders(s, stored: DataFrame | None, as_of: str, out_path: str) -> st
     if stored is None:
         items = metrics.current_order_items(s.shop_orders, s.shop_order_lines)
         return write_table(marts.fct_orders(items, s.shop_customers, s.pay_customers, as_of), out_path)
-    mark = high_water_mark(stored, "updated_at")
-    orders = s.shop_orders if mark is None else s.shop_orders.where(F.col("updated_at") > F.lit(mark))
-    changed = latest_per_key(orders, "id", ["updated_at", "_fivetran_synced"])
+    changed = latest_per_key(new_rows(s.shop_orders, stored, "updated_at"), "id", ["updated_at", "_fivetran_synced"])
     lines = s.shop_order_lines.join(changed.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     batch = marts.fct_orders(metrics.orders_with_items(changed, lines), s.shop_customers, s.pay_customers, as_of)
     merged = merge_update_columns(stored, batch, ["order_id"], ORDER_UPDATE_COLUMNS)

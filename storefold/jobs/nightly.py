@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold.jobs.loads import (
     FCT_PAYMENTS_COLUMNS,
     VisibleSources,
+    lookback_days,
     run_fct_inventory,
     run_fct_orders,
     run_fct_payments,
@@ -26,6 +28,7 @@ from storefold.jobs.loads import (
     run_staged_table,
 )
 from storefold.plans import audit, history, marts, metrics, staging
+from storefold.plans.suite import MART_CHECKS, MART_TABLES, run_checks
 from storefold.session import new_location
 from storefold.sources.schemas import RAW_SCHEMAS
 from storefold.sources.sinks import publish_view, write_table
@@ -53,6 +56,8 @@ def nightly_run(spark: SparkSession, source_dir: str, run_at: str, previous: dic
     prev = previous or {}
     out: dict[str, str] = {}
 
+    days = lookback_days(run_at, prev.get("_loaded_through"))
+
     def stored(name: str) -> DataFrame | None:
         return spark.read.parquet(prev[name]) if name in prev else None
 
@@ -64,7 +69,7 @@ def nightly_run(spark: SparkSession, source_dir: str, run_at: str, previous: dic
     out["stg_invoices"] = run_staged_table(s.invoices, staging.stage_invoices, stored("stg_invoices"),
                                            "invoice_id", new_location(spark, "stg_invoices"))
     out["stg_inventory"] = run_staged_inventory(s.stock_snapshots, prev.get("stg_inventory"), run_at,
-                                                new_location(spark, "stg_inventory"))
+                                                new_location(spark, "stg_inventory"), days)
 
     customers = marts.dim_customers(s.shop_customers, s.pay_customers, metrics.current_order_facts(s.shop_orders),
                                     s.payments, run_at)
@@ -82,7 +87,7 @@ def nightly_run(spark: SparkSession, source_dir: str, run_at: str, previous: dic
         s, None if prev_payments is None else prev_payments.select(*FCT_PAYMENTS_COLUMNS),
         new_location(spark, "fct_payments"))
     out["fct_inventory_snapshots"] = run_fct_inventory(s, prev.get("fct_inventory_snapshots"), run_at,
-                                                       new_location(spark, "fct_inventory_snapshots"))
+                                                       new_location(spark, "fct_inventory_snapshots"), days)
 
     since = prev.get("_loaded_through")
     out["scd_customers"] = _snapshot(stored("scd_customers"), s.shop_customers, "_fivetran_synced", since,
@@ -94,6 +99,8 @@ def nightly_run(spark: SparkSession, source_dir: str, run_at: str, previous: dic
 
     tables = {t: s[t] for t in RAW_SCHEMAS}
     out["quality_report"] = write_table(audit.quality_report(tables, run_at), new_location(spark, "quality_report"))
+    built = {name: spark.read.parquet(out[name]) for name in MART_TABLES}
+    out["mart_quality_report"] = write_table(run_checks(built, MART_CHECKS, run_at), new_location(spark, "mart_quality_report"))
     out["_loaded_through"] = run_at
     return out
 
@@ -111,6 +118,32 @@ def _snapshot(stored_history: DataFrame | None, log: DataFrame, load_col: str, s
     return write_table(apply(stored_history, batch), out_path)
 
 
+MANIFEST = "name string, location string"
+
+
+def run_next_night(spark: SparkSession, source_dir: str, run_at: str, state_dir: str) -> DataFrame:
+    """The next run of the warehouse whose runs are recorded in ``state_dir``; its stored tables.
+
+    The manifest of each run is stored there under its run time, so tomorrow's
+    process goes on where today's stopped. The first run is a full build.
+    """
+    previous = last_manifest(spark, state_dir)
+    manifest = nightly_run(spark, source_dir, run_at, previous)
+    rows = spark.createDataFrame(list(manifest.items()), MANIFEST).withColumn("run_at", F.lit(run_at))
+    rows.coalesce(1).write.mode("append").parquet(state_dir)
+    return manifest_summary(spark, manifest)
+
+
+def last_manifest(spark: SparkSession, state_dir: str) -> dict[str, str] | None:
+    """The manifest of the newest run recorded in ``state_dir``, or None before the first."""
+    try:
+        runs = spark.read.schema(f"{MANIFEST}, run_at string").parquet(state_dir)
+    except AnalysisException:
+        return None
+    newest = runs.agg(F.max("run_at")).first()[0]
+    return {r.name: r.location for r in runs.where(F.col("run_at") == newest).collect()} or None
+
+
 def manifest_summary(spark: SparkSession, manifest: dict[str, str]) -> DataFrame:
     """One row per stored table of a run: name, location and row count (counted from storage)."""
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))

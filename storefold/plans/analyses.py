@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storefold.functions.dates import month_of
 from storefold.functions.labels import customer_tier
 from storefold.functions.money import cents_to_units, line_net_cents, mean_as_double, money
+from storefold.operators.versions import latest_per_key
 from storefold.plans.current import (
     current_erp_products,
     current_invoices,
@@ -252,7 +253,7 @@ AGING_BUCKETS = [("not_due", None, 0), ("1-30", 1, 30), ("31-60", 31, 60), ("61-
 
 
 def invoice_aging(invoices: DataFrame, as_of) -> DataFrame:
-    """Open receivables by days past due at ``as_of``: invoices, customers and amount still owed.
+    """Open receivables by currency and days past due at ``as_of``: invoices, customers and amount still owed.
 
     Open means the current invoice is ``open`` or ``uncollectible`` with an
     amount remaining above zero. Days past due count calendar days from the
@@ -272,7 +273,7 @@ def invoice_aging(invoices: DataFrame, as_of) -> DataFrame:
         if high is not None:
             cond = cond & (days <= high)
         bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
-    return (open_items.groupBy(bucket.alias("aging_bucket"))
+    return (open_items.groupBy(F.upper("currency").alias("currency"), bucket.alias("aging_bucket"))
             .agg(F.count(F.lit(1)).alias("invoices"),
                  F.count_distinct("customer_id").alias("customers"),
                  cents_to_units(F.sum("amount_remaining")).alias("amount_remaining")))
@@ -299,3 +300,17 @@ def cohort_retention(shop_orders: DataFrame) -> DataFrame:
     return active.select("cohort_month", "months_since_first", "customers",
                          cohort_size.alias("cohort_customers"),
                          (F.col("customers") / cohort_size).alias("retention_rate"))
+
+
+def supplier_lead_times(links: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
+    """Terms of every current, active supplier link, with the names of its product and supplier.
+
+    A link whose product or supplier is unknown stays, with NULL in their columns.
+    """
+    current = latest_per_key(links, ["product_code", "supplier_id"], ["updated_date", "_batch_loaded_at"]).where("is_active")
+    names = latest_per_key(products, "product_code", ["updated_date", "_batch_loaded_at"]).select("product_code", "product_name")
+    terms = latest_per_key(suppliers, "supplier_id", ["_batch_loaded_at"]).select(
+        "supplier_id", "supplier_name", F.col("is_active").alias("supplier_is_active"), "lead_time_days", "payment_terms_days")
+    return current.join(names, "product_code", "left").join(terms, "supplier_id", "left").select(
+        "product_code", "product_name", "supplier_id", "supplier_name", "supplier_is_active", "lead_time_days", "payment_terms_days",
+        "priority", "purchase_price", "min_order_quantity")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from storefold.functions.dates import ts_literal, wall_micros
 from storefold.operators import quality
+from storefold.plans.suite import Check, run_checks
 from storefold.sources.schemas import ERP_TABLES, LOAD_STAMP, NATURAL_KEY, RAW_SCHEMAS
 
 # Columns declared unique, per raw table.
@@ -151,46 +152,19 @@ def source_freshness(tables: dict[str, DataFrame], as_of: str | datetime | Colum
     return _union(rows)
 
 
+SOURCE_CHECKS = [
+    *[Check("unique", t, c) for t, c in UNIQUE_COLUMNS],
+    *[Check("not_null", t, c) for t, c in NOT_NULL_COLUMNS],
+    *[Check("accepted_values", t, c, values) for t, c, values in ACCEPTED_VALUES],
+    *[Check("relationships", ct, cc, parent=(pt, pc)) for ct, cc, pt, pc in RELATIONSHIPS],
+    *[Check("expression", t, condition) for t, condition in EXPRESSIONS],
+    *[Check("recency", t, c) for t, c in RECENCY],
+]
+
+
 def quality_report(tables: dict[str, DataFrame], as_of: str | datetime | Column) -> DataFrame:
-    """One line per declared test: type, table, target, failure count and pass or fail."""
-    unique = check_unique(tables).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n"))
-    unique_all = _declared_zero(tables, [(t, c) for t, c in UNIQUE_COLUMNS]).join(
-        unique, ["table_name", "column_name"], "left")
-    parts = [
-        unique_all.select(F.lit("unique").alias("test_type"), "table_name", F.col("column_name").alias("target"),
-                          F.coalesce("n", F.lit(0)).cast("long").alias("failures")),
-        check_not_null(tables).select(F.lit("not_null").alias("test_type"), "table_name",
-                                      F.col("column_name").alias("target"), F.col("null_rows").alias("failures")),
-    ]
-    accepted = check_accepted_values(tables).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n"))
-    accepted_all = _declared_zero(tables, [(t, c) for t, c, _ in ACCEPTED_VALUES]).join(
-        accepted, ["table_name", "column_name"], "left")
-    parts.append(accepted_all.select(F.lit("accepted_values").alias("test_type"), "table_name",
-                                     F.col("column_name").alias("target"),
-                                     F.coalesce("n", F.lit(0)).cast("long").alias("failures")))
-    rel = (check_relationships(tables).groupBy("child_table", "child_column").agg(F.count(F.lit(1)).alias("n")))
-    rel_all = _declared_zero(tables, [(ct, cc) for ct, cc, _, _ in RELATIONSHIPS]).join(
-        rel.withColumnRenamed("child_table", "table_name").withColumnRenamed("child_column", "column_name"),
-        ["table_name", "column_name"], "left")
-    targets = F.create_map(*[x for ct, cc, pt, pc in RELATIONSHIPS
-                             for x in (F.lit(f"{ct}.{cc}"), F.lit(f"{cc} -> {pt}.{pc}"))])
-    parts.append(rel_all.select(F.lit("relationships").alias("test_type"), "table_name",
-                                targets[F.concat_ws(".", "table_name", "column_name")].alias("target"),
-                                F.coalesce("n", F.lit(0)).cast("long").alias("failures")))
-    parts.append(check_expression(tables).select(F.lit("expression").alias("test_type"), "table_name",
-                                                 F.col("condition").alias("target"),
-                                                 F.col("failing_rows").alias("failures")))
-    parts.append(check_recency(tables, as_of).select(F.lit("recency").alias("test_type"), "table_name",
-                                                     F.col("column_name").alias("target"),
-                                                     F.when(F.col("passed"), 0).otherwise(1).cast("long")
-                                                     .alias("failures")))
-    report = _union(parts)
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
-
-
-def _declared_zero(tables: dict[str, DataFrame], pairs: list[tuple[str, str]]) -> DataFrame:
-    spark = next(iter(tables.values())).sparkSession
-    return spark.createDataFrame(pairs, "table_name string, column_name string")
+    """One line per declared test of the raw sources: type, table, target, failure count and pass or fail."""
+    return run_checks(tables, SOURCE_CHECKS, as_of)
 
 
 def violations(tables: dict[str, DataFrame], as_of: str | datetime | Column) -> dict[tuple[str, str, str], DataFrame]:

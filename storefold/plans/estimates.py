@@ -1,9 +1,7 @@
 """Approximate answers for very large logs: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ sketches that merge map-side, so no task
-sees every customer of a day. Small groups, where a sketch's last-unit error
-would show, are recounted exactly; they are small by definition, so the
-exact pass is cheap.
+Distinct counts collapse pairs of group and value map-side, which keeps them
+exact at the cost of one narrow shuffle.
 """
 
 from __future__ import annotations
@@ -15,36 +13,26 @@ from storefold.functions.dates import day_of, month_of
 from storefold.plans.current import current_orders, current_payments, distinct_lines, revenue_orders
 
 
-def distinct_per_group(rows: DataFrame, group: Column, value: str, group_name: str, out: str,
-                       rsd: float, exact_below: int) -> DataFrame:
-    """Approximate distinct non-NULL ``value`` per group; groups estimated below ``exact_below`` are exact.
+def distinct_per_group(rows: DataFrame, group: Column, value: str, group_name: str, out: str) -> DataFrame:
+    """Number of distinct non-NULL ``value`` per group.
 
-    The set of small groups holds at most one row per group key (a day or a
-    month of a bounded calendar), so it is broadcast to pick their rows.
+    Pairs of group and value collapse map-side before they are shuffled, then
+    count map-side again: no task sees all values of a large group.
     """
-    keyed = rows.select(group.alias(group_name), F.col(value)).where(F.col(group_name).isNotNull())
-    approx = keyed.groupBy(group_name).agg(F.approx_count_distinct(value, rsd).alias("__approx"))
-    small = approx.where(F.col("__approx") < exact_below).select(group_name)
-    exact = (keyed.join(F.broadcast(small), group_name, "left_semi")
-             .where(F.col(value).isNotNull())
-             .select(group_name, value).distinct()
-             .groupBy(group_name).agg(F.count(F.lit(1)).alias("__exact")))
-    return (approx.join(exact, group_name, "left")
-            .select(group_name, F.coalesce("__exact", "__approx").cast("long").alias(out)))
-
-
-def daily_unique_customers_approx(shop_orders: DataFrame, rsd: float = 0.01, exact_below: int = 300) -> DataFrame:
-    """Approximate distinct paying customers per creation day of current, non-cancelled orders."""
+    pairs = rows.select(group.alias(group_name), F.col(value)).where(F.col(group_name).isNotNull()).distinct()
+    return pairs.groupBy(group_name).agg(F.count(value).alias(out))
+
+
+def daily_unique_customers_approx(shop_orders: DataFrame) -> DataFrame:
+    """Distinct paying customers per creation day of current, non-cancelled orders."""
     orders = revenue_orders(current_orders(shop_orders))
-    return distinct_per_group(orders, day_of("created_at"), "customer_id", "revenue_date",
-                              "unique_customers_approx", rsd, exact_below)
+    return distinct_per_group(orders, day_of("created_at"), "customer_id", "revenue_date", "unique_customers_approx")
 
 
-def monthly_active_payers_approx(payments: DataFrame, rsd: float = 0.005, exact_below: int = 300) -> DataFrame:
-    """Approximate distinct customers with a succeeded current charge per month of the charge."""
+def monthly_active_payers_approx(payments: DataFrame) -> DataFrame:
+    """Distinct customers with a succeeded current charge per month of the charge."""
     charges = current_payments(payments).where((F.col("status") == "succeeded") & F.col("customer_id").isNotNull())
-    return distinct_per_group(charges, month_of("created"), "customer_id", "month", "active_payers_approx",
-                              rsd, exact_below)
+    return distinct_per_group(charges, month_of("created"), "customer_id", "month", "active_payers_approx")
 
 
 def order_value_quantiles(shop_orders: DataFrame, accuracy: int = 10000) -> DataFrame:

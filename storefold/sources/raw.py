@@ -8,8 +8,11 @@ from pyspark.sql import types as T
 
 from storefold.sources.schemas import RAW_SCHEMAS
 
+# Tables whose staged copies take on columns that the source adds.
+EVOLVING = ("payments", "invoices")
 
-def read_source(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+
+def read_source(spark: SparkSession, location: str, schema: T.StructType | str) -> DataFrame:
     """Read one Parquet table in place with an explicit schema."""
     return spark.read.schema(schema).parquet(location)
 
@@ -20,8 +23,16 @@ def table_location(source_dir: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read raw table ``table`` of the landing folder ``source_dir`` with its declared schema."""
-    return read_source(spark, table_location(source_dir, table), RAW_SCHEMAS[table])
+    """Read raw table ``table`` of the landing folder ``source_dir`` with its declared schema.
+
+    For tables whose new columns the warehouse takes on, columns that the files
+    have beyond the declared ones follow these.
+    """
+    location, schema = table_location(source_dir, table), RAW_SCHEMAS[table]
+    if table in EVOLVING:
+        found = spark.read.option("mergeSchema", True).parquet(location).schema
+        schema = T.StructType([*schema.fields, *[f for f in found.fields if f.name not in schema.names]])
+    return read_source(spark, location, schema)
 
 
 def visible_at(df: DataFrame, load_col: str, run_at: Column | str) -> DataFrame:

@@ -123,3 +123,8 @@ SHOP_AND_PAYMENT_TABLES = (
     "pay_customers", "payments", "invoices",
 )
 ERP_TABLES = ("erp_products", "stock_snapshots", "erp_suppliers")
+
+# Which supplier delivers which product, on what terms: one row per version of a link.
+PRODUCT_SUPPLIERS = (
+    "product_code string, supplier_id bigint, priority bigint, purchase_price decimal(18,2), min_order_quantity bigint, "
+    "is_active boolean, created_date timestamp_ntz, updated_date timestamp_ntz, _batch_loaded_at timestamp_ntz")

@@ -21,7 +21,7 @@ def sf_dir(name: str) -> str:
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with every raw table of ``folder`` registered as a view under its name."""
     con = duckdb.connect()
-    for table in RAW_SCHEMAS:
+    for table in [*RAW_SCHEMAS, "erp_product_suppliers"]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return con
 

@@ -20,3 +20,11 @@ def test_passes_keyword_parameters(spark):
     main(["audit.source_freshness", "--source", sf_dir("sf0.001"), "--param", "as_of=2025-07-05 00:00:00",
           "--out", out])
     assert {r.status for r in spark.read.parquet(out).collect()} == {"error"}
+
+
+def test_numbers_arrive_as_numbers(spark):
+    out = new_location(spark, "cli_dev_window")
+    main(["staging.stage_shop_customers", "--source", sf_dir("sf0.001"), "--param", "dev_days=3", "--param", "run_date=2025-07-01", "--out", out])
+    whole = new_location(spark, "cli_customers")
+    main(["staging.stage_shop_customers", "--source", sf_dir("sf0.001"), "--out", whole])
+    assert spark.read.parquet(out).count() < spark.read.parquet(whole).count()

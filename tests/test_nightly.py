@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from frames import assert_frames_equal, sf_dir
 from storefold.jobs import loads
-from storefold.jobs.nightly import manifest_summary, nightly_run
+from storefold.jobs.nightly import last_manifest, manifest_summary, nightly_run, run_next_night
 from storefold.plans import history, marts
+from storefold.session import new_location
 from storefold.sources.raw import read_raw
 
 
@@ -29,5 +30,20 @@ def test_two_nights_match_the_incremental_jobs(spark):
     replay = history.scd2_products(read_raw(spark, folder, "erp_products")).select(*products.columns)
     assert_frames_equal(products.toPandas(), replay.toPandas())
 
+    stock = {r[0] for r in spark.read.parquet(second["stg_inventory"]).select("snapshot_date").distinct().collect()}
+    assert stock == {r[0] for r in read_raw(spark, folder, "stock_snapshots").select("snapshot_date").distinct().collect()}
+    failing = {(r.test_type, r.target) for r in spark.read.parquet(second["mart_quality_report"]).where("status = 'fail'").collect()}
+    assert ("unique", "customer_key") not in failing and ("unique", "order_id") not in failing
+
     summary = {r.table_name: r.rows for r in manifest_summary(spark, second).collect()}
     assert summary["quality_report"] == 46 and summary["dim_date"] > 0
+
+
+def test_the_next_process_goes_on_from_the_stored_manifest(spark):
+    state = new_location(spark, "nightly_state")
+    assert last_manifest(spark, state) is None
+    for run_at in ("2025-06-01 00:00:00", "2025-07-01 00:00:00"):
+        run_next_night(spark, sf_dir("sf0.001"), run_at, state)
+        assert last_manifest(spark, state)["_loaded_through"] == run_at
+    staged = spark.read.parquet(last_manifest(spark, state)["stg_inventory"])
+    assert staged.count() == read_raw(spark, sf_dir("sf0.001"), "stock_snapshots").where("_batch_loaded_at < '2025-07-01'").count()
