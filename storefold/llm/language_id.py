@@ -55,6 +55,8 @@ def gram_vectors(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def codewords(n: int, seed: int = 1) -> np.ndarray:
     """A row of -1 and 1 for each of ``n`` languages: all different splits for up to five, else the best of many random codes."""
+    if not n:
+        return np.zeros((0, 0), np.float32)
     if n <= 5:
         splits = [c for c in product((1, -1), repeat=n) if c[0] == 1 and -1 in c]
         return np.array(splits, np.float32).reshape(-1, n).T
