@@ -274,17 +274,15 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     """For each end of ``edges`` (a, b: long) the smallest one that it is connected with: node, group.
 
     Every round ties each node's larger neighbours, then its smaller ones, to the
-    smallest of them, until nothing changes: few rounds even for long chains.
-    Each round is a written table, and only its fingerprint comes to the driver.
+    smallest of them, until every node is tied to nothing but the smallest of its
+    group: few rounds even for long chains. Each round is a written table.
     """
     spark = edges.sparkSession
     now = written(spark, edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("group")).distinct(), "groups")
-    before = None
     while True:
-        mark = now.agg(F.count("*"), F.expr("bit_xor(xxhash64(node, group))"), F.expr("sum(cast(`group` as decimal(38,0)))")).first()
-        if mark == before:
+        ends = now.select(F.col("node").alias("end"), F.lit(1).alias("ties")).union(now.select("group", F.lit(0)).distinct())
+        if ends.groupBy("end").agg(F.sum("ties").alias("ties"), F.count("*").alias("uses")).where("ties > 0 and uses > 1").isEmpty():
             return now.union(now.select("group", "group").distinct())
-        before = mark
         both = now.union(now.select("group", "node"))
         least = written(spark, both.groupBy("node").agg(F.min("group").alias("least")).withColumn("least", F.least("node", "least")), "least_neighbours")
         large = both.where("`group` > node").join(least, "node").select(F.col("group").alias("node"), F.col("least").alias("group"))
@@ -338,7 +336,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, le
     grouped = lists.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     rest = _by_key(grouped, _pairs(percent, 0), pair).distinct()
     more = written(spark, _linked(rest, sets, percent), "links")
-    groups = written(spark, smallest_reachable(links.union(more)), "link_groups")
+    groups = written(spark, smallest_reachable(more.union(groups)), "link_groups")
 
     component = written(spark, nodes.join(groups, "node", "left").select("class", F.coalesce("group", "node").alias("group")), "class_groups")
     return (rows.join(component, (rows["class"] == component["class"]) & (F.col("n") > 0) & F.col("doc_id").isNotNull(), "left")
