@@ -4,7 +4,9 @@ Each ``run_*`` function is one nightly run: given the sources as visible at
 the run and the stored table of the previous run (or None), it writes the
 new table to ``out_path`` and returns it. A missing previous table means a
 full build. Stored tables are never overwritten in place, except for the
-date partitions a lookback run replaces.
+date partitions a lookback run replaces. A keyed batch is written before it is
+merged: it is computed once, and its known size lets Spark broadcast a small one
+instead of shuffling the stored table.
 
 The ``load_*`` jobs run two consecutive nights over one landing folder: the
 first sees only rows loaded before its run time, the second sees everything.
@@ -17,7 +19,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefold.jobs.tables import read_back
+from storefold.jobs.tables import read_back, written
 from storefold.operators.incremental import (
     delete_insert,
     lookback,
@@ -71,7 +73,7 @@ def run_staged_table(raw: DataFrame, stage_fn, stored: DataFrame | None, key: st
     staged = stage_fn(raw)
     if stored is None:
         return write_table(staged, out_path)
-    batch = new_rows(staged, stored, "_loaded_at")
+    batch = written(raw.sparkSession, new_rows(staged, stored, "_loaded_at"), "staged_batch")
     return write_table(delete_insert(stored, batch, key), out_path)
 
 
@@ -133,6 +135,7 @@ def run_fct_orders(s, stored: DataFrame | None, as_of: str, out_path: str) -> st
     changed = latest_per_key(new_rows(s.shop_orders, stored, "updated_at"), "id", ["updated_at", "_fivetran_synced"])
     lines = s.shop_order_lines.join(changed.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     batch = marts.fct_orders(metrics.orders_with_items(changed, lines), s.shop_customers, s.pay_customers, as_of)
+    batch = written(stored.sparkSession, batch, "orders_batch")
     merged = merge_update_columns(stored, batch, ["order_id"], ORDER_UPDATE_COLUMNS)
     return write_table(merged.select(*marts.FCT_ORDERS_COLUMNS), out_path)
 
@@ -163,7 +166,7 @@ def run_fct_payments(s, stored: DataFrame | None, out_path: str) -> str:
         return write_table(model, out_path)
     raw_batch = new_rows(s.payments, stored, "_fivetran_synced", "_loaded_at")
     charges = latest_per_key(raw_batch, "id", ["_fivetran_synced"])
-    batch = marts.fct_payments(charges, s.invoices, s.shop_customers, s.pay_customers)
+    batch = written(stored.sparkSession, marts.fct_payments(charges, s.invoices, s.shop_customers, s.pay_customers), "payments_batch")
     return write_table(delete_insert(stored, batch, ["payment_id"]).select(*FCT_PAYMENTS_COLUMNS), out_path)
 
 

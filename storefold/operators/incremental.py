@@ -87,29 +87,19 @@ def merge_update_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str
     Values are chosen by a match flag rather than ``coalesce``, so a batch can
     set a column to NULL. Nothing is deleted. The batch must hold one row per
     key; a repeated key raises an error when the plan runs.
+
+    The stored table is only ever the left side of a join with the batch, so
+    Spark can broadcast a small batch and leave the stored rows where they are.
+    The batch is read three times: pass a written table.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    update = set(update_cols)
     rows_per_key = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     one_row = F.assert_true(rows_per_key == 1, F.lit("merge batch repeats a key"))
-    b = batch.select(*[F.col(c).alias(f"__b_{c}") for c in batch.columns],
-                     F.coalesce(one_row.cast("boolean"), F.lit(True)).alias("__in_batch"))
-    t = target.select(*[F.col(c).alias(f"__t_{c}") for c in target.columns], F.lit(True).alias("__in_target"))
-    cond = None
-    for k in keys:
-        eq = F.col(f"__t_{k}") == F.col(f"__b_{k}")
-        cond = eq if cond is None else cond & eq
-    joined = t.join(b, cond, "full_outer")
-    in_batch = F.col("__in_batch").isNotNull()
-    in_target = F.col("__in_target").isNotNull()
-    out = []
-    for c in target.columns:
-        if c in keys:
-            out.append(F.when(in_target, F.col(f"__t_{c}")).otherwise(F.col(f"__b_{c}")).alias(c))
-        elif c in update and c in batch.columns:
-            out.append(F.when(in_batch, F.col(f"__b_{c}")).otherwise(F.col(f"__t_{c}")).alias(c))
-        elif c in batch.columns:
-            out.append(F.when(in_target, F.col(f"__t_{c}")).otherwise(F.col(f"__b_{c}")).alias(c))
-        else:
-            out.append(F.col(f"__t_{c}").alias(c))
-    return joined.select(*out)
+    checked = batch.withColumn("__in_batch", F.coalesce(one_row.cast("boolean"), F.lit(True)))
+    changes = checked.select(*keys, "__in_batch", *[F.col(c).alias(f"__new_{c}") for c in update_cols if c in batch.columns])
+    updated = target.join(changes, keys, "left").select(*[
+        F.when(F.col("__in_batch"), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if f"__new_{c}" in changes.columns else F.col(c)
+        for c in target.columns])
+    known = target.select(*keys).join(batch.select(*keys), keys, "left_semi")
+    added = checked.join(known, keys, "left_anti").where("__in_batch")
+    return updated.unionByName(added.select(*[c for c in target.columns if c in batch.columns]), allowMissingColumns=True)

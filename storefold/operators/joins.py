@@ -1,11 +1,8 @@
-"""Joins that keep NULL keys out of the shuffle.
+"""Joins that keep NULL keys from piling up.
 
 In a left join every row whose key is NULL hashes to the same partition, even
 though none of them can match. Landing logs have many such rows (guest
 checkouts, charges without an invoice), so they would form one hot task.
-These joins route NULL-key rows around the join and add them back with the
-right side's columns set to NULL; the two branches share the left side's
-upstream shuffle, so the input is not recomputed.
 """
 
 from __future__ import annotations
@@ -14,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def left_join_skipping_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``left_key == right_key``; NULL keys bypass the shuffle.
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``left_key == right_key`` (both long); NULL keys spread over all tasks.
 
-    ``right`` must not share column names with ``left``. Output columns are
-    the left's, then the right's.
+    A row without a key travels by a hash of its columns instead, and the join
+    condition keeps it from matching whatever that hash equals. ``right`` must
+    not share column names with ``left``. Output columns are the left's, then
+    the right's.
     """
-    keyed = left.where(F.col(left_key).isNotNull())
-    joined = keyed.join(right, keyed[left_key] == right[right_key], "left")
-    unkeyed = left.where(F.col(left_key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
-    return joined.select(*left.columns, *right.columns).unionByName(unkeyed)
+    travels_by = F.coalesce(F.col(left_key), F.xxhash64(*left.columns))
+    return left.join(right, (travels_by == F.col(right_key)) & F.col(left_key).isNotNull(), "left")

@@ -20,7 +20,7 @@ from storefold.plans.current import (
     distinct_listings,
     revenue_orders,
 )
-from storefold.operators.joins import left_join_skipping_nulls
+from storefold.operators.joins import left_join_spreading_nulls
 from storefold.sources.lookups import order_status_reference, payment_status_reference
 
 
@@ -56,7 +56,7 @@ def revenue_by_segment(shop_orders: DataFrame, shop_order_lines: DataFrame, paym
     orders = revenue_orders(current_orders(shop_orders))
     units = line_units(shop_order_lines).select(F.col("order_id").alias("_oid"), "total_units")
     tiers = payment_tiers(payments).withColumnRenamed("customer_id", "_cid")
-    joined = left_join_skipping_nulls(orders.join(units, orders["id"] == units["_oid"], "left"),
+    joined = left_join_spreading_nulls(orders.join(units, orders["id"] == units["_oid"], "left"),
                                       tiers, "customer_id", "_cid")
     tier = (F.when(F.col("customer_id").isNull(), F.lit("unknown"))
             .otherwise(F.coalesce(F.col("customer_tier"), F.lit("low"))))
@@ -69,7 +69,7 @@ def revenue_by_country(shop_orders: DataFrame, shop_customers: DataFrame) -> Dat
     orders = revenue_orders(current_orders(shop_orders))
     customers = current_shop_customers(shop_customers).select(
         F.col("id").alias("_cid"), F.upper(F.trim("country_code")).alias("_country"))
-    joined = left_join_skipping_nulls(orders, customers, "customer_id", "_cid")
+    joined = left_join_spreading_nulls(orders, customers, "customer_id", "_cid")
     country = F.coalesce(F.col("_country"), F.lit("unknown"))
     return (joined.groupBy(month_of("created_at").alias("month"), country.alias("country_code"))
             .agg(F.count(F.lit(1)).alias("orders_count"),

@@ -17,7 +17,7 @@ from storefold.functions.dates import day_of, ts_literal, whole_days_between
 from storefold.functions.keys import hash_key
 from storefold.functions.labels import customer_lifecycle, customer_tier, gross_margin, margin_pct, stock_status
 from storefold.functions.money import cents_to_units, mean_as_double, money
-from storefold.operators.joins import left_join_skipping_nulls
+from storefold.operators.joins import left_join_spreading_nulls
 from storefold.operators.versions import latest_per_key
 from storefold.plans.current import (
     current_erp_products,
@@ -157,7 +157,7 @@ def dim_date(spark: SparkSession, start_date: str | date, as_of: str | datetime,
 def _customer_key(df: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Add ``customer_key``: the hash of ``customer_id`` when the id is a known customer, else NULL."""
     known = known_ids.select(F.col("customer_id").alias("_known_id"))
-    joined = left_join_skipping_nulls(df, known, "customer_id", "_known_id")
+    joined = left_join_spreading_nulls(df, known, "customer_id", "_known_id")
     return joined.withColumn("customer_key", F.when(F.col("_known_id").isNotNull(), hash_key("customer_id"))) \
         .drop("_known_id")
 
@@ -166,8 +166,8 @@ def fct_orders(order_items: DataFrame, shop_customers: DataFrame, pay_customers:
                as_of: str | datetime) -> DataFrame:
     """One row per current order, any status, with line totals and customer and date keys.
 
-    ``order_date_key`` is the order's creation date. Guest orders skip the
-    customer lookup entirely (a NULL id never matches and would be a hot key).
+    ``order_date_key`` is the order's creation date. Guest orders are
+    spread over the tasks of the customer lookup (a NULL id never matches and would be a hot key).
     """
     keyed = _customer_key(order_items, customer_ids(shop_customers, pay_customers))
     return keyed.select(
@@ -196,7 +196,7 @@ def fct_payments(charges: DataFrame, invoices: DataFrame, shop_customers: DataFr
     NULL, a NULL status makes ``is_successful`` NULL.
     """
     inv = current_invoices(invoices).select(F.col("id").alias("_invoice_id"), F.col("status").alias("invoice_status"))
-    with_invoice = left_join_skipping_nulls(charges, inv, "invoice_id", "_invoice_id")
+    with_invoice = left_join_spreading_nulls(charges, inv, "invoice_id", "_invoice_id")
     keyed = _customer_key(with_invoice, customer_ids(shop_customers, pay_customers))
     amount = cents_to_units("amount")
     refunded = cents_to_units("amount_refunded")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from frames import sf_dir
 from storefold.jobs import analyses, audit, metrics
-from storefold.operators.incremental import lookback, new_rows
+from storefold.operators.incremental import delete_insert, lookback, merge_update_columns, new_rows
+from storefold.operators.joins import left_join_spreading_nulls
 from storefold.sources.raw import read_raw
 
 BATCH_MODELS = [metrics.daily_revenue, metrics.customer_order_summary, metrics.stock_levels,
@@ -74,3 +75,22 @@ def test_lookback_prunes_date_partitions(spark):
                        "snapshot_date")
     plan = _plan(lookback(spark.read.parquet(path), "snapshot_date", "2025-06-30 00:00:00", 3))
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan and ">= 2025-06-27" in plan
+
+
+@pytest.mark.parametrize("merge", [lambda t, b: merge_update_columns(t, b, "id", ["v"]), lambda t, b: delete_insert(t, b, "id")],
+                         ids=["merge", "delete_insert"])
+def test_small_batch_leaves_the_stored_table_unshuffled(spark, tmp_path, merge):
+    spark.range(1_000_000).selectExpr("id", "uuid() as v").write.parquet(f"{tmp_path}/stored")
+    spark.range(5).selectExpr("id * 300000 as id", "'new' as v").write.parquet(f"{tmp_path}/batch")
+    merged = merge(spark.read.parquet(f"{tmp_path}/stored"), spark.read.parquet(f"{tmp_path}/batch"))
+    assert "SortMergeJoin Left" not in _plan(merged) and "ShuffledHashJoin" not in _plan(merged)
+    assert merged.count() == 1_000_001 and merged.where("v = 'new'").count() == 5
+
+
+def test_rows_without_a_key_are_spread_and_match_nothing(spark):
+    left = spark.createDataFrame([(1, None), (2, 7), (3, 8), (3, None)], "a long, k long")
+    hashes = left.where("k is null").select(F.xxhash64("a", "k").alias("id"))
+    right = hashes.union(spark.createDataFrame([(7,), (None,)], "id long"))
+    joined = left_join_spreading_nulls(left, right, "k", "id")
+    assert sorted(map(tuple, joined.collect()), key=str) == [(1, None, None), (2, 7, 7), (3, 8, None), (3, None, None)]
+    assert "coalesce(k" in _plan(joined).split("Physical Plan")[1]
