@@ -1,34 +1,39 @@
 """Language-model scoring with a weighted backoff automaton.
 
-States are n-grams that the corpus holds often. An arc leads from a state by a
-word to the longest state that its words end with, and carries the smoothed
-log10 probability. Where a state has no arc for a word, its failure arc leads to
-the state without the first word, at the cost of the backoff weight. A text is
-scored by one traversal from left to right.
-
-N-grams become states if they make up at least a given share of all tokens.
-There are at most ``1 / share`` of them of each length, however large the corpus
-is, so every task can hold the automaton. Single words below the share stay in a
-table with their counts, which scoring joins.
+States are all n-grams that the corpus holds more than once. An arc leads from a
+state by a word to the longest state that its words end with, and carries the
+smoothed log10 probability. Where a state has no arc for a word, its failure arc
+leads to the state without the first word, at the cost of the backoff weight.
+
+States and arcs are a table that grows with the corpus; no task holds it whole.
+Its weights are pushed along the arcs: each n-gram has what it adds to the words
+that it ends with, so a path through the automaton weighs as much as all n-grams
+of the text together. Texts are scored in blocks. A block asks the table for its
+own n-grams, packed by hash range, so a frequent one is asked for once a block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from storefold.jobs.tables import written
-from storefold.llm.words import words_of
+from storefold.llm.words import mix, text_bytes, words_of
 
 #: Stands for the end of a text among word hashes.
 END = np.uint64(1)
-WORD_BITS = 20
+_U = np.uint64
+#: Characters of text whose n-grams are gathered at once, and n-grams of a hash range that one task holds.
+BLOCK_CHARS, RANGE_NGRAMS = 1 << 22, 1 << 21
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,102 +59,52 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Automaton:
-    """The states of each length as sorted keys, and what a traversal needs of them.
+    """What each n-gram adds to a text's log10 probability (``weights``: key, weight, n), and the corpus's counts.
 
-    A key is a single word's place, or the state before its last word times
-    2**WORD_BITS plus that word's place. State 0 is the empty one; those of a
-    length follow the shorter ones.
+    ``n`` is a single word's count, 0 for longer n-grams.
     """
 
     tokens: int
     types: int
     discount: float
-    words: np.ndarray
-    levels: list[np.ndarray]
-    counts: list[np.ndarray]
-    arcs: dict[int, tuple[int, float]] = field(default_factory=dict)
-    fail: list[int] = field(default_factory=list)
-    back: list[float] = field(default_factory=list)
-    root: list[float] = field(default_factory=list)
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """Each token's place among the frequent words, or -1."""
-        return _find(self.words, hashes)
-
-    def ngrams(self, places: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """For each token the key of the n-gram that ends there, one word longer than the longest
-        states, if all but its first and all but its last word are states; else -1."""
-        state, offset = np.where(places >= 0, places + 1, -1), 1 + len(self.levels[0])
-        for keys in self.levels[1:]:
-            found = _find(keys, self._longer(state, places, begin))
-            state, offset = np.where(found >= 0, found + offset, -1), offset + len(keys)
-        return self._longer(state, places, begin)
-
-    @staticmethod
-    def _longer(state: np.ndarray, places: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        before = np.roll(state, 1)
-        before[begin[begin < len(before)]] = -1
-        return np.where((before >= 0) & (state >= 0), before << WORD_BITS | places, -1)
-
-    def prepare(self) -> Automaton:
-        """Smooth the counts into arcs, failure arcs and backoff weights (absolute discounting)."""
-        d, sizes = self.discount, np.cumsum([1, *map(len, self.levels)])
-        self.fail, self.back = [0] * sizes[-1], [0.0] * sizes[-1]
-        total = [self.tokens, *np.concatenate(self.counts).tolist()] if self.levels else [self.tokens]
-        for level, (keys, counts) in enumerate(zip(self.levels, self.counts, strict=True)):
-            taken: dict[int, list[float]] = {}
-            new = []
-            for k, (key, n) in enumerate(zip(keys.tolist(), counts.tolist(), strict=True)):
-                state, word = (key >> WORD_BITS, key & (1 << WORD_BITS) - 1) if level else (0, key)
-                own = int(sizes[level]) + k
-                if level:
-                    lower = self.fail[state]
-                    while (lower << WORD_BITS | word) not in self.arcs:
-                        lower = self.fail[lower]
-                    self.fail[own] = self.arcs[lower << WORD_BITS | word][0]
-                p = (n - d) / total[state]
-                new.append((state << WORD_BITS | word, own, p))
-                if level:
-                    sums = taken.setdefault(state, [0.0, 0.0])
-                    sums[0] += p
-                    sums[1] += 10 ** self.log_probability(self.fail[state], word)
-            for key, own, p in new:
-                self.arcs[key] = (own, float(np.log10(p)))
-            for state, (p, lower) in taken.items():
-                self.back[state] = float(np.log10(max(1 - p, 1e-9) / max(1 - lower, 1e-9)))
-        inner = {key >> WORD_BITS for key in self.arcs}
-        for key, (state, log) in self.arcs.items():  # a state without arcs only falls back, at no cost
-            while state and state not in inner:
-                state = self.fail[state]
-            self.arcs[key] = (state, log)
-        self.root = [0.0] * len(self.fail)
-        for state in range(1, len(self.fail)):
-            self.root[state] = self.back[state] + self.root[self.fail[state]]
-        return self
-
-    def log_probability(self, state: int, word: int) -> float:
-        """log10 of the chance that ``word`` follows ``state``."""
-        cost = 0.0
-        while (arc := self.arcs.get(state << WORD_BITS | word)) is None:
-            cost += self.back[state]
-            state = self.fail[state]
-        return cost + arc[1]
-
-    def traverse(self, places: list[int]) -> float:
-        """log10 probability of a text's tokens; of a rare word (-1) only what it costs to fall back to state 0."""
-        get, fail, back, root = self.arcs.get, self.fail, self.back, self.root
-        state, total = 0, 0.0
-        for word in places:
-            if word < 0:
-                total += root[state]
-                state = 0
-                continue
-            while (arc := get(state << WORD_BITS | word)) is None:
-                total += back[state]
-                state = fail[state]
-            state = arc[0]
-            total += arc[1]
-        return total
+    order: int
+    weights: DataFrame
+
+
+def _joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The key of an n-gram from those of all but its last and all but its first word."""
+    return mix(before * _U(3) + after)
+
+
+def _longer(keys: np.ndarray, begin: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the n-grams of ``length`` tokens, and the places where they end, from ``keys`` of those one shorter at each token."""
+    ends = np.ones(len(keys), bool)
+    for k in range(length - 1):
+        ends[np.minimum(begin[:-1] + k, begin[1:] - 1)] = False
+    out = np.zeros_like(keys)
+    out[1:] = _joined(keys[:-1], keys[1:])
+    return out, np.flatnonzero(ends)
+
+
+def _range_bits(ngrams: int) -> int:
+    """The number of leading bits that n-grams are dealt out by."""
+    return max(8, (ngrams // RANGE_NGRAMS).bit_length())
+
+
+def _packed(keys: np.ndarray, bits: int, *columns: np.ndarray) -> list[pa.Array]:
+    """Sorted ``keys`` cut into ranges: the range of each row, and each of ``columns`` as bytes."""
+    ranges = (keys >> _U(64 - bits)).astype(np.int64)
+    edges = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
+    return [pa.array(ranges[edges[:-1]]), *[_bytes(c, edges) for c in columns]]
+
+
+def _bytes(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    offsets = pa.py_buffer((edges * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -160,39 +115,67 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def train_automaton(texts: DataFrame, counts: DataFrame, order: int = 3, share: float = 4e-6) -> Automaton:
+def _repeated(texts: DataFrame, length: int, least: int, bits: int) -> DataFrame:
+    """N-grams of ``length`` tokens that occur at least ``least`` times: key, before, after (all but the last and the first word), n."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("text")
+            block = np.cumsum(np.diff(text_bytes(column)[1])) // BLOCK_CHARS
+            edges = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]])) if len(block) else [0]
+            for a, b in pairwise(edges):
+                keys, begin = _tokens(column.slice(a, b - a))
+                for k in range(2, length):
+                    keys, _ = _longer(keys, begin, k)
+                longer, ends = _longer(keys, begin, length)
+                own, at, n = np.unique(longer[ends], return_index=True, return_counts=True)
+                at = ends[at]
+                yield pa.RecordBatch.from_arrays(_packed(own, bits, keys[at - 1], keys[at], n.astype(np.uint32)), ["range", "before", "after", "n"])
+
+    def add(packed: pa.Table) -> pa.Table:
+        before, after, n = (_unpacked(packed[c], k) for c, k in (("before", _U), ("after", _U), ("n", np.uint32)))
+        keys = _joined(before, after)
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+        total = np.add.reduceat(n[order].astype(np.int64), first)
+        at, total = order[first[total >= least]], total[total >= least]
+        return pa.table({"key": keys[at].view(np.int64), "before": before[at].view(np.int64), "after": after[at].view(np.int64), "n": total})
+
+    packed = texts.select("text").mapInArrow(count, "range long, before binary, after binary, n binary")
+    return packed.groupBy("range").applyInArrow(add, "key long, before long, after long, n long")
+
+
+def train_automaton(texts: DataFrame, counts: DataFrame, order: int = 3, least: int = 2) -> Automaton:
     """The automaton of ``texts`` (text) whose words have the ``counts`` of :func:`word_counts`.
 
-    N-grams of up to ``order`` tokens become states if they make up at least
-    ``share`` of all tokens, and the end always does; each length takes one pass over the texts.
+    N-grams of 2 to ``order`` tokens become states if they occur at least
+    ``least`` times, and all single words do; each length takes one pass over the
+    texts. Counts are smoothed by absolute discounting.
     """
-    if share * (1 << WORD_BITS) < 1.1:
-        raise ValueError(f"share must be above {1.1 / (1 << WORD_BITS):.1e}")
+    if least < 2:
+        raise ValueError("least must be 2 or more")
     spark = texts.sparkSession
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.count("*").alias("types"), F.count(F.when(F.col("n") == 1, 1)).alias("once"),
                       F.count(F.when(F.col("n") == 2, 1)).alias("twice")).first()
-    least = max(2, share * sums["all"])
-    frequent = counts.where((F.col("n") >= least) | (F.col("word") == int(END))).toArrow()
-    words, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    by_hash = np.argsort(words)
     discount = min(0.9, max(0.1, sums["once"] / max(1, sums["once"] + 2 * sums["twice"])))
-    model = Automaton(sums["all"], sums["types"], discount, words[by_hash], [np.arange(len(words))], [n[by_hash]])
-    for _ in range(2, order + 1):
-        shared = spark.sparkContext.broadcast(model)
-
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                tokens, begin = _tokens(batch.column("text"))
-                keys = shared.value.ngrams(shared.value.places(tokens), begin)
-                yield _counted(keys[keys >= 0], "ngram")
-
-        longer = (texts.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-                  .where(F.col("n") >= least).toArrow().sort_by("ngram"))
-        model = Automaton(model.tokens, model.types, discount, model.words, [*model.levels, longer["ngram"].to_numpy()], [*model.counts, longer["n"].to_numpy()])
-    return model.prepare()
-
-
-def score_texts(documents: DataFrame, model: Automaton, counts: DataFrame) -> DataFrame:
+    states = counts.select(F.col("word").alias("key"), "n", (F.log10(F.col("n") - discount) - float(np.log10(max(1, sums["all"])))).alias("log"))
+    weights = states.select("key", F.col("log").alias("weight"), "n")
+    for length in range(2, order + 1):
+        shorter = states.select("key", F.col("n").alias("total"), F.col("log").alias("lower"))
+        arcs = (_repeated(texts, length, least, _range_bits(sums["all"]))
+                .join(shorter.select(F.col("key").alias("before"), "total"), "before").join(shorter.select(F.col("key").alias("after"), "lower"), "after")
+                .select("key", "before", "n", "lower", F.log10((F.col("n") - discount) / F.col("total")).alias("log")))
+        arcs = written(spark, arcs, "arcs")
+        left = lambda log: F.greatest(1 - F.sum(F.pow(F.lit(10.0), log)), F.lit(1e-9))
+        back = written(spark, arcs.groupBy("before").agg(F.log10(left("log") / left("lower")).alias("back")), "backoff_weights")
+        ending = arcs.join(back, "before").select("key", (F.col("log") - F.col("lower") - F.col("back")).alias("weight"), F.lit(0).cast("long").alias("n"))
+        weights = weights.union(back.select("before", "back", F.lit(0).cast("long"))).union(ending)
+        states = arcs.select("key", "n", "log")
+    weights = weights.groupBy("key").agg(F.sum("weight").alias("weight"), F.sum("n").alias("n"))
+    return Automaton(sums["all"], sums["types"], discount, order, written(spark, weights, "automaton"))
+
+
+def score_texts(documents: DataFrame, model: Automaton) -> DataFrame:
     """``documents`` (doc_id, text, ...) with n_tokens, n_known, base_score and score, replacing columns of those names.
 
     ``score`` is the model's log10 probability of the whole text with its end; a
@@ -200,40 +183,69 @@ def score_texts(documents: DataFrame, model: Automaton, counts: DataFrame) -> Da
     ``base_score`` takes single words alone, with one added to each count.
     ``n_known`` tokens have a count. Null and empty texts are an end alone.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    known = np.concatenate([model.counts[0], [0]])
+    spark, order = documents.sparkSession, model.order
     norm = float(np.log10(model.tokens + model.types + 1))
-    seen, unseen = float(np.log10(max(1, model.tokens))), model.discount * model.types / max(1, model.tokens) or 1.0
-
-    def walk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, part, row = shared.value, TaskContext.get().partitionId() << 33, 0
-        logs = np.log10(known + 1.0)
-        for texts in batches:
-            tokens, begin = _tokens(texts)
-            places = model.places(tokens)
-            rare = places < 0
-            n = np.diff(begin)
-            base = np.add.reduceat(np.where(rare, 0, logs[places]), begin[:-1]) if len(n) else np.zeros(0)
-            score = [model.traverse(places[a:b].tolist()) for a, b in zip(begin[:-1], begin[1:], strict=True)]
-            ends = np.concatenate([[0], np.cumsum(rare)])[begin]
-            words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[rare].view(np.int64)))
-            yield pa.StructArray.from_arrays([pa.array(np.arange(row, row + len(n)) + part), pa.array(n), pa.array(n - np.diff(ends)), pa.array(base),
-                                              pa.array(score, pa.float64()), words], ["row", "n", "known", "base", "score", "rare"])
-            row += len(n)
-
-    kind = "row long, n long, known long, base double, score double, rare array<long>"
-    rows = documents.select(F.struct(*[c for c in documents.columns if c != "text"]).alias("row"),
-                            F.arrow_udf(walk, kind, F.ArrowUDFType.SCALAR_ITER)(F.coalesce("text", F.lit(""))).alias("walk"))
-    walked = written(spark, rows, "walked_texts")
-    rest = (walked.select("walk.row", F.explode("walk.rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base"),
-                                F.sum(F.when(F.col("n").isNull(), F.lit(float(np.log10(unseen)))).otherwise(F.log10(F.col("n") - model.discount) - seen)).alias("score")))
-    both = walked.alias("w").join(rest.alias("r"), F.col("w.walk.row") == F.col("r.row"), "left")
-    add = lambda name: F.col(f"w.walk.{name}") + F.coalesce(F.col(f"r.{name}"), F.lit(0))
-    added = {"n_tokens": F.col("w.walk.n"), "n_known": add("known"), "base_score": add("base") - F.col("w.walk.n") * norm, "score": add("score")}
-    return both.select(*[F.col("w.row")[c].alias(c) for c in documents.columns if c != "text" and c not in added],
-                       *[v.alias(k) for k, v in added.items()])
+    unseen = float(np.log10(model.discount * model.types / max(1, model.tokens) or 1.0))
+
+    def blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        part, chars = TaskContext.get().partitionId() << 33, 0
+        for lengths in batches:
+            upto = np.cumsum(lengths.to_numpy(zero_copy_only=False)) + chars
+            chars = int(upto[-1]) if len(upto) else chars
+            yield pa.array(upto // BLOCK_CHARS + part, pa.int64())
+
+    added = ["n_tokens", "n_known", "base_score", "score"]
+    kept = [c for c in documents.columns if c != "text" and c not in added]
+    text = F.coalesce("text", F.lit(""))
+    rows = documents.select(F.struct(*kept).alias("row"), text.alias("text"), F.arrow_udf(blocks, "long", F.ArrowUDFType.SCALAR_ITER)(F.length(text).cast("long")).alias("block"))
+    rows = written(spark, rows, "text_blocks")
+    bits = _range_bits(rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // 4)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = batch.column("block").to_numpy()
+            edges = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]])) if len(block) else [0]
+            for a, b in pairwise(edges):
+                keys, begin = _tokens(batch.column("text").slice(a, b - a))
+                wanted = [keys]
+                for length in range(2, order + 1):
+                    keys, ends = _longer(keys, begin, length)
+                    wanted.append(keys[ends])
+                wanted = np.unique(np.concatenate(wanted))
+                ranges, packed = _packed(wanted, bits, wanted)
+                yield pa.RecordBatch.from_arrays([ranges, pa.array(np.full(len(ranges), block[a])), packed], ["range", "block", "keys"])
+
+    def answer(asked: pa.Table, weights: pa.Table) -> pa.Table:
+        keys = weights["key"].to_numpy().view(_U)
+        by_key = np.argsort(keys)
+        wanted = _unpacked(asked["keys"], _U)
+        at = _find(keys[by_key], wanted)
+        edges = np.cumsum([0, *pc.binary_length(asked["keys"]).to_pylist()]) // 8
+        edges = np.concatenate([[0], np.cumsum(at >= 0)])[edges]
+        wanted, at = wanted[at >= 0], by_key[at[at >= 0]]
+        return pa.table({"block": asked["block"], "keys": _bytes(wanted, edges), "weights": _bytes(weights["weight"].to_numpy()[at], edges),
+                         "n": _bytes(weights["n"].to_numpy()[at], edges)})
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        keys, weights, n = (_unpacked(found[c], k) for c, k in (("keys", _U), ("weights", np.float64), ("n", np.int64)))
+        by_key = np.argsort(keys)
+        keys, weights, n = keys[by_key], np.append(weights[by_key], 0.0), np.append(n[by_key], 0)
+        own, begin = _tokens(texts["text"])
+        at = _find(keys, own)
+        known, total = at >= 0, np.where(at >= 0, weights[at], unseen)
+        base = np.log10(n[at] + 1.0) - norm
+        for length in range(2, order + 1):
+            own, ends = _longer(own, begin, length)
+            total[ends] += weights[_find(keys, own[ends])]
+        sums = [np.add.reduceat(x, begin[:-1]) if len(texts) else x for x in (known.astype(np.int64), base, total)]
+        return pa.table([texts["row"], pa.array(np.diff(begin)), *map(pa.array, sums)], ["row", *added])
+
+    asked = rows.select("block", "text").mapInArrow(ask, "range long, block long, keys binary")
+    weights = model.weights.withColumn("range", F.shiftrightunsigned("key", 64 - bits))
+    found = asked.groupBy("range").cogroup(weights.groupBy("range")).applyInArrow(answer, "block long, keys binary, weights binary, n binary")
+    kind = StructType([rows.schema["row"], *[StructField(c, t) for c, t in zip(added, (LongType(), LongType(), DoubleType(), DoubleType()), strict=True)]])
+    scored = rows.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, kind)
+    return scored.select(*[F.col("row")[c].alias(c) for c in kept], *added)
 
 
 def stored_counts(texts: DataFrame) -> DataFrame:

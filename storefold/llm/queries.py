@@ -86,7 +86,7 @@ def text_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     training = documents.where(~F.col("held_out"))
     counts = language_model.stored_counts(training)
     model = language_model.train_automaton(training, counts)
-    scored = language_model.score_texts(documents, model, counts)
+    scored = language_model.score_texts(documents, model)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

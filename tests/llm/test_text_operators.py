@@ -134,23 +134,53 @@ def test_quality_learns_held_out_texts(spark):
     assert sum((score[i] > 0.5) == q for i, _, q in made[300:]) >= 95 and 0 <= score[400] <= 1
 
 
+def backoff_model(texts, order):
+    """Plain absolute discounting with backoff: the chance of a word (None ends a text) after a context."""
+    lines = [[*t.lower().split(), None] for t in texts]
+    count = Counter(tuple(x[i : i + k]) for x in lines for k in range(1, order + 1) for i in range(len(x) - k + 1))
+    count = {g: n for g, n in count.items() if len(g) == 1 or n > 1}
+    words = [g[0] for g in count if len(g) == 1]
+    tokens, once, twice = sum(map(len, lines)), *(sum(n == k for g, n in count.items() if len(g) == 1) for k in (1, 2))
+    d = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
+
+    def chance(context, word):
+        if not context:
+            return (count[word,] - d) / tokens if (word,) in count else d * len(words) / tokens
+        if (*context, word) in count:
+            return (count[*context, word] - d) / count[context]
+        after = [w for w in words if (*context, w) in count]
+        left = 1 - sum(chance(context, w) for w in after), 1 - sum(chance(context[1:], w) for w in after)
+        return max(left[0], 1e-9) / max(left[1], 1e-9) * chance(context[1:], word)
+
+    return count, words, chance
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_model_scores_are_probabilities(spark, order):
     rng = random.Random(6)
     vocabulary = ["a", "b", "c", "d"]
     texts = [" ".join(rng.choices(vocabulary, [8, 4, 2, 1], k=rng.randint(0, 9))) for _ in range(200)] + ["rare"]
     counts = word_counts(docs(spark, texts)).cache()
-    model = train_automaton(docs(spark, texts), counts, order=order, share=0.01)
-    count = Counter(w for t in texts for w in [*t.split(), None])
-    n, v = sum(count.values()), len(count)
-    row = score_texts(docs(spark, ["A b new"]), model, counts).first()
-    assert math.isclose(row.base_score, sum(math.log10((count[w] + 1) / (n + v + 1)) for w in ("a", "b", "new", None)))
+    model = train_automaton(docs(spark, texts), counts, order=order)
+    count, words, chance = backoff_model(texts, order)
+    n, v = sum(c for g, c in count.items() if len(g) == 1), len(words)
     # after any state, the chances of all next words, the end and an unseen word add up to 1
-    for state in range(len(model.fail)):
-        if state == 0 or any(key >> 20 == state for key in model.arcs):
-            seen = sum(10 ** model.log_probability(state, w) for w in range(len(model.words)))
-            rare = 10 ** model.root[state] * (1 - sum((c - model.discount) / n for c in model.counts[0]))
-            assert math.isclose(seen + rare, 1, abs_tol=1e-6)
+    for state in [(), *(g for g in count if len(g) < order and g[-1] is not None)]:
+        assert math.isclose(sum(chance(state, w) for w in [*words, "new"]), 1, abs_tol=1e-6)
+    asked = ["A b new", "", "rare a", "d d d d", "new new", *texts[:40]]
+    for row in score_texts(docs(spark, asked), model).collect():
+        line = [*asked[row.doc_id].lower().split(), None]
+        assert (row.n_tokens, row.n_known) == (len(line), sum((w,) in count for w in line))
+        assert math.isclose(row.base_score, sum(math.log10((count.get((w,), 0) + 1) / (n + v + 1)) for w in line))
+        assert math.isclose(row.score, sum(math.log10(chance(tuple(line[max(0, i - order + 1) : i]), w)) for i, w in enumerate(line)), abs_tol=1e-9)
+
+
+def test_repeated_ngrams_count_in_large_corpora(spark):
+    many = spark.range(10).selectExpr("id as doc_id", "repeat('a b ', 60000) as text")
+    texts = many.union(spark.createDataFrame([(10, "x y"), (11, "x y")], "doc_id long, text string"))
+    model = train_automaton(texts, word_counts(texts))
+    together, apart = (r.score for r in score_texts(docs(spark, ["x y", "y x"]), model).orderBy("doc_id").collect())
+    assert together > apart + 4
 
 
 CLASHING = ["key", "n", "row", "class", "node", "line", "position", "draw", "size", "target", "score", "matches", "guess", "walk", "group", "dropped"]
@@ -162,7 +192,7 @@ def test_odd_rows_and_clashing_columns(spark, rows):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     counts = word_counts(odd)
     results = [drop_repeated_lines(odd), mix_sources(odd), similar_documents(odd), benchmark_passages(odd, benchmark),
-               identify_language(odd, train_language_model(odd)), score_texts(odd, train_automaton(odd, counts), counts),
+               identify_language(odd, train_language_model(odd)), score_texts(odd, train_automaton(odd, counts)),
                score_quality(odd, train_quality_model(odd, spark.createDataFrame([], "doc_id long, quality int")))]
     for result in results:
         assert len(result.collect()) == len(rows) and len(set(result.columns)) == len(result.columns)
