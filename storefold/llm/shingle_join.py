@@ -139,25 +139,39 @@ def _runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(edges[:-1][long_].tolist(), edges[1:][long_].tolist(), strict=True)
 
 
-def _whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Sorted batches cut anew, so that no run of a key is split between two."""
+def _whole_runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Sorted batches cut anew, so that no run of a key is split between two.
+
+    Runs of more than ``most`` rows come in pieces instead, marked with True.
+    """
     held: list[pa.RecordBatch] = []
+    long_key = None
     for batch in batches:
+        if long_key is not None:
+            to = int(np.searchsorted(batch.column("key").to_numpy(), long_key, "right"))
+            if to:
+                yield batch.slice(0, to), True
+            if to < len(batch):
+                long_key = None
+            batch = batch.slice(to)
         if not len(batch):
             continue
-        keys = batch.column(key).to_numpy()
+        keys = batch.column("key").to_numpy()
         cut = int(np.searchsorted(keys, keys[-1]))
-        if cut or (held and held[-1].column(key)[-1].as_py() != keys[0]):
-            yield pa.concat_batches([*held, batch.slice(0, cut)]) if cut else pa.concat_batches(held)
+        if cut or (held and held[-1].column("key")[-1].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch.slice(0, cut)]) if cut else pa.concat_batches(held), False
             held = []
         held.append(batch.slice(cut))
+        if sum(map(len, held)) > most:
+            yield pa.concat_batches(held), True
+            held, long_key = [], keys[-1]
     if held:
-        yield pa.concat_batches(held)
+        yield pa.concat_batches(held), False
 
 
-def _by_key(rows: DataFrame, fn, schema: str) -> DataFrame:
-    """Apply ``fn`` to batches of whole runs of ``key``."""
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(lambda batches: fn(_whole_runs(batches, "key")), schema)
+def _by_key(rows: DataFrame, fn, schema: str, most: int) -> DataFrame:
+    """Apply ``fn`` to batches of whole runs of ``key``, and to pieces of those longer than ``most``."""
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(lambda batches: fn(_whole_runs(batches, most)), schema)
 
 
 def _keyed_rows(documents: DataFrame, keys: Keys, size: int) -> DataFrame:
@@ -180,12 +194,13 @@ def _keyed_rows(documents: DataFrame, keys: Keys, size: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(emit, "key long, class long, doc_id long, n long")
 
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_keys(batches: Iterator[tuple[pa.RecordBatch, bool]]) -> Iterator[pa.RecordBatch]:
     """Document rows as they are; of keys only those that different sets hold, once for each set.
 
     Similar sets share many keys, so these lists are named by what they hold: equal lists become one.
+    Pieces of long lists keep their key, with n = -2, for :func:`_named`.
     """
-    for batch in batches:
+    for batch, piece in batches:
         key, cls, n = (batch.column(c).to_numpy() for c in ("key", "class", "n"))
         yield batch.filter(pa.array(n >= 0))
         key, cls = key[n < 0], cls[n < 0]
@@ -196,14 +211,65 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = [np.zeros((0, 2), np.int64)]
         edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]])) if len(key) else np.zeros(1, np.int64)
         size = np.diff(edges)
-        if (size > 1).any():
+        if piece:
+            runs.append(np.stack([key, cls], 1))
+        elif (size > 1).any():
             name = np.repeat(np.add.reduceat(mix(cls.view(_U)), edges[:-1]), size).view(np.int64)
             runs.append(np.unique(np.stack([name, cls], 1)[np.repeat(size > 1, size)], axis=0))
         lists = np.concatenate(runs)
-        yield pa.RecordBatch.from_arrays([pa.array(lists[:, 0]), pa.array(lists[:, 1]), pa.nulls(len(lists), pa.int64()), pa.array(np.full(len(lists), -1))],
+        yield pa.RecordBatch.from_arrays([pa.array(lists[:, 0]), pa.array(lists[:, 1]), pa.nulls(len(lists), pa.int64()), pa.array(np.full(len(lists), -2 if piece else -1))],
                                          ["key", "class", "doc_id", "n"])
 
 
+def _named(pieces: DataFrame) -> DataFrame:
+    """Long lists (key, class) named by what they hold, too; those of a single set go."""
+    pieces = pieces.distinct()
+    names = pieces.groupBy("key").agg(F.bit_xor(F.xxhash64("class")).alias("name"), F.count("*").alias("size")).where("size > 1")
+    return pieces.join(F.broadcast(names), "key").select(F.col("name").alias("key"), "class")
+
+
+def bounded_lists(lists: DataFrame, leaders: int, most: int) -> DataFrame:
+    """``lists`` (key, node, group, n, parity) with those of more than ``most`` sets cut into lists of about ``2 * most`` at most.
+
+    With ``leaders``, each part of a list gets the leaders of the whole. With 0,
+    any two sets of a list that have different groups meet in a part: parts pair
+    up, except those that only hold the first leader's group.
+    """
+    columns = ["node", "group", "n", "parity"]
+    long_ = written(lists.sparkSession, lists.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > most), "long_lists")
+    if long_.isEmpty():
+        return lists
+
+    def ranks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for nodes in batches:
+            yield pa.array(np.stack([_rank(nodes.to_numpy(), k) for k in range(max(1, leaders))], 1).tolist(), pa.list_(pa.int64()))
+
+    parts = lambda size: F.ceil(F.col(size) / most)
+    part = lambda count: F.pmod(F.xxhash64("node"), count)
+    members = lists.join(F.broadcast(long_), "key")
+    ranked = members.withColumn("ranks", F.arrow_udf(ranks, "array<long>", F.ArrowUDFType.SCALAR_ITER)("node"))
+    first = ranked.groupBy("key", "size").agg(F.array(*[F.min(F.struct(F.col("ranks")[k].alias("rank"), *columns)) for k in range(max(1, leaders))]).alias("first"))
+    first = written(lists.sparkSession, first, "list_leaders")
+    if leaders:
+        everywhere = first.select("key", "first", F.explode(F.sequence(F.lit(0), parts("size") - 1)).alias("part")).select("key", "part", F.explode("first").alias("row"))
+        cut = members.withColumn("part", part(parts("size"))).select("key", "part", *columns).union(everywhere.select("key", "part", *[f"row.{c}" for c in columns]))
+        cut = cut.select(F.xxhash64("key", "part").alias("key"), *columns)
+    else:
+        members = members.join(F.broadcast(first.select("key", F.col("first")[0]["group"].alias("main"))), "key").withColumn("other", F.col("group") != F.col("main"))
+        others = members.where("other").groupBy("key").agg(F.count("*").alias("others"))
+        members = members.join(F.broadcast(others), "key").withColumn("from", parts("others")).withColumn("size", F.col("size") - F.col("others"))
+        # parts of the other groups come first
+        members = members.withColumn("part", F.when(F.col("other"), part(F.col("from"))).otherwise(F.col("from") + part(parts("size"))))
+        meets = F.filter(F.sequence(F.lit(0), F.col("from") + parts("size") - 1), lambda x: (x != F.col("part")) & (F.col("other") | (x < F.col("from"))))
+        cut = members.withColumn("with", F.explode(meets)).select(F.xxhash64("key", F.least("part", "with"), F.greatest("part", "with")).alias("key"), *columns)
+    return lists.join(F.broadcast(long_), "key", "left_anti").select("key", *columns).union(cut)
+
+
+def _rank(nodes: np.ndarray, k: int) -> np.ndarray:
+    """The set with the least of these is a list's leader number ``k``."""
+    return mix(nodes.view(_U) + _U(k)).view(np.int64)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough, counted exactly."""
 
@@ -228,8 +294,8 @@ def _pairs(percent: int, leaders: int):
     ``leaders``: how many sets of a list meet all others; 0: every set does.
     """
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def pair(batches: Iterator[tuple[pa.RecordBatch, bool]]) -> Iterator[pa.RecordBatch]:
+        for batch, _ in batches:
             key, node, group, n = (batch.column(c).to_numpy() for c in ("key", "node", "group", "n"))
             bits = np.frombuffer(b"".join(batch.column("parity").to_pylist()), _U).reshape(len(n), -1)
             found = [np.zeros((0, 2), np.int64)]
@@ -238,7 +304,7 @@ def _pairs(percent: int, leaders: int):
                     continue
                 first = np.arange(a, b)
                 if leaders and b - a > leaders:
-                    first = a + np.unique([np.argmin(mix(node[a:b].view(_U) + _U(k))) for k in range(leaders)])
+                    first = a + np.unique([np.argmin(_rank(node[a:b], k)) for k in range(leaders)])
                 for some in np.array_split(first, len(first) // 64 + 1):
                     rest = np.arange(a if leaders else some[0] + 1, b)
                     fits = group[some, None] != group[rest]
@@ -292,7 +358,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
         now = written(spark, small.select("x.*").where("node <> `group`").distinct(), "groups")
 
 
-def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, leaders: int = 3) -> DataFrame:
+def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, leaders: int = 3, most: int = 1 << 13) -> DataFrame:
     """Groups of documents (doc_id, text, ...) whose shingle sets have a Jaccard similarity of at least ``percent`` %.
 
     A document's set holds its distinct shingles of ``size`` words; with fewer
@@ -304,11 +370,13 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, le
 
     Equal sets count as one. In a list of sets with the same key, a few leaders
     first meet all others; after that only pairs that no links connect yet are
-    compared, so large groups of copies never make all their pairs.
+    compared, so large groups of copies never make all their pairs. Lists of more
+    than ``most`` sets are dealt out in parts, so no task holds a whole one.
     """
     spark = documents.sparkSession
-    keyed = written(spark, _by_key(_keyed_rows(documents, Keys(percent), size), _shared_keys, "key long, class long, doc_id long, n long"), "shingle_keys")
-    rows, lists = keyed.where("n >= 0").drop("key"), keyed.where("n < 0").select("key", "class").distinct()
+    keyed = written(spark, _by_key(_keyed_rows(documents, Keys(percent), size), _shared_keys, "key long, class long, doc_id long, n long", 32 * most), "shingle_keys")
+    rows, lists = keyed.where("n >= 0").drop("key"), keyed.where("n = -1").select("key", "class").distinct()
+    lists = lists.union(_named(keyed.where("n = -2").select("key", "class")))
     nodes = written(spark, rows.where("n > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("node")), "set_classes")
     wanted = written(spark, nodes.join(lists.select("class").distinct(), "class"), "sets_to_compare")
 
@@ -329,12 +397,12 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, le
     sets = written(spark, sets.join(wanted, ["node", "class"], "left_semi").dropDuplicates(["node", "class"]), "shingle_sets")
     lists = written(spark, lists.join(sets.select("class", "node", "n", "parity"), "class").drop("class"), "set_lists")
 
-    pair = "a long, b long"
-    some = _by_key(lists.withColumn("group", F.col("node")), _pairs(percent, leaders), pair).distinct()
+    pair, whole = "a long, b long", 1 << 40
+    some = _by_key(bounded_lists(lists.withColumn("group", F.col("node")), leaders, most), _pairs(percent, leaders), pair, whole).distinct()
     links = written(spark, _linked(some, sets, percent), "links")
     groups = written(spark, smallest_reachable(links), "first_groups")
     grouped = lists.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    rest = _by_key(grouped, _pairs(percent, 0), pair).distinct()
+    rest = _by_key(bounded_lists(grouped, 0, most), _pairs(percent, 0), pair, whole).distinct()
     more = written(spark, _linked(rest, sets, percent), "links")
     groups = written(spark, smallest_reachable(more.union(groups)), "link_groups")
 

@@ -14,7 +14,7 @@ from storefold.llm.language_model import score_texts, train_automaton, word_coun
 from storefold.llm.line_dedup import drop_repeated_lines
 from storefold.llm.mixing import mix_sources
 from storefold.llm.quality import score_quality, train_quality_model
-from storefold.llm.shingle_join import similar_documents, smallest_reachable
+from storefold.llm.shingle_join import bounded_lists, similar_documents, smallest_reachable
 
 DOCS = "doc_id long, text string, lang string, source string"
 SHARED = "This line is long enough to count and stands in many documents."
@@ -71,8 +71,8 @@ def brute_groups(texts, size, percent):
     return [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
-@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
-def test_near_copies_match_all_pairs(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "most"), [(4, 85, 1 << 13), (5, 80, 1 << 13), (5, 80, 1)])
+def test_near_copies_match_all_pairs(spark, size, percent, most):
     rng = random.Random(2)
     texts = [None, "", " \t", "one", "One", "one two", "one two three four", "one two three four"]
     for base in (invented(rng, n) for n in (6, 9, 14, 20, 30, 80, 300) for _ in range(4)):
@@ -82,10 +82,26 @@ def test_near_copies_match_all_pairs(spark, size, percent):
             for _ in range(edits):
                 copy[rng.randrange(len(copy))] = invented(rng, 1)
             texts.append(" ".join(copy) + (" " + invented(rng, 1) if rng.random() < 0.3 else ""))
-    got = sorted(similar_documents(docs(spark, texts), size, percent).collect())
+    got = sorted(similar_documents(docs(spark, texts), size, percent, most=most).collect())
     assert [(r.n_shingles, r.component_id) for r in got] == brute_groups(texts, size, percent)
 
 
+def test_long_lists_are_cut_into_parts_where_all_groups_meet(spark):
+    rows = [(7, i, i if i % 40 == 0 else 1, 9, b"") for i in range(1, 2000)] + [(8, 5001, 1, 9, b""), (8, 5002, 2, 9, b"")]
+    lists = spark.createDataFrame(rows, "key long, node long, group long, n long, parity binary")
+    parts = {}
+    for r in bounded_lists(lists, 0, 100).collect():
+        parts.setdefault(r.key, set()).add((r.node, r.group))
+    assert max(map(len, parts.values())) < 300
+    met = {(a, b) for part in parts.values() for a, g in part for b, h in part if g != h}
+    assert met == {(a, b) for k, a, g, *_ in rows for j, b, h, *_ in rows if k == j and g != h}
+    parts = {}
+    for r in bounded_lists(lists, 3, 100).collect():
+        parts.setdefault(r.key, set()).add(r.node)
+    assert max(map(len, parts.values())) < 200
+    assert len(set.intersection(*[p for k, p in parts.items() if k != 8])) == 3
+
+
 def test_long_chains_are_one_group(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(900, 901)], "a long, b long")
     assert {(r.node, r.group) for r in smallest_reachable(edges).collect()} == {(i, 0) for i in range(201)} | {(900, 900), (901, 900)}
