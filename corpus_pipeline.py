@@ -27,9 +27,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies: that with the smallest doc_id."""
-    kept = shingle_join.similar_documents(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of copies and near copies: that with the smallest doc_id.
+
+    Of rows that repeat a doc_id, the last by their values counts, so one with a text goes before one without. Rows without a doc_id all stay.
+    """
+    repeated = written(spark, docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    last = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct(*docs.columns)).alias("row")).select("row.*")
+    unique = docs.where("doc_id is not null").join(repeated, "doc_id", "left_anti").select(*docs.columns).union(last)
+    kept = shingle_join.similar_documents(unique).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    return unique.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import keep_one_of_similar
 from storefold.llm.decontamination import benchmark_passages
 from storefold.llm.language_id import codewords, identify_language, train_language_model
 from storefold.llm.language_model import score_texts, train_automaton, word_counts
@@ -123,6 +124,13 @@ def test_edited_benchmark_items_are_found(spark):
     assert not any(found[i] for i in range(40, 83))
 
 
+def test_near_copy_stage_keeps_rows_without_an_id_and_one_of_each_id(spark):
+    one, other = (invented(random.Random(k), 40) for k in (7, 8))
+    rows = [(None, one), (None, other), (1, one), (2, one), (3, other), (3, other), (4, None), (4, "b")]
+    kept = keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(0, one), (0, other), (1, one), (3, other), (4, "b")])
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(4)
     letters = {"xx": "abcdefg", "yy": "hijklmn", "zz": "opqrstu"}
