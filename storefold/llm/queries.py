@@ -64,8 +64,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """Conversations formatted for training and read back: digests of their turns and of the text that counts for the loss."""
     chats = chat.format_chats(conversations)
     turns = chat.read_chats(chats).select("conv_id", "turns")
-    learned = chat.unescape(F.array_join(F.transform(F.filter("pieces", lambda p: p["loss"]), lambda p: p["piece"]), chat.NEXT))
-    learned = F.replace(learned, F.lit(chat.NEXT), F.lit(""))
+    learned = F.array_join(F.transform(F.filter("pieces", lambda p: p["loss"]), lambda p: chat.unescape(p["piece"])), "")
     both = chats.select("conv_id", learned.alias("learned"), F.length("formatted").cast("long").alias("formatted_chars")).join(turns, "conv_id")
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return both.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),

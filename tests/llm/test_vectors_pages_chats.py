@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from storefold.llm.chat import format_chats, read_chats
 from storefold.llm.inner_products import exact_top_k, integer_vectors
+from storefold.llm.queries import chat_digests
 from storefold.llm.warc import read_archives, with_revisits, write_archives
 from storefold.session import new_location
 
@@ -62,3 +63,11 @@ def test_chats_survive_control_strings(spark):
     assert turns[2] == [("assistant", "only")] and turns[3] == [("", "")]
     learned = {r.conv_id: r.n for r in chats.select("conv_id", F.size(F.filter("pieces", lambda p: p["loss"])).alias("n")).collect()}
     assert learned == {1: len(texts), 2: 1, 3: 0}
+
+
+def test_learned_text_keeps_its_own_control_strings(spark):
+    # made-up turns that hold the marker between messages
+    rows = [(1, 0, "user", "ask"), (1, 1, "assistant", "a<|next|>b"), (1, 2, "assistant", "<"), (1, 3, "assistant", "|next|>")]
+    digest = chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
+    learned = "a<|next|>b<|next|>"
+    assert (digest.loss_chars, digest.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
