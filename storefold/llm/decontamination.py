@@ -4,7 +4,8 @@ A random walk over a passage's words (an embedding by Chakraborty, Goldenberg
 and Koucky) turns edit distance into the number of places where two walks
 differ. Sampled places of the walk then are hash keys: similar passages soon
 share one. Windows of an item's size slide over each document; a window and an
-item with a common key are compared exactly.
+item with a common key are compared exactly. Items too short for any edit are
+looked up as whole word sequences.
 """
 
 from __future__ import annotations
@@ -48,6 +49,49 @@ def distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
+def _sequences(words: np.ndarray, size: int) -> np.ndarray:
+    """A key for each run of ``size`` words."""
+    keys = np.full(max(0, len(words) - size + 1), size, _U)
+    for k in range(size):
+        keys = mix(keys * _U(3) + words[k : k + len(keys)])
+    return keys
+
+
+@dataclass
+class ExactIndex:
+    """Short items, found only as they are."""
+
+    ids: np.ndarray
+    items: list[np.ndarray]
+
+    def __post_init__(self) -> None:
+        self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        sizes = np.array([len(x) for x in self.items], np.int64)
+        for size in np.unique(sizes).tolist():
+            own = np.flatnonzero(sizes == size)
+            keys = np.concatenate([_sequences(self.items[i], size) for i in own])
+            order = np.argsort(keys, kind="stable")
+            self.by_size[size] = (keys[order], self.ids[own[order]])
+
+    def add_matches(self, texts: pa.Array, out: list[list[dict]]) -> None:
+        """Add to each text's matches the items it holds, each where it first stands."""
+        if not self.items:
+            return
+        words, first = words_of(texts, alphanumeric=True)
+        for size, (keys, ids) in self.by_size.items():
+            found = _sequences(words, size)
+            low = np.searchsorted(keys, found)
+            at = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == found)
+            text = np.searchsorted(first, at, "right") - 1
+            inside = at + size <= first[text + 1]
+            at, text = at[inside], text[inside]
+            once = np.unique(np.stack([text, low[at]], 1), axis=0, return_index=True)[1]
+            for start, t in zip(at[once].tolist(), text[once].tolist(), strict=True):
+                for item in np.unique(ids[low[start] : np.searchsorted(keys, found[start], "right")]).tolist():
+                    out[t] = [m for m in out[t] if m["item_id"] != item]
+                    out[t].append({"item_id": item, "start": start - int(first[t]), "distance": 0})
+
+
 @dataclass
 class PassageIndex:
     """Benchmark items with the hash keys of their walks, enough of them to reach the target recall."""
@@ -112,7 +156,8 @@ class PassageIndex:
 
         An edit breaks at most three runs of three words. A word put in breaks
         two, and may push another run out of the window. So windows with fewer
-        of the items' runs than remain then can't match.
+        of the items' runs than remain then can't match. Where none need remain,
+        every window can.
         """
         triples = _triples_of(words)
         hits = np.flatnonzero(self.flags[triples >> _U(42)])
@@ -122,7 +167,11 @@ class PassageIndex:
         text = np.searchsorted(first, hits, "right") - 1
         starts, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for size in np.unique(self.sizes).tolist():
-            needed = max(1, size - 2 - 3 * self.allowed(size))
+            needed = size - 2 - 3 * self.allowed(size)
+            if needed < 1:
+                starts.append(np.arange(len(words)))
+                lengths.append(np.full(len(words), size))
+                continue
             own = np.flatnonzero((of == size) | (of == 0))
             head, last = own[: max(0, len(own) - needed + 1)], own[needed - 1 :]
             fits = (hits[last] - hits[head] <= size - 3) & (text[head] == text[last])
@@ -137,7 +186,7 @@ class PassageIndex:
         """For each text the items it holds: item_id, first word of the passage's surroundings, word edits."""
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         words, first = words_of(texts, alphanumeric=True)
-        if not self.items or len(words) < 3:
+        if not self.items or not len(words):
             return out
         starts, sizes = self.windows(words, first)
         text = np.searchsorted(first, starts, "right") - 1
@@ -185,8 +234,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, percent: int
     least ``recall``, closer ones more surely. A match names the item_id, about
     where its passage starts (in words, from 0) and the edits of its best
     passage. The whole text is searched. Null and empty texts have no match.
-    Items of fewer than MIN_WORDS words can't be told from plain language and
-    are left out, as are null ids. A column named ``matches`` is replaced.
+    Items of fewer than MIN_WORDS words are found as exact copies only. Those
+    without words and null ids are left out. A column named ``matches`` is replaced.
 
     Tasks get the items in blocks of about BLOCK_WORDS words; a larger benchmark takes several passes.
     """
@@ -199,13 +248,17 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, percent: int
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
         words, first = words_of(part["text"], alphanumeric=True)
         cut = [words[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-        kept = [i for i, x in enumerate(cut) if len(x) >= MIN_WORDS]
-        shared = spark.sparkContext.broadcast(PassageIndex(part["item_id"].to_numpy()[kept], [cut[i] for i in kept], percent, recall))
+        long_, short = [i for i, x in enumerate(cut) if len(x) >= MIN_WORDS], [i for i, x in enumerate(cut) if 0 < len(x) < MIN_WORDS]
+        ids = part["item_id"].to_numpy()
+        shared = spark.sparkContext.broadcast((PassageIndex(ids[long_], [cut[i] for i in long_], percent, recall), ExactIndex(ids[short], [cut[i] for i in short])))
 
         def search(batches: Iterator[pa.Array], shared=shared) -> Iterator[pa.Array]:
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("distance", pa.int32())]))
             for texts in batches:
-                yield pa.array(shared.value.matches(texts), kind)
+                passages, exact = shared.value
+                found = passages.matches(texts)
+                exact.add_matches(texts, found)
+                yield pa.array(found, kind)
 
         found.append(F.arrow_udf(search, MATCHES, F.ArrowUDFType.SCALAR_ITER)(F.coalesce("row.text", F.lit(""))))
     return documents.select(F.struct("*").alias("row")).select(

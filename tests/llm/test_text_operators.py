@@ -124,6 +124,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert not any(found[i] for i in range(40, 83))
 
 
+def test_short_benchmark_items_are_found(spark):
+    items = ["Who was it", "alpha beta gamma delta epsilon", "", "lone"]
+    texts = ["so who was it, then", "who was", "it who was", "x alpha beta other delta epsilon y", "alpha beta delta epsilon", "alpha x gamma y epsilon", "a lone lone word", "lone"]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = benchmark_passages(docs(spark, texts), benchmark, recall=0.9999).orderBy("doc_id").collect()
+    assert [[(m.item_id, m.distance) for m in r.matches] for r in found] == [[(0, 0)], [], [], [(1, 1)], [(1, 1)], [], [(3, 0)], [(3, 0)]]
+    assert found[0].matches[0].start == found[6].matches[0].start == 1
+
+
 def test_near_copy_stage_keeps_rows_without_an_id_and_one_of_each_id(spark):
     one, other = (invented(random.Random(k), 40) for k in (7, 8))
     rows = [(None, one), (None, other), (1, one), (2, one), (3, other), (3, other), (4, None), (4, "b")]
