@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefold.llm import chat, decontamination, inner_products, language_id, language_model, line_dedup, mixing, quality, shingle_join, warc
+from storefold.llm import chat, decontamination, inner_products, language_id, language_model, line_dedup, mixing, quality, shingle_join, simhash, warc
 from storefold.session import new_location
 
 
@@ -98,3 +98,9 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item, the place and the word edits between them."""
     found = decontamination.benchmark_passages(table(spark, source_dir, "documents").select("doc_id", "text"), table(spark, source_dir, "benchmark"))
     return found.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
+
+
+def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's SimHash and the group of documents whose SimHashes lie within two bits."""
+    grouped = simhash.simhash_groups(table(spark, source_dir, "documents"), size=3, distance=2)
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
