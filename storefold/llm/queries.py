@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefold.llm import chat, decontamination, inner_products, language_id, language_model, line_dedup, mixing, quality, shingle_join, simhash, warc
+from storefold.llm import chat, decontamination, inner_products, language_id, language_model, line_dedup, mixing, quality, repair, shingle_join, simhash, warc
 from storefold.session import new_location
 
 
@@ -104,3 +104,13 @@ def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's SimHash and the group of documents whose SimHashes lie within two bits."""
     grouped = simhash.simhash_groups(table(spark, source_dir, "documents"), size=3, distance=2)
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repair_digests(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and repair of every conversation in ``conversations`` (conv_id), also of those without ``messages``."""
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    found = repair.repair_conversations(messages).withColumn("repaired", F.array_join(lines, "\n"))
+    every = conversations.select("conv_id").distinct().join(found, "conv_id", "left")
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    text = lambda name: F.coalesce(name, F.lit(""))
+    return every.select("conv_id", *counts, text("audit").alias("audit"), F.sha2(text("repaired"), 256).alias("repaired_sha256"))
