@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefold.llm import chat, decontamination, inner_products, language_id, language_model, line_dedup, mixing, quality, repair, shingle_join, simhash, warc
+from storefold.llm import chat, decontamination, inner_products, language_id, language_model, line_dedup, mixing, prefix_trie, quality, repair, shingle_join, simhash, warc
 from storefold.session import new_location
 
 
@@ -114,3 +114,11 @@ def repair_digests(messages: DataFrame, conversations: DataFrame) -> DataFrame:
     counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
     text = lambda name: F.coalesce(name, F.lit(""))
     return every.select("conv_id", *counts, text("audit").alias("audit"), F.sha2(text("repaired"), 256).alias("repaired_sha256"))
+
+
+def shared_beginnings(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning of the conversations, with a digest of the ids of those that end there."""
+    trie = prefix_trie.prefix_trie(messages, conversations)
+    found = trie.nodes.join(prefix_trie.id_digests(trie.ends), prefix_trie.NODE, "left")
+    return found.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+                        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
