@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storefold.jobs.marts import NIGHTLY_RUN_AT, dim_customers_model
-from storefold.plans import analyses, estimates, metrics
+from storefold.plans import analyses, estimates, history, metrics, replenishment
 from storefold.jobs.tables import written
+from storefold.sources.lookups import order_status_reference, payment_status_reference
 from storefold.sources.raw import Sources, read_source, table_location
 from storefold.sources.schemas import PRODUCT_SUPPLIERS
 
@@ -81,14 +82,14 @@ def customer_system_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.customer_system_coverage(s.shop_customers, s.pay_customers, s.shop_orders, s.payments)
 
 
-def order_status_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current orders labelled with the order-status reference."""
-    return analyses.order_status_labels(spark, Sources(spark, source_dir).shop_orders)
+def order_status_lookup(spark: SparkSession, source_dir: str, references: str | None = None) -> DataFrame:
+    """Current orders labelled with the order-status reference (of ``references``, a folder, if given)."""
+    return analyses.order_status_labels(Sources(spark, source_dir).shop_orders, order_status_reference(spark, references))
 
 
-def payment_status_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current orders labelled with the payment-status reference."""
-    return analyses.payment_status_labels(spark, Sources(spark, source_dir).shop_orders)
+def payment_status_lookup(spark: SparkSession, source_dir: str, references: str | None = None) -> DataFrame:
+    """Current orders labelled with the payment-status reference (of ``references``, a folder, if given)."""
+    return analyses.payment_status_labels(Sources(spark, source_dir).shop_orders, payment_status_reference(spark, references))
 
 
 def daily_unique_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,8 +122,45 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.cohort_retention(Sources(spark, source_dir).shop_orders)
 
 
+def order_to_cash_monthly(spark: SparkSession, source_dir: str, references: str | None = None) -> DataFrame:
+    """Ordered, open, recognised and collected revenue by month, by the status references (of ``references``, a folder, if given)."""
+    orders = Sources(spark, source_dir).shop_orders
+    return analyses.order_to_cash_monthly(orders, order_status_reference(spark, references), payment_status_reference(spark, references))
+
+
+def margin_at_sale_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin by month and category at the costs valid when the orders were placed."""
+    s = Sources(spark, source_dir)
+    return analyses.margin_at_sale_monthly(s.shop_orders, s.shop_order_lines, s.shop_products, s.erp_products, history.scd2_products(s.erp_products))
+
+
+def lifecycle_transitions_monthly(spark: SparkSession, source_dir: str, first: str = "2024-02-01", last: str = "2025-07-01") -> DataFrame:
+    """Customers by lifecycle state at each month start and at the one before."""
+    s = Sources(spark, source_dir)
+    return analyses.lifecycle_transitions_monthly(s.shop_orders, s.shop_customers, s.pay_customers, first, last)
+
+
+def _supplier_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, table_location(source_dir, "erp_product_suppliers"), PRODUCT_SUPPLIERS)
+
+
+def reorder_plan(spark: SparkSession, source_dir: str, order_date: str = NIGHTLY_RUN_AT[:10]) -> DataFrame:
+    """What to reorder from whom for every low or empty stock position."""
+    s = Sources(spark, source_dir)
+    alerts = analyses.stock_alerts(metrics.stock_levels(s.stock_snapshots, s.erp_products))
+    return replenishment.reorder_plan(alerts, _supplier_links(spark, source_dir), s.erp_suppliers, order_date)
+
+
+def stock_cover(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT, days: int = 28) -> DataFrame:
+    """How long each product's stock lasts at the sales of the last ``days``."""
+    s = Sources(spark, source_dir)
+    sold = replenishment.units_sold(s.shop_orders, s.shop_order_lines, s.shop_products, s.erp_products, as_of, days)
+    levels = metrics.stock_levels(s.stock_snapshots, s.erp_products)
+    return replenishment.stock_cover(levels, sold, _supplier_links(spark, source_dir), s.erp_suppliers, days)
+
+
 def supplier_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lead and payment terms of each supplier, for every product that it supplies."""
     s = Sources(spark, source_dir)
-    links = read_source(spark, table_location(source_dir, "erp_product_suppliers"), PRODUCT_SUPPLIERS)
+    links = _supplier_links(spark, source_dir)
     return analyses.supplier_lead_times(links, s.erp_suppliers, s.erp_products)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefold.functions.dates import wall_hour
@@ -86,3 +86,23 @@ def scd2_apply(history: DataFrame, batch: DataFrame, key: str, changed_at: str,
                         .alias(_ORDER)))
     replayed = _versions(open_rows.unionByName(new_rows), key, changed_at, _ORDER, attrs)
     return closed.unionByName(replayed.select(*history.columns))
+
+
+def join_valid_version(rows: DataFrame, history: DataFrame, key: str, at: str, spread: int = 1, how: str = "left") -> DataFrame:
+    """``rows`` joined to the version of their ``key`` that was valid at their time ``at``.
+
+    Intervals are half-open; a row from before its key's first version takes the first. Versions of a key
+    never overlap, so no row is doubled. ``history`` has ``key``, ``valid_from``, ``valid_to`` and the columns
+    to add; names that ``rows`` has, too, must not be among these.
+
+    ``spread`` deals the rows of one key to so many tasks, each with a copy of the key's versions: use it for
+    keys that hold a large share of all rows, with a history that is small against ``rows``.
+    """
+    first = F.min("valid_from").over(Window.partitionBy(key))
+    added = [c for c in history.columns if c not in (key, "valid_from", "valid_to")]
+    versions = history.withColumn("__from", F.when(F.col("valid_from") > first, F.col("valid_from"))).select(
+        F.col(key).alias("__key"), "__from", F.col("valid_to").alias("__to"), *added, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("__copy"))
+    dealt = rows.withColumn("__part", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int"))
+    valid = (F.col("__from").isNull() | (F.col("__from") <= F.col(at))) & (F.col("__to").isNull() | (F.col(at) < F.col("__to")))
+    joined = dealt.join(versions, (F.col(key) == F.col("__key")) & (F.col("__part") == F.col("__copy")) & valid, how)
+    return joined.select(*rows.columns, *added)

@@ -3,12 +3,13 @@ charge outcomes and reconciliations between systems."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefold.functions.dates import month_of
-from storefold.functions.labels import customer_tier
+from storefold.functions.labels import customer_lifecycle, customer_tier
 from storefold.functions.money import cents_to_units, line_net_cents, mean_as_double, money
+from storefold.operators.history import join_valid_version
 from storefold.operators.versions import latest_per_key
 from storefold.plans.current import (
     current_erp_products,
@@ -16,12 +17,12 @@ from storefold.plans.current import (
     current_orders,
     current_payments,
     current_shop_customers,
+    customer_ids,
     distinct_lines,
     distinct_listings,
     revenue_orders,
 )
 from storefold.operators.joins import left_join_spreading_nulls
-from storefold.sources.lookups import order_status_reference, payment_status_reference
 
 
 def _revenue_measures():
@@ -65,7 +66,10 @@ def revenue_by_segment(shop_orders: DataFrame, shop_order_lines: DataFrame, paym
 
 
 def revenue_by_country(shop_orders: DataFrame, shop_customers: DataFrame) -> DataFrame:
-    """Monthly revenue by the customer's country code (trimmed, upper case; ``unknown`` if none)."""
+    """Monthly revenue by the customer's country code (trimmed, upper case; ``unknown`` if none).
+
+    ``net_revenue`` is NULL where all discounts are, as in the other revenue models.
+    """
     orders = revenue_orders(current_orders(shop_orders))
     customers = current_shop_customers(shop_customers).select(
         F.col("id").alias("_cid"), F.upper(F.trim("country_code")).alias("_country"))
@@ -74,7 +78,7 @@ def revenue_by_country(shop_orders: DataFrame, shop_customers: DataFrame) -> Dat
     return (joined.groupBy(month_of("created_at").alias("month"), country.alias("country_code"))
             .agg(F.count(F.lit(1)).alias("orders_count"),
                  money(F.sum("total_price")).alias("gross_revenue"),
-                 money(F.sum("total_price") - F.coalesce(F.sum("total_discounts"), F.lit(0))).alias("net_revenue")))
+                 money(F.sum("total_price") - F.sum("total_discounts")).alias("net_revenue")))
 
 
 def customer_cohorts(dim_customers: DataFrame) -> DataFrame:
@@ -128,6 +132,36 @@ def product_profitability(shop_orders: DataFrame, shop_order_lines: DataFrame, s
             .withColumn("gross_profit", money(F.col("net_sales") - F.col("cost_of_goods"))))
 
 
+def listed_codes(shop_products: DataFrame, erp_products: DataFrame) -> DataFrame:
+    """The ERP product code of every shop listing that has one: product_id, product_code."""
+    known = erp_products.select("product_code").distinct()
+    listings = distinct_listings(shop_products).select(F.col("id").alias("product_id"), F.col("handle").alias("product_code"))
+    return listings.join(known, "product_code", "left_semi").select("product_id", "product_code")
+
+
+def margin_at_sale_monthly(shop_orders: DataFrame, shop_order_lines: DataFrame, shop_products: DataFrame, erp_products: DataFrame,
+                           product_history: DataFrame, spread: int = 32) -> DataFrame:
+    """Monthly gross margin by product category, each line at the cost that was valid when it was ordered.
+
+    A later change of cost or category leaves earlier months alone. Lines without a discount or a cost are
+    only counted, as ``uncosted_lines``. The history is small against the lines, so its versions are
+    copied ``spread`` times and no task gets all lines of a product that is in very many orders.
+    """
+    versions = listed_codes(shop_products, erp_products).join(
+        product_history.select("product_code", "category_code", "unit_cost", "valid_from", "valid_to"), "product_code").drop("product_code")
+    lines = revenue_lines(shop_orders, shop_order_lines).where(F.col("product_id").isNotNull())
+    sold = join_valid_version(lines, versions, "product_id", "created_at", spread, "inner")
+    costed = F.col("total_discount").isNotNull() & F.col("unit_cost").isNotNull()
+    total = lambda value: F.coalesce(F.sum(F.when(costed, value)), F.lit(0))
+    sums = sold.groupBy(month_of("created_at").alias("month"), F.coalesce("category_code", F.lit("unknown")).alias("category_code")).agg(
+        total(F.col("quantity")).cast("long").alias("units"),
+        cents_to_units(total(line_net_cents("quantity", "price", "total_discount"))).alias("net_sales"),
+        money(total(F.col("quantity") * F.col("unit_cost"))).alias("cost_of_goods"),
+        F.count_if(~costed).alias("uncosted_lines"))
+    return sums.select("month", "category_code", "units", "net_sales", "cost_of_goods",
+                       money(F.col("net_sales") - F.col("cost_of_goods")).alias("gross_margin"), "uncosted_lines")
+
+
 def top_products_monthly(shop_orders: DataFrame, shop_order_lines: DataFrame, top_n: int = 10) -> DataFrame:
     """The ``top_n`` products by net line sales in each month, ranked (ties: smaller product id)."""
     lines = (revenue_lines(shop_orders, shop_order_lines)
@@ -231,23 +265,44 @@ def customer_system_coverage(shop_customers: DataFrame, pay_customers: DataFrame
         .select("category", F.col("n").cast("long").alias("n"))
 
 
-def order_status_labels(spark: SparkSession, shop_orders: DataFrame) -> DataFrame:
+def order_status_labels(shop_orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
     """Current orders labelled with the order-status reference (NULL flags when unmatched)."""
-    ref = F.broadcast(order_status_reference(spark))
+    ref = F.broadcast(order_statuses)
     orders = current_orders(shop_orders).select(F.col("id").alias("order_id"), F.col("status").alias("order_status"))
     return (orders.join(ref, "order_status", "left")
             .select("order_id", "order_status", "is_terminal", "is_revenue"))
 
 
-def payment_status_labels(spark: SparkSession, shop_orders: DataFrame) -> DataFrame:
+def payment_status_labels(shop_orders: DataFrame, payment_statuses: DataFrame) -> DataFrame:
     """Current orders labelled with the payment-status reference of their financial status."""
-    ref = F.broadcast(payment_status_reference(spark))
+    ref = F.broadcast(payment_statuses)
     orders = current_orders(shop_orders).select(F.col("id").alias("order_id"),
                                                 F.col("financial_status").alias("payment_status"))
     return (orders.join(ref, "payment_status", "left")
             .select("order_id", "payment_status", "is_successful", "is_terminal"))
 
 
+def order_to_cash_monthly(shop_orders: DataFrame, order_statuses: DataFrame, payment_statuses: DataFrame) -> DataFrame:
+    """How far the orders of each month have come from ordered to recognised and collected revenue.
+
+    The references say which statuses are final, count as revenue or mean that the money came in. Orders
+    whose status they don't have are counted as unlabelled and add to ``order_value`` only.
+    """
+    payment = payment_statuses.select(F.col("payment_status").alias("financial_status"), "is_successful")
+    orders = (current_orders(shop_orders).withColumnRenamed("status", "order_status")
+              .join(F.broadcast(order_statuses.withColumn("labelled", F.lit(True))), "order_status", "left")
+              .join(F.broadcast(payment), "financial_status", "left"))
+
+    def value(condition=None):
+        price = F.col("total_price") if condition is None else F.when(condition, F.col("total_price"))
+        return money(F.coalesce(F.sum(price), F.lit(0)))
+
+    return orders.groupBy(month_of("created_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders_count"), value().alias("order_value"), value(~F.col("is_terminal")).alias("open_value"),
+        value(F.col("is_revenue")).alias("recognised_revenue"), value(F.col("is_revenue") & F.col("is_successful")).alias("collected_revenue"),
+        F.count_if(F.col("labelled").isNull()).alias("unlabelled_orders"))
+
+
 # Aging buckets of open receivables, by whole days past the due date: (label, lowest day, highest day).
 AGING_BUCKETS = [("not_due", None, 0), ("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None)]
 
@@ -302,6 +357,29 @@ def cohort_retention(shop_orders: DataFrame) -> DataFrame:
                          (F.col("customers") / cohort_size).alias("retention_rate"))
 
 
+def lifecycle_transitions_monthly(shop_orders: DataFrame, shop_customers: DataFrame, pay_customers: DataFrame, first: str, last: str) -> DataFrame:
+    """How many customers move between lifecycle states from one month start to the next, for month starts from ``first`` to ``last``.
+
+    A state depends on the last order before an instant. Orders collapse to the last one of each customer
+    and month; it stays the last one from the next month's start to that after the customer's next order,
+    so each customer adds at most one row for each month start, and those are counted where they arise.
+    """
+    orders = current_orders(shop_orders).where(F.col("customer_id").isNotNull())
+    monthly = orders.groupBy("customer_id", month_of("created_at").alias("month")).agg(F.max("created_at").alias("last_order"))
+    monthly = monthly.join(customer_ids(shop_customers, pay_customers), "customer_id", "left_semi")
+    in_order = Window.partitionBy("customer_id").orderBy("month")
+    since = F.add_months("month", 1)
+    until = F.least(F.coalesce(F.lead("month").over(in_order), F.lit(last).cast("date")), F.lit(last).cast("date"))
+    spans = monthly.select("last_order", F.lag("last_order").over(in_order).alias("order_before"), since.alias("since"),
+                           F.greatest(since, F.lit(first).cast("date")).alias("from"), until.alias("until"))
+    starts = spans.where("`from` <= until").withColumn("month_start", F.explode(F.sequence("from", "until", F.expr("interval 1 month"))))
+    # at its first month start an order was not known a month before
+    order_then = F.when(F.col("month_start") > F.col("since"), F.col("last_order")).otherwise(F.col("order_before"))
+    at = lambda day: day.cast("timestamp_ntz")
+    return starts.groupBy("month_start", customer_lifecycle(order_then, at(F.add_months("month_start", -1))).alias("previous_state"),
+                          customer_lifecycle("last_order", at(F.col("month_start"))).alias("state")).agg(F.count(F.lit(1)).alias("customers"))
+
+
 def supplier_lead_times(links: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
     """Terms of every current, active supplier link, with the names of its product and supplier.
 

@@ -1,12 +1,17 @@
-"""Static status references, labels of our own, loaded with explicit schemas.
+"""The two status references: what a shop order's status and its payment status mean.
 
-Both are a handful of rows with a fixed size, so joining them by broadcast is
-always safe whatever the size of the table they label.
+They are CSV files with a header. Those in ``reference/`` come with the package;
+jobs take the path of a folder with other ones. Both are a handful of rows with
+a fixed size, so joining them by broadcast is always safe whatever the size of
+the table they label.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ORDER_STATUS_SCHEMA = T.StructType([
@@ -16,14 +21,6 @@ ORDER_STATUS_SCHEMA = T.StructType([
     T.StructField("is_revenue", T.BooleanType(), True),
 ])
 
-# Shop order statuses: (status, label, is_terminal, is_revenue).
-ORDER_STATUS_ROWS = [
-    ("open", "Open", False, False),
-    ("closed", "Closed", True, True),
-    ("cancelled", "Cancelled", True, False),
-    ("archived", "Archived", True, True),
-]
-
 PAYMENT_STATUS_SCHEMA = T.StructType([
     T.StructField("payment_status", T.StringType(), False),
     T.StructField("payment_status_label", T.StringType(), True),
@@ -31,28 +28,26 @@ PAYMENT_STATUS_SCHEMA = T.StructType([
     T.StructField("is_terminal", T.BooleanType(), True),
 ])
 
-# Shop financial statuses: (status, label, is_successful, is_terminal).
-PAYMENT_STATUS_ROWS = [
-    ("pending", "Pending", False, False),
-    ("authorized", "Authorized", False, False),
-    ("partially_paid", "Partially paid", False, False),
-    ("paid", "Paid", True, True),
-    ("partially_refunded", "Partially refunded", True, True),
-    ("refunded", "Refunded", False, True),
-    ("voided", "Voided", False, True),
-]
-
 
 def read_lookup(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load a reference CSV with a header row and an explicit schema."""
     return spark.read.csv(path, header=True, schema=schema, enforceSchema=True)
 
 
-def order_status_reference(spark: SparkSession) -> DataFrame:
-    """The order-status reference table."""
-    return spark.createDataFrame(ORDER_STATUS_ROWS, ORDER_STATUS_SCHEMA)
+def _reference(spark: SparkSession, name: str, schema: T.StructType, folder: str | None) -> DataFrame:
+    if folder:
+        return read_lookup(spark, f"{folder.rstrip('/')}/{name}.csv", schema)
+    # the package's own file may not exist where the executors run, so its lines travel with the plan
+    lines = resources.files(__package__).joinpath(f"reference/{name}.csv").read_text().splitlines()[1:]
+    ddl = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+    return spark.createDataFrame([(line,) for line in lines], "line string").select(F.from_csv("line", ddl).alias("row")).select("row.*")
+
+
+def order_status_reference(spark: SparkSession, folder: str | None = None) -> DataFrame:
+    """The order-status reference: ``order_status.csv`` of ``folder``, or the package's."""
+    return _reference(spark, "order_status", ORDER_STATUS_SCHEMA, folder)
 
 
-def payment_status_reference(spark: SparkSession) -> DataFrame:
-    """The payment-status reference table."""
-    return spark.createDataFrame(PAYMENT_STATUS_ROWS, PAYMENT_STATUS_SCHEMA)
+def payment_status_reference(spark: SparkSession, folder: str | None = None) -> DataFrame:
+    """The payment-status reference: ``payment_status.csv`` of ``folder``, or the package's."""
+    return _reference(spark, "payment_status", PAYMENT_STATUS_SCHEMA, folder)
