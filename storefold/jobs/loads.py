@@ -3,10 +3,10 @@
 Each ``run_*`` function is one nightly run: given the sources as visible at
 the run and the stored table of the previous run (or None), it writes the
 new table to ``out_path`` and returns it. A missing previous table means a
-full build. Stored tables are never overwritten in place, except for the
-date partitions a lookback run replaces. A keyed batch is written before it is
-merged: it is computed once, and its known size lets Spark broadcast a small one
-instead of shuffling the stored table.
+full build. Of the stored facts a run replaces only the parts that it changes:
+the order and payment facts lie in parts of neighbouring ids, the inventory facts
+in dates. A keyed batch is written before it is merged: it is computed once, and
+its known size lets Spark broadcast a small one instead of shuffling stored rows.
 
 The ``load_*`` jobs run two consecutive nights over one landing folder: the
 first sees only rows loaded before its run time, the second sees everything.
@@ -14,24 +14,27 @@ first sees only rows loaded before its run time, the second sees everything.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefold.functions.dates import ts_literal
+from storefold.jobs import marts as marts_jobs
 from storefold.jobs.tables import read_back, written
 from storefold.operators.incremental import (
     delete_insert,
+    high_water_mark,
     lookback,
     merge_update_columns,
     new_rows,
 )
 from storefold.operators.versions import latest_per_key
-from storefold.plans import marts, metrics, staging
+from storefold.plans import drift, marts, metrics, staging
 from storefold.session import new_location
 from storefold.sources.raw import Sources, visible_at
 from storefold.sources.schemas import LOAD_STAMP
-from storefold.sources.sinks import overwrite_partitions, write_table
+from storefold.sources.sinks import merge_in_parts, overwrite_partitions, replace_partitions_from, write_in_parts, write_table
 
 # Columns a changed order may update in the order fact; all others keep the
 # values of the run that first loaded the order.
@@ -42,6 +45,8 @@ FIRST_RUN_AT = "2025-06-01 00:00:00"
 SECOND_RUN_AT = "2025-07-01 00:00:00"
 INVENTORY_FIRST_RUN_AT = "2025-06-27 00:00:00"
 LOOKBACK_DAYS = 3
+#: Neighbouring order or charge ids in one part of a stored fact: some 100 MB.
+IDS_PER_PART = 1 << 20
 
 
 class VisibleSources:
@@ -120,35 +125,57 @@ def stage_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- order fact
 
-def run_fct_orders(s, stored: DataFrame | None, as_of: str, out_path: str) -> str:
+def run_fct_orders(s, table_path: str | None, as_of: str, out_path: str | None = None, width: int = IDS_PER_PART) -> str:
     """One run of the order fact: a full build, or a cursor batch merged with the seven-column rule.
 
-    The batch holds current orders changed after the stored table's newest
-    ``updated_at``. The cursor filter is applied to the raw rows before the
-    current version is picked (the newest version of a changed order is
-    necessarily above the cursor), and lines are semi-joined to the batch's
-    orders before they are rolled up, so a run reads only what changed.
+    The first run (``table_path`` None) writes every order to ``out_path``. The batch of a later run holds
+    current orders changed after the stored table's newest ``updated_at``. The cursor filter is applied to
+    the raw rows before the current version is picked (the newest version of a changed order is necessarily
+    above the cursor), and lines are semi-joined to the batch's orders before they are rolled up, so a run
+    reads only what changed. It replaces only the parts of the stored table that hold orders of the batch.
     """
-    if stored is None:
+    if table_path is None:
         items = metrics.current_order_items(s.shop_orders, s.shop_order_lines)
-        return write_table(marts.fct_orders(items, s.shop_customers, s.pay_customers, as_of), out_path)
+        return write_in_parts(marts.fct_orders(items, s.shop_customers, s.pay_customers, as_of), out_path, "order_id", width)
+    spark = s.shop_orders.sparkSession
+    stored = spark.read.parquet(table_path)
     changed = latest_per_key(new_rows(s.shop_orders, stored, "updated_at"), "id", ["updated_at", "_fivetran_synced"])
     lines = s.shop_order_lines.join(changed.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     batch = marts.fct_orders(metrics.orders_with_items(changed, lines), s.shop_customers, s.pay_customers, as_of)
-    batch = written(stored.sparkSession, batch, "orders_batch")
-    merged = merge_update_columns(stored, batch, ["order_id"], ORDER_UPDATE_COLUMNS)
-    return write_table(merged.select(*marts.FCT_ORDERS_COLUMNS), out_path)
+    return merge_in_parts(written(spark, batch, "orders_batch"), table_path, "order_id", width,
+                          lambda old, new: merge_update_columns(old, new, ["order_id"], ORDER_UPDATE_COLUMNS))
+
+
+def stored_fct_orders(spark: SparkSession, source_dir: str, first_run_at: str = FIRST_RUN_AT, second_run_at: str = SECOND_RUN_AT) -> str:
+    """Two nightly runs of the order fact, a first build and a merge of changed orders: where the table is."""
+    path = run_fct_orders(VisibleSources(spark, source_dir, first_run_at), None, first_run_at, new_location(spark, "fct_orders"))
+    return run_fct_orders(VisibleSources(spark, source_dir, None), path, second_run_at)
 
 
 def load_fct_orders_incremental(spark: SparkSession, source_dir: str, first_run_at: str = FIRST_RUN_AT,
                                 second_run_at: str = SECOND_RUN_AT) -> DataFrame:
-    """Two nightly runs of the order fact: a first build, then a merge of changed orders."""
-    first = run_fct_orders(VisibleSources(spark, source_dir, first_run_at), None, first_run_at,
-                           new_location(spark, "fct_orders"))
-    stored = read_back(spark, first, marts.FCT_ORDERS_COLUMNS)
-    second = run_fct_orders(VisibleSources(spark, source_dir, None), stored, second_run_at,
-                            new_location(spark, "fct_orders"))
-    return read_back(spark, second, marts.FCT_ORDERS_COLUMNS)
+    """The order fact after two nightly runs."""
+    return read_back(spark, stored_fct_orders(spark, source_dir, first_run_at, second_run_at), marts.FCT_ORDERS_COLUMNS)
+
+
+def order_fact_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that the incrementally loaded fact lacks or holds otherwise than a full rebuild."""
+    rebuilt = marts_jobs.build_fct_orders(spark, source_dir)
+    return drift.order_fact_drift(load_fct_orders_incremental(spark, source_dir), rebuilt)
+
+
+def repair_orders(table_path: str, rebuilt: DataFrame, at: str, width: int = IDS_PER_PART) -> str:
+    """Bring a stored order fact in line with ``rebuilt``: only missing and stale orders are written, stamped with the time ``at``."""
+    spark = rebuilt.sparkSession
+    wrong = drift.differing_rows(read_back(spark, table_path, marts.FCT_ORDERS_COLUMNS), rebuilt, "order_id", ["_loaded_at"])
+    batch = wrong.withColumn("_loaded_at", ts_literal(at)).select(*marts.FCT_ORDERS_COLUMNS)
+    return merge_in_parts(written(spark, batch, "orders_repaired"), table_path, "order_id", width, lambda old, new: delete_insert(old, new, "order_id"))
+
+
+def repair_fct_orders(spark: SparkSession, source_dir: str, at: str = "2025-07-02 00:00:00") -> DataFrame:
+    """The incrementally loaded order fact after a repair."""
+    path = repair_orders(stored_fct_orders(spark, source_dir), marts_jobs.build_fct_orders(spark, source_dir), at)
+    return read_back(spark, path, marts.FCT_ORDERS_COLUMNS)
 
 
 # ---------------------------------------------------------------- payment fact
@@ -159,23 +186,25 @@ FCT_PAYMENTS_COLUMNS = [
 ]
 
 
-def run_fct_payments(s, stored: DataFrame | None, out_path: str) -> str:
-    """One run of the payment fact: a full build, or load-time cursor batch replacing charges by id."""
-    if stored is None:
+def run_fct_payments(s, table_path: str | None, out_path: str | None = None, width: int = IDS_PER_PART) -> str:
+    """One run of the payment fact: a full build at ``out_path``, or a load-time cursor batch replacing charges by id.
+
+    A later run replaces only the parts of the stored table that hold charges of its batch.
+    """
+    if table_path is None:
         model = marts.current_fct_payments(s.payments, s.invoices, s.shop_customers, s.pay_customers)
-        return write_table(model, out_path)
-    raw_batch = new_rows(s.payments, stored, "_fivetran_synced", "_loaded_at")
+        return write_in_parts(model, out_path, "payment_id", width)
+    spark = s.payments.sparkSession
+    raw_batch = new_rows(s.payments, spark.read.parquet(table_path), "_fivetran_synced", "_loaded_at")
     charges = latest_per_key(raw_batch, "id", ["_fivetran_synced"])
-    batch = written(stored.sparkSession, marts.fct_payments(charges, s.invoices, s.shop_customers, s.pay_customers), "payments_batch")
-    return write_table(delete_insert(stored, batch, ["payment_id"]).select(*FCT_PAYMENTS_COLUMNS), out_path)
+    batch = written(spark, marts.fct_payments(charges, s.invoices, s.shop_customers, s.pay_customers), "payments_batch")
+    return merge_in_parts(batch, table_path, "payment_id", width, lambda old, new: delete_insert(old, new, "payment_id"))
 
 
 def load_fct_payments_incremental(spark: SparkSession, source_dir: str, first_run_at: str = FIRST_RUN_AT) -> DataFrame:
     """Two nightly runs of the payment fact: a first build, then delete-then-insert of reloaded charges."""
-    first = run_fct_payments(VisibleSources(spark, source_dir, first_run_at), None, new_location(spark, "fct_payments"))
-    stored = read_back(spark, first, FCT_PAYMENTS_COLUMNS)
-    second = run_fct_payments(VisibleSources(spark, source_dir, None), stored, new_location(spark, "fct_payments"))
-    return read_back(spark, second, FCT_PAYMENTS_COLUMNS)
+    path = run_fct_payments(VisibleSources(spark, source_dir, first_run_at), None, new_location(spark, "fct_payments"))
+    return read_back(spark, run_fct_payments(VisibleSources(spark, source_dir, None), path), FCT_PAYMENTS_COLUMNS)
 
 
 # ---------------------------------------------------------------- inventory fact
@@ -213,3 +242,24 @@ def load_fct_inventory_incremental(spark: SparkSession, source_dir: str,
     run_fct_inventory(VisibleSources(spark, source_dir, None), path, second_run_at)
     return read_back(spark, path, FCT_INVENTORY_COLUMNS)
 
+
+def run_fct_inventory_daily(s, table_path: str | None, run_at: str, out_path: str | None = None) -> str:
+    """One run of the daily inventory fact: every counted date of every position, partitioned by ``snapshot_date``.
+
+    The first run writes all dates. A later one finds the previous run's time in the stored table and replaces
+    all dates from LOOKBACK_DAYS before it on, however long ago that was. Earlier dates stay as they were written.
+    """
+    if table_path is None:
+        return write_table(marts.inventory_positions(s.stock_snapshots, s.erp_products, None, run_at, history=True), out_path, "snapshot_date")
+    previous = high_water_mark(s.stock_snapshots.sparkSession.read.parquet(table_path), "_loaded_at")
+    start = str(previous.date() - timedelta(days=LOOKBACK_DAYS)) if previous else "0001-01-01"
+    recent = s.stock_snapshots.where(F.col("snapshot_date") >= F.lit(start).cast("date"))
+    batch = written(recent.sparkSession, marts.inventory_positions(recent, s.erp_products, None, run_at, history=True), "inventory_batch")
+    return replace_partitions_from(batch, table_path, "snapshot_date", start)
+
+
+def load_fct_inventory_daily(spark: SparkSession, source_dir: str, first_run_at: str = FIRST_RUN_AT, second_run_at: str = SECOND_RUN_AT) -> DataFrame:
+    """Two runs of the daily inventory fact, a month apart."""
+    path = run_fct_inventory_daily(VisibleSources(spark, source_dir, first_run_at), None, first_run_at, new_location(spark, "fct_inventory_daily"))
+    run_fct_inventory_daily(VisibleSources(spark, source_dir, None), path, second_run_at)
+    return read_back(spark, path, FCT_INVENTORY_COLUMNS)

@@ -3,10 +3,10 @@
 One run stages the ten sources, rebuilds the dimensions, loads the three facts
 incrementally, extends the two type-2 histories with the loads that arrived
 since the last run, and runs the declared test suite. Its state is the
-previous run's manifest (table name to stored location): every stored table
-is read from there and the new version written to a fresh location, except
-the date-partitioned stock tables, whose lookback partitions are replaced in
-place.
+previous run's manifest (table name to stored location). Staged tables and
+dimensions are written to a fresh location; of the facts and histories a run
+replaces only what changes: parts with changed orders or charges, dates within the
+lookback, and open versions.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefold.jobs.history import extend_history, write_history
 from storefold.jobs.loads import (
-    FCT_PAYMENTS_COLUMNS,
     VisibleSources,
     lookback_days,
     run_fct_inventory,
@@ -78,24 +78,16 @@ def nightly_run(spark: SparkSession, source_dir: str, run_at: str, previous: dic
                                       new_location(spark, "dim_products"))
     out["dim_date"] = write_table(marts.dim_date(spark, start_date, run_at), new_location(spark, "dim_date"))
 
-    prev_orders = stored("fct_orders")
-    out["fct_orders"] = run_fct_orders(
-        s, None if prev_orders is None else prev_orders.select(*marts.FCT_ORDERS_COLUMNS), run_at,
-        new_location(spark, "fct_orders"))
-    prev_payments = stored("fct_payments")
-    out["fct_payments"] = run_fct_payments(
-        s, None if prev_payments is None else prev_payments.select(*FCT_PAYMENTS_COLUMNS),
-        new_location(spark, "fct_payments"))
+    out["fct_orders"] = run_fct_orders(s, prev.get("fct_orders"), run_at, new_location(spark, "fct_orders"))
+    out["fct_payments"] = run_fct_payments(s, prev.get("fct_payments"), new_location(spark, "fct_payments"))
     out["fct_inventory_snapshots"] = run_fct_inventory(s, prev.get("fct_inventory_snapshots"), run_at,
                                                        new_location(spark, "fct_inventory_snapshots"), days)
 
     since = prev.get("_loaded_through")
-    out["scd_customers"] = _snapshot(stored("scd_customers"), s.shop_customers, "_fivetran_synced", since,
-                                     history.scd2_customers, history.apply_customer_loads,
-                                     new_location(spark, "scd_customers"))
-    out["scd_products"] = _snapshot(stored("scd_products"), s.erp_products, "_batch_loaded_at", since,
-                                    history.scd2_products, history.apply_product_loads,
-                                    new_location(spark, "scd_products"))
+    out["scd_customers"] = _snapshot(prev.get("scd_customers"), s.shop_customers, "_fivetran_synced", since, run_at,
+                                     history.scd2_customers, history.apply_customer_loads, new_location(spark, "scd_customers"))
+    out["scd_products"] = _snapshot(prev.get("scd_products"), s.erp_products, "_batch_loaded_at", since, run_at,
+                                    history.scd2_products, history.apply_product_loads, new_location(spark, "scd_products"))
 
     tables = {t: s[t] for t in RAW_SCHEMAS}
     out["quality_report"] = write_table(audit.quality_report(tables, run_at), new_location(spark, "quality_report"))
@@ -105,17 +97,16 @@ def nightly_run(spark: SparkSession, source_dir: str, run_at: str, previous: dic
     return out
 
 
-def _snapshot(stored_history: DataFrame | None, log: DataFrame, load_col: str, since: str | None, replay, apply,
-              out_path: str) -> str:
+def _snapshot(table_path: str | None, log: DataFrame, load_col: str, since: str | None, run_at: str, replay, apply, out_path: str) -> str:
     """Build a history from the whole log, or extend the stored one with the loads since the last run.
 
     The last run saw every row loaded before its run time ``since``; the
     batch is what was loaded from then on.
     """
-    if stored_history is None or since is None:
-        return write_table(replay(log), out_path)
+    if table_path is None or since is None:
+        return write_history(replay(log), out_path, run_at)
     batch = log.where(F.col(load_col) >= F.lit(since).cast("timestamp_ntz"))
-    return write_table(apply(stored_history, batch), out_path)
+    return extend_history(table_path, lambda open_versions: apply(open_versions, batch), run_at)
 
 
 MANIFEST = "name string, location string"

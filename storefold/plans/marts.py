@@ -219,23 +219,24 @@ def current_fct_payments(payments: DataFrame, invoices: DataFrame, shop_customer
     return fct_payments(current_payments(payments), invoices, shop_customers, pay_customers)
 
 
-def inventory_positions(stock_snapshots: DataFrame, erp_products: DataFrame, shop_products: DataFrame,
+def inventory_positions(stock_snapshots: DataFrame, erp_products: DataFrame, shop_products: DataFrame | None,
                         as_of: str | datetime | Column, history: bool = False) -> DataFrame:
     """Inventory fact rows: the latest count of each position (every count with ``history=True``).
 
     ``unit_cost`` is the current master cost, ``inventory_value`` uses the
     count's own cost. ``product_key`` repeats once per product-dimension row
     of the code (a handle shared by two listings doubles the row) and is NULL
-    for unknown codes.
+    for unknown codes. Without ``shop_products`` each count gives one row.
     """
     counts = settled_stock_counts(stock_snapshots)
     if not history:
         counts = latest_per_key(counts, ["warehouse_id", "product_code"], ["snapshot_date"])
     products = current_erp_products(erp_products)
-    listings = distinct_listings(shop_products).select(F.col("handle"))
-    # one row per product-dimension row of each code: codes times matching listings
-    dim_rows = (products.join(listings, products["product_code"] == listings["handle"], "left")
-                .select(F.col("product_code").alias("_code"), F.col("unit_cost").alias("master_unit_cost")))
+    if shop_products is not None:
+        # one row per product-dimension row of each code: codes times matching listings
+        listings = distinct_listings(shop_products).select(F.col("handle"))
+        products = products.join(listings, products["product_code"] == listings["handle"], "left")
+    dim_rows = products.select(F.col("product_code").alias("_code"), F.col("unit_cost").alias("master_unit_cost"))
     joined = counts.join(dim_rows, counts["product_code"] == dim_rows["_code"], "left")
     available = F.col("quantity_on_hand") - F.col("quantity_reserved")
     return joined.select(

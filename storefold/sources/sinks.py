@@ -8,9 +8,15 @@ that was first materialised elsewhere.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storefold.session import new_location
+
+#: The column that says which part of a table a row is in.
+PART = "part"
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -53,6 +59,47 @@ def overwrite_partitions(batch: DataFrame, path: str, partition_col: str) -> str
     return path
 
 
+def replace_partitions_from(batch: DataFrame, path: str, partition_col: str, start: str) -> str:
+    """Replace all partitions of ``path`` from the date ``start`` on: those that ``batch`` lacks are left without rows.
+
+    ``batch`` holds dates from ``start`` on only, and must not read ``path`` itself.
+    """
+    def dates(df: DataFrame) -> set:
+        return {row[0] for row in df.select(partition_col).distinct().collect()}
+
+    stored = batch.sparkSession.read.parquet(path)
+    gone = dates(stored.where(F.col(partition_col) >= F.lit(start).cast("date"))) - dates(batch)
+    overwrite_partitions(batch, path, partition_col)
+    for day in sorted(gone):
+        batch.drop(partition_col).where(F.lit(False)).write.mode("overwrite").parquet(f"{path}/{partition_col}={day}")
+    return path
+
+
+def _part(key: str, width: int) -> Column:
+    return F.coalesce(F.expr(f"`{key}` div {int(width)}"), F.lit(-1)).alias(PART)
+
+
+def write_in_parts(df: DataFrame, path: str, key: str, width: int) -> str:
+    """Write a table in parts of ``width`` neighbouring values of its integer ``key``, so that later runs can replace some of them."""
+    return write_table(df.select("*", _part(key, width)), path, PART)
+
+
+def merge_in_parts(batch: DataFrame, path: str, key: str, width: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> str:
+    """Merge a written ``batch`` into a table of :func:`write_in_parts` and replace only the parts whose keys it holds.
+
+    ``merge`` gets the stored rows of these parts and the batch, and returns their new rows. Ids that
+    grow with time keep the parts of settled rows out of most runs. ``width`` is that of the first write.
+    """
+    spark = batch.sparkSession
+    touched = [row[0] for row in batch.select(_part(key, width)).distinct().collect()]
+    if not touched:
+        return path
+    stored = spark.read.parquet(path).where(F.col(PART).isin(touched)).drop(PART)
+    # the new rows are complete in a place of their own before any stored part is replaced
+    staged = write_in_parts(merge(stored, batch), new_location(spark, "merged_parts"), key, width)
+    return overwrite_partitions(spark.read.parquet(staged), path, PART)
+
+
 def store_failures(violations: DataFrame, path: str) -> str:
     """Save the violating rows of a data test for inspection."""
     return write_table(violations, path)

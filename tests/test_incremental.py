@@ -22,19 +22,16 @@ from storefold.sources.raw import read_raw
 FIRST, SECOND = "2025-06-01 00:00:00", "2025-07-01 00:00:00"
 
 
-def _same(spark, a: str, b: str, cols):
-    assert_frames_equal(read_back(spark, a, cols).toPandas(), read_back(spark, b, cols).toPandas())
-
-
 def test_rerunning_the_order_merge_changes_nothing(spark):
     folder = sf_dir("odd")
     cols = marts.FCT_ORDERS_COLUMNS
     first = run_fct_orders(VisibleSources(spark, folder, FIRST), None, FIRST, new_location(spark, "o"))
     everything = VisibleSources(spark, folder, None)
-    second = run_fct_orders(everything, read_back(spark, first, cols), SECOND, new_location(spark, "o"))
-    third = run_fct_orders(everything, read_back(spark, second, cols), SECOND, new_location(spark, "o"))
-    _same(spark, second, third, cols)
-    stored = read_back(spark, second, cols)
+    run_fct_orders(everything, first, SECOND)
+    second = read_back(spark, first, cols).toPandas()
+    run_fct_orders(everything, first, SECOND)
+    stored = read_back(spark, first, cols)
+    assert_frames_equal(stored.toPandas(), second)
     assert stored.count() == stored.select("order_id").distinct().count()
 
 
@@ -43,9 +40,10 @@ def test_rerunning_the_payment_load_changes_nothing(spark):
     cols = FCT_PAYMENTS_COLUMNS
     first = run_fct_payments(VisibleSources(spark, folder, FIRST), None, new_location(spark, "p"))
     everything = VisibleSources(spark, folder, None)
-    second = run_fct_payments(everything, read_back(spark, first, cols), new_location(spark, "p"))
-    third = run_fct_payments(everything, read_back(spark, second, cols), new_location(spark, "p"))
-    _same(spark, second, third, cols)
+    run_fct_payments(everything, first)
+    second = read_back(spark, first, cols).toPandas()
+    run_fct_payments(everything, first)
+    assert_frames_equal(read_back(spark, first, cols).toPandas(), second)
 
 
 def test_rerunning_the_inventory_lookback_changes_nothing(spark):

@@ -22,11 +22,11 @@ def test_two_nights_match_the_incremental_jobs(spark):
     payments = spark.read.parquet(second["fct_payments"]).select(*loads.FCT_PAYMENTS_COLUMNS)
     assert_frames_equal(payments.toPandas(), loads.load_fct_payments_incremental(spark, folder).toPandas())
 
-    customers = spark.read.parquet(second["scd_customers"])
+    customers = spark.read.parquet(second["scd_customers"]).drop("closed_by")
     replay = history.scd2_customers(read_raw(spark, folder, "shop_customers")).select(*customers.columns)
     assert_frames_equal(customers.toPandas(), replay.toPandas())
 
-    products = spark.read.parquet(second["scd_products"])
+    products = spark.read.parquet(second["scd_products"]).drop("closed_by")
     replay = history.scd2_products(read_raw(spark, folder, "erp_products")).select(*products.columns)
     assert_frames_equal(products.toPandas(), replay.toPandas())
 
