@@ -32,7 +32,7 @@ from storefold.operators.incremental import (
 from storefold.operators.versions import latest_per_key
 from storefold.plans import drift, marts, metrics, staging
 from storefold.session import new_location
-from storefold.sources.raw import Sources, visible_at
+from storefold.sources.raw import Sources, added_columns, read_raw, visible_at
 from storefold.sources.schemas import LOAD_STAMP
 from storefold.sources.sinks import merge_in_parts, overwrite_partitions, replace_partitions_from, write_in_parts, write_table
 
@@ -50,10 +50,10 @@ IDS_PER_PART = 1 << 20
 
 
 class VisibleSources:
-    """The raw tables of a landing folder as a run at ``run_at`` saw them (None: every row)."""
+    """The raw tables of a landing folder as a run at ``run_at`` saw them (None: every row), with the columns ``added`` to some."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, run_at: str | None):
-        self._all = Sources(spark, source_dir)
+    def __init__(self, spark: SparkSession, source_dir: str, run_at: str | None, added: dict[str, str] | None = None):
+        self._all = Sources(spark, source_dir, added)
         self.run_at = run_at
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -84,15 +84,15 @@ def run_staged_table(raw: DataFrame, stage_fn, stored: DataFrame | None, key: st
 
 def stage_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full load of the staged charge table."""
-    s = Sources(spark, source_dir)
-    path = run_staged_table(s.payments, staging.stage_payments, None, "payment_id", new_location(spark, "stg_payments"))
+    raw = read_raw(spark, source_dir, "payments", added_columns(spark, source_dir, "payments")[0])
+    path = run_staged_table(raw, staging.stage_payments, None, "payment_id", new_location(spark, "stg_payments"))
     return spark.read.parquet(path)
 
 
 def stage_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full load of the staged invoice table."""
-    s = Sources(spark, source_dir)
-    path = run_staged_table(s.invoices, staging.stage_invoices, None, "invoice_id", new_location(spark, "stg_invoices"))
+    raw = read_raw(spark, source_dir, "invoices", added_columns(spark, source_dir, "invoices")[0])
+    path = run_staged_table(raw, staging.stage_invoices, None, "invoice_id", new_location(spark, "stg_invoices"))
     return spark.read.parquet(path)
 
 

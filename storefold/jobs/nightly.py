@@ -30,6 +30,7 @@ from storefold.jobs.loads import (
 from storefold.plans import audit, history, marts, metrics, staging
 from storefold.plans.suite import MART_CHECKS, MART_TABLES, run_checks
 from storefold.session import new_location
+from storefold.sources.raw import EVOLVING, added_columns
 from storefold.sources.schemas import RAW_SCHEMAS
 from storefold.sources.sinks import publish_view, write_table
 
@@ -52,9 +53,12 @@ def nightly_run(spark: SparkSession, source_dir: str, run_at: str, previous: dic
     ``see_all``). ``previous`` is the manifest of the last run, or None for a
     first, full build.
     """
-    s = VisibleSources(spark, source_dir, None if see_all else run_at)
     prev = previous or {}
     out: dict[str, str] = {}
+    for table in EVOLVING:
+        out[f"_added_{table}"], out[f"_files_{table}"] = added_columns(
+            spark, source_dir, table, prev.get(f"_added_{table}") or "", prev.get(f"_files_{table}"))
+    s = VisibleSources(spark, source_dir, None if see_all else run_at, {table: out[f"_added_{table}"] for table in EVOLVING})
 
     days = lookback_days(run_at, prev.get("_loaded_through"))
 

@@ -13,6 +13,7 @@ from rows import raw_rows
 from storefold.jobs.loads import FCT_INVENTORY_COLUMNS, run_fct_inventory
 from storefold.session import new_location
 from storefold.sources.lookups import ORDER_STATUS_SCHEMA, order_status_reference, read_lookup
+from storefold.sources.raw import added_columns, read_raw
 from storefold.sources.sinks import overwrite_partitions, publish_view, write_table
 
 T = dt.datetime
@@ -91,3 +92,18 @@ def test_full_build_replaces_a_named_table(spark):
     first = marts.build_dim_products(spark, sf_dir("odd"), target=target).count()
     again = marts.build_dim_products(spark, sf_dir("odd"), target=target).count()
     assert first == again == spark.read.parquet(target).count()
+
+
+def test_only_new_files_are_opened_for_columns_that_the_source_adds(spark):
+    folder = new_location(spark, "landing")
+    location = f"{folder}/payments.parquet"
+    spark.sql("select 1l as id, 'card' as method").write.parquet(location)
+    for name in os.listdir(location):
+        os.utime(os.path.join(location, name), (10**9, 10**9))
+    assert added_columns(spark, folder, "payments") == ("`method` string", "2001-09-09T01:46:39")
+    spark.sql("select 2l as id, 3 as attempt").write.mode("append").parquet(location)
+    # the old file's column is only known because the last load passed it on
+    assert added_columns(spark, folder, "payments", "", "2001-09-09T01:46:40")[0] == "`attempt` int"
+    added, seen = added_columns(spark, folder, "payments", "`method` string", "2001-09-09T01:46:40")
+    assert added == "`method` string, `attempt` int" and added_columns(spark, folder, "payments", added, seen) == (added, seen)
+    assert {(r.id, r.method, r.attempt) for r in read_raw(spark, folder, "payments", added).collect()} == {(1, "card", None), (2, None, 3)}
