@@ -118,12 +118,25 @@ class Keys:
 BITS = 512
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
-    """BITS bits, each turned by every shingle that falls on it: two sets differ in at least as many shingles as bits."""
-    odd = np.bincount((shingles % _U(BITS)).astype(np.int64), minlength=BITS) & 1
+def parity(shingles: np.ndarray, bits: int = BITS) -> np.ndarray:
+    """``bits`` bits, each turned by every shingle that falls on it: two sets differ in at least as many shingles as bits."""
+    odd = np.bincount((shingles % _U(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(_U)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A parity with a bit for each shingle at least, so it tells large sets apart, too; a 64th of the set or so."""
+    return parity(shingles, 1 << max(BITS.bit_length() - 1, len(shingles).bit_length()))
+
+
+def sketches_differ(x: np.ndarray, y: np.ndarray) -> int:
+    """In how many shingles two sets differ at least; the longer sketch is folded to the length of the other."""
+    while len(x) != len(y):
+        long_, short = (x, y) if len(x) > len(y) else (y, x)
+        x, y = long_[: len(long_) // 2] ^ long_[len(long_) // 2 :], short
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _may_link(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
     """For each pair of rows of ``a`` and ``b`` (sizes, parities) whether sizes and parities allow a link."""
     (na, pa_), (nb, pb) = a, b
@@ -270,21 +283,48 @@ def _rank(nodes: np.ndarray, k: int) -> np.ndarray:
     return mix(nodes.view(_U) + _U(k)).view(np.int64)
 
 
+def _numbers(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(value.as_buffer(), _U) for value in column]
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    """``pairs`` (a, b) with the column ``name`` of both sets as ``one`` and ``other``."""
+    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("n").alias("n_one"), F.col(name).alias("one")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("n").alias("n_other"), F.col(name).alias("other")), "b"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar enough, counted exactly."""
+    """Those of ``pairs`` (a, b) whose sets are similar enough, counted exactly.
+
+    Sketches of all sets rule out most pairs first, so that only sets that very likely link travel whole.
+    """
+
+    def near(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for n_one, n_other, one, other in batches:
+            differ = [sketches_differ(x, y) for x, y in zip(_numbers(one), _numbers(other), strict=True)]
+            most = (n_one.to_numpy() + n_other.to_numpy()) * (100 - percent)
+            yield pa.array(np.array(differ, np.int64) * (100 + percent) <= most)
 
     def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for one, other in batches:
             out = []
-            for x, y in zip(one, other, strict=True):
-                x, y = np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)
+            for x, y in zip(_numbers(one), _numbers(other), strict=True):
                 at = np.minimum(np.searchsorted(x, y), len(x) - 1)
                 both = int((x[at] == y).sum())
                 out.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.array(out, pa.bool_())
 
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b"))
+    spark = pairs.sparkSession
+    close = _with_both(pairs, sets, "sketch").where(F.arrow_udf(near, "boolean", F.ArrowUDFType.SCALAR_ITER)("n_one", "n_other", "one", "other"))
+    close = written(spark, close.select("a", "b"), "close_pairs")
+    wanted = spark.sparkContext.broadcast(_marked(close.select(F.col("a").alias("node")).union(close.select("b"))))
+
+    def marked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for nodes in batches:
+            yield pa.array(_is_marked(wanted.value, nodes))
+
+    needed = sets.where(F.arrow_udf(marked, "boolean", F.ArrowUDFType.SCALAR_ITER)("node"))
+    both = _with_both(close, needed, "shingles")
     return both.where(F.arrow_udf(similar, "boolean", F.ArrowUDFType.SCALAR_ITER)("one", "other")).select("a", "b").distinct()
 
 
@@ -336,6 +376,12 @@ def _marked(nodes: DataFrame) -> np.ndarray:
     return bits
 
 
+def _is_marked(bits: np.ndarray, nodes: pa.Array) -> np.ndarray:
+    """Which ``nodes`` have their bit set by :func:`_marked`."""
+    place = mix(nodes.to_numpy().view(_U)) >> _U(64 - FILTER_BITS)
+    return (bits[place >> _U(6)] >> (place & _U(63)) & _U(1)).astype(bool)
+
+
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """For each end of ``edges`` (a, b: long) the smallest one that it is connected with: node, group.
 
@@ -384,16 +430,16 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, le
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = mix(batch.column("node").to_numpy().view(_U)) >> _U(64 - FILTER_BITS)
-            batch = batch.filter(pa.array((filter_.value[place >> _U(6)] >> (place & _U(63)) & _U(1)).astype(bool)))
+            batch = batch.filter(pa.array(_is_marked(filter_.value, batch.column("node"))))
             sets = shingle_sets(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays([
                 batch.column("node"), pa.array([set_class(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([parity(s).tobytes() for s in sets], pa.binary())],
-                ["node", "class", "n", "shingles", "parity"])
+                pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([parity(s).tobytes() for s in sets], pa.binary()),
+                pa.array([sketch(s).tobytes() for s in sets], pa.binary())],
+                ["node", "class", "n", "shingles", "parity", "sketch"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").where("node is not null")
-    sets = texts.mapInArrow(load, "node long, class long, n long, shingles binary, parity binary")
+    sets = texts.mapInArrow(load, "node long, class long, n long, shingles binary, parity binary, sketch binary")
     sets = written(spark, sets.join(wanted, ["node", "class"], "left_semi").dropDuplicates(["node", "class"]), "shingle_sets")
     lists = written(spark, lists.join(sets.select("class", "node", "n", "parity"), "class").drop("class"), "set_lists")
 

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import keep_one_of_similar
@@ -15,7 +16,7 @@ from storefold.llm.language_model import score_texts, train_automaton, word_coun
 from storefold.llm.line_dedup import drop_repeated_lines
 from storefold.llm.mixing import mix_sources
 from storefold.llm.quality import score_quality, train_quality_model
-from storefold.llm.shingle_join import bounded_lists, similar_documents, smallest_reachable
+from storefold.llm.shingle_join import bounded_lists, similar_documents, sketch, sketches_differ, smallest_reachable
 
 DOCS = "doc_id long, text string, lang string, source string"
 SHARED = "This line is long enough to count and stands in many documents."
@@ -229,3 +230,13 @@ def test_odd_rows_and_clashing_columns(spark, rows):
                score_quality(odd, train_quality_model(odd, spark.createDataFrame([], "doc_id long, quality int")))]
     for result in results:
         assert len(result.collect()) == len(rows) and len(set(result.columns)) == len(result.columns)
+
+
+def test_sketches_never_overstate_how_far_sets_differ():
+    rng = np.random.default_rng(9)
+    for size in (1, 40, 511, 512, 900, 5000):
+        whole = rng.integers(0, 2**63, size, dtype=np.uint64)
+        for share in (0, 0.05, 0.3, 1):
+            other = np.concatenate([whole[int(share * size) :], rng.integers(0, 2**63, int(1.2 * share * size), dtype=np.uint64)])
+            differ = len(np.setxor1d(whole, other))
+            assert differ / 5 <= sketches_differ(sketch(whole), sketch(other)) <= differ
