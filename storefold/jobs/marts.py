@@ -70,6 +70,12 @@ def build_fct_payments(spark: SparkSession, source_dir: str, target: str | None
     return written(spark, model, "fct_payments", target=target)
 
 
+def build_fct_returns(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Full refresh of ``fct_returns``, one row for each refund (at ``target`` if given, replacing it)."""
+    s = Sources(spark, source_dir)
+    return written(spark, marts.fct_returns(s.payments, s.shop_customers, s.pay_customers), "fct_returns", target=target)
+
+
 def build_fct_inventory_snapshots(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT,
                                   target: str | None = None) -> DataFrame:
     """Full refresh of ``fct_inventory_snapshots``, partitioned by snapshot date (at ``target`` if given)."""

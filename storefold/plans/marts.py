@@ -13,11 +13,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefold.functions.dates import day_of, ts_literal, whole_days_between
+from storefold.functions.dates import day_of, ts_literal, wall_hour, whole_days_between
 from storefold.functions.keys import hash_key
 from storefold.functions.labels import customer_lifecycle, customer_tier, gross_margin, margin_pct, stock_status
 from storefold.functions.money import cents_to_units, mean_as_double, money
 from storefold.operators.joins import left_join_spreading_nulls
+from storefold.operators.ordered import neighbour
 from storefold.operators.versions import latest_per_key
 from storefold.plans.current import (
     current_erp_products,
@@ -219,6 +220,23 @@ def current_fct_payments(payments: DataFrame, invoices: DataFrame, shop_customer
     return fct_payments(current_payments(payments), invoices, shop_customers, pay_customers)
 
 
+def fct_returns(payments: DataFrame, shop_customers: DataFrame, pay_customers: DataFrame) -> DataFrame:
+    """One row for each change of a charge's refunded amount from one load to the next, dated by the load that made it known.
+
+    ``refund_amount`` is negative where a refund was taken back; a charge's amounts add up to what was
+    refunded at last. Loads without a refunded amount are passed over, and copies count once.
+    """
+    known = payments.where(F.col("amount_refunded").isNotNull()).dropDuplicates(["id", "_fivetran_synced"])
+    chunked = known.withColumn("__hour", wall_hour("_fivetran_synced"))
+    loads = neighbour(chunked, ["id"], "__hour", "_fivetran_synced", ["amount_refunded"], "__prev_")
+    change = F.col("amount_refunded") - F.coalesce("__prev_amount_refunded", F.lit(0))
+    keyed = _customer_key(loads.withColumn("change", change).where("change <> 0"), customer_ids(shop_customers, pay_customers))
+    return keyed.select(
+        F.col("id").alias("payment_id"), "customer_key", "customer_id", "invoice_id", day_of("_fivetran_synced").alias("refund_date_key"),
+        cents_to_units("change").alias("refund_amount"), cents_to_units("amount_refunded").alias("refunded_total"),
+        (F.col("amount_refunded") >= F.col("amount")).alias("is_full_refund"), F.col("created").alias("charged_at"), F.col("_fivetran_synced").alias("_loaded_at"))
+
+
 def inventory_positions(stock_snapshots: DataFrame, erp_products: DataFrame, shop_products: DataFrame | None,
                         as_of: str | datetime | Column, history: bool = False) -> DataFrame:
     """Inventory fact rows: the latest count of each position (every count with ``history=True``).
@@ -260,5 +278,5 @@ def fct_inventory_snapshots(stock_snapshots: DataFrame, erp_products: DataFrame,
 
 __all__ = [
     "FCT_ORDERS_COLUMNS", "current_fct_payments", "date_spine", "dim_customers", "dim_date", "dim_products",
-    "fct_inventory_snapshots", "fct_orders", "fct_payments", "inventory_positions",
+    "fct_inventory_snapshots", "fct_orders", "fct_payments", "fct_returns", "inventory_positions",
 ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rows import raw_rows
 from storefold.operators.history import join_valid_version
-from storefold.plans import analyses, history, replenishment
+from storefold.plans import analyses, history, marts, replenishment
 from storefold.session import new_location
 from storefold.sources.lookups import order_status_reference, payment_status_reference
 from storefold.sources.schemas import PRODUCT_SUPPLIERS
@@ -141,3 +141,12 @@ def test_net_revenue_is_null_where_all_discounts_are(spark):
     sold = orders(spark, [{"id": 1, "created_at": T(2024, 1, 1), "total_discounts": None}, {"id": 2, "created_at": T(2024, 2, 1), "total_discounts": None}, {"id": 3, "created_at": T(2024, 2, 1), "total_discounts": D(1)}])
     got = {r.month.month: (r.gross_revenue, r.net_revenue) for r in analyses.revenue_by_country(sold, raw_rows(spark, "shop_customers", [])).collect()}
     assert got == {1: (10, None), 2: (20, 19)}
+
+
+def test_refunds_are_dated_by_the_load_that_made_them_known(spark):
+    charge = {"id": 1, "customer_id": 7, "amount": 1000, "created": T(2024, 1, 1)}
+    loads = [(1, 0), (2, 400), (2, 400), (3, None), (4, 400), (5, 1000), (6, 300)]  # a copy, an unknown amount, a refund taken back
+    payments = raw_rows(spark, "payments", [charge | {"_fivetran_synced": T(2024, 1, day), "amount_refunded": cents} for day, cents in loads])
+    rows = marts.fct_returns(payments, raw_rows(spark, "shop_customers", []), raw_rows(spark, "pay_customers", [])).collect()
+    assert {(r.refund_date_key.day, r.refund_amount, r.refunded_total, r.is_full_refund, r.customer_key) for r in rows} == {
+        (2, 4, 4, False, None), (5, 6, 10, True, None), (6, -7, 3, False, None)} and len(rows) == 3
