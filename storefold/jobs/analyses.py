@@ -140,6 +140,11 @@ def lifecycle_transitions_monthly(spark: SparkSession, source_dir: str, first: s
     return analyses.lifecycle_transitions_monthly(s.shop_orders, s.shop_customers, s.pay_customers, first, last)
 
 
+def revenue_restatements(spark: SparkSession, source_dir: str, first: str = "2024-02-01", last: str = "2025-07-01") -> DataFrame:
+    """Each month's revenue as every month-end report showed it."""
+    return analyses.revenue_restatements(Sources(spark, source_dir).shop_orders, first, last)
+
+
 def _supplier_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, table_location(source_dir, "erp_product_suppliers"), PRODUCT_SUPPLIERS)
 

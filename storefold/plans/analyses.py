@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefold.functions.dates import month_of
+from storefold.functions.dates import month_of, wall_hour
 from storefold.functions.labels import customer_lifecycle, customer_tier
 from storefold.functions.money import cents_to_units, line_net_cents, mean_as_double, money
 from storefold.operators.history import join_valid_version
+from storefold.operators.ordered import neighbour, running_max_before
 from storefold.operators.versions import latest_per_key
 from storefold.plans.current import (
     current_erp_products,
@@ -42,6 +43,39 @@ def monthly_revenue(shop_orders: DataFrame) -> DataFrame:
             .agg(*_revenue_measures(), mean_as_double("total_price").alias("avg_order_value")))
 
 
+def revenue_restatements(shop_orders: DataFrame, first: str, last: str) -> DataFrame:
+    """Revenue of each month as every month-end report from ``first`` to ``last`` showed it, and what changed since the report before.
+
+    A report knows the rows loaded before its date. Each version of an order counts from the first report
+    after its load until the first one after the load that replaced it, so it adds to one report and is
+    taken from another; the reports between them are running sums over these few changes.
+    """
+    columns = ["id", "status", "total_price", "total_discounts", "created_at", "updated_at", "_fivetran_synced"]
+    loads = shop_orders.select(*columns).dropDuplicates(["id", "_fivetran_synced"]).withColumn("hour", wall_hour("_fivetran_synced"))
+    marked = running_max_before(loads, ["id"], "hour", "_fivetran_synced", "updated_at", "newest")
+    current = marked.where(F.col("newest").isNull() | (F.col("updated_at") >= F.col("newest")))
+    spans = neighbour(current, ["id"], "hour", "_fivetran_synced", ["_fivetran_synced"], "next_", following=True)
+    report_after = lambda loaded: F.greatest(F.add_months(month_of(loaded), 1), F.lit(first).cast("date"))
+    ends = F.when(F.col("next__fivetran_synced").isNotNull(), report_after("next__fivetran_synced"))
+    changes = revenue_orders(spans).select(
+        month_of("created_at").alias("month"), "total_price", "total_discounts",
+        F.explode(F.array(F.struct(report_after("_fivetran_synced").alias("report_date"), F.lit(1).alias("sign")), F.struct(ends.alias("report_date"), F.lit(-1).alias("sign")))).alias("x"))
+    changes = changes.select("*", "x.*").where(F.col("report_date") <= F.lit(last).cast("date")).groupBy("month", "report_date").agg(
+        F.sum("sign").alias("orders_count"), F.sum(F.col("sign") * F.col("total_price")).alias("gross"),
+        F.sum(F.col("sign") * F.col("total_discounts")).alias("discounts"), F.sum(F.when(F.col("total_discounts").isNotNull(), F.col("sign"))).alias("discounted"))
+
+    reports = changes.groupBy("month").agg(F.min("report_date").alias("since")).select(
+        "month", F.explode(F.sequence("since", F.lit(last).cast("date"), F.expr("interval 1 month"))).alias("report_date"))
+    by_report = Window.partitionBy("month").orderBy("report_date")
+    so_far = lambda name: F.sum(name).over(by_report)
+    gross = money(so_far("gross"))
+    shown = reports.join(changes, ["month", "report_date"], "left").select(
+        "report_date", "month", so_far("orders_count").alias("orders_count"), gross.alias("gross_revenue"),
+        F.when(so_far("discounted") > 0, money(gross - so_far("discounts"))).alias("net_revenue")).where("orders_count > 0")
+    before = F.when(F.lag("report_date").over(by_report) == F.add_months("report_date", -1), F.lag("gross_revenue").over(by_report))
+    return shown.withColumn("gross_change", money(F.col("gross_revenue") - before))
+
+
 def payment_tiers(payments: DataFrame) -> DataFrame:
     """Tier of every paying customer from the sum of its succeeded current charges."""
     charges = current_payments(payments).where(F.col("customer_id").isNotNull())
