@@ -1,253 +1,236 @@
 """Language-model scoring with a weighted backoff automaton.
 
-States are all n-grams that the corpus holds more than once. An arc leads from a
-state by a word to the longest state that its words end with, and carries the
-smoothed log10 probability. Where a state has no arc for a word, its failure arc
-leads to the state without the first word, at the cost of the backoff weight.
-
-States and arcs are a table that grows with the corpus; no task holds it whole.
-Its weights are pushed along the arcs: each n-gram has what it adds to the words
-that it ends with, so a path through the automaton weighs as much as all n-grams
-of the text together. Texts are scored in blocks. A block asks the table for its
-own n-grams, packed by hash range, so a frequent one is asked for once a block.
+States are the root, all single words and all pairs of words that the learned
+texts hold. An arc leads from a state by a word to the longest state that its
+words end with, and carries the word's smoothed log10 probability. Where a state
+has no arc for a word, its failure arc leads to the state without the first word,
+at the cost of the backoff weight. A text is read once from left to right: the
+walk carries the current state and adds up what it passes.
+
+Smoothing needs counts alone: after a state, a word's chance is its count there
+plus the ``prior`` times its chance after the shorter state, over the state's count
+plus the ``prior``. Every n-gram counts, however rare, so the model grows with the corpus.
+
+Texts are dealt out in blocks. A block names its distinct words and n-grams by
+hash, with how often its learned texts hold them; tasks that each own a range of
+hashes add these up and answer with the corpus's counts, in the order of the
+question. From them the block builds the part of the automaton that its texts can
+reach. So texts move once, n-grams once each way, and no task holds the whole model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from storefold.jobs.tables import written
-from storefold.llm.words import mix, text_bytes, words_of
+from storefold.llm.words import mix, words_of
 
 #: Stands for the end of a text among word hashes.
 END = np.uint64(1)
 _U = np.uint64
-#: Characters of text whose n-grams are gathered at once, and n-grams of a hash range that one task holds.
-BLOCK_CHARS, RANGE_NGRAMS = 1 << 22, 1 << 21
+#: Bytes of text in a block, and about how many tokens' n-grams a hash range holds.
+BLOCK_BYTES, RANGE_TOKENS = 1 << 22, 1 << 20
+#: Within its range, an n-gram of three words is known by 34 bits of its first two words' hash and 22 of its last one's.
+PAIR_BITS, LAST_BITS = 34, 22
+KEY_BYTES = (PAIR_BITS + LAST_BITS) // 8
+#: How much a shorter state's chances count, after one word and after two.
+PRIORS = (1000.0, 5.0)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with an END after each text's, and where each text begins."""
     words, first = words_of(texts)
     return np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
-def _counted(keys: np.ndarray, name: str) -> pa.RecordBatch:
-    unique, n = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(n)], [name, "n"])
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often each word (by hash) and the end occur in ``texts`` (text): word, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _counted(_tokens(batch.column("text"))[0], "word")
+            unique, n = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(n)], ["word", "n"])
 
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Automaton:
-    """What each n-gram adds to a text's log10 probability (``weights``: key, weight, n), and the corpus's counts.
+class Ngrams(NamedTuple):
+    """A block's tokens as places among its distinct ``words``, and its distinct n-grams of three by ``ranges`` and ``keys``, both sorted.
 
-    ``n`` is a single word's count, 0 for longer n-grams.
+    ``starts`` are the tokens that begin an n-gram (all but ends) and ``which`` is the n-gram of each.
+    The last word's n-gram is filled up after the end.
     """
 
-    tokens: int
-    types: int
-    discount: float
-    order: int
-    weights: DataFrame
-
-
-def _joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """The key of an n-gram from those of all but its last and all but its first word."""
-    return mix(before * _U(3) + after)
-
-
-def _longer(keys: np.ndarray, begin: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the n-grams of ``length`` tokens, and the places where they end, from ``keys`` of those one shorter at each token."""
-    ends = np.ones(len(keys), bool)
-    for k in range(length - 1):
-        ends[np.minimum(begin[:-1] + k, begin[1:] - 1)] = False
-    out = np.zeros_like(keys)
-    out[1:] = _joined(keys[:-1], keys[1:])
-    return out, np.flatnonzero(ends)
-
-
-def _range_bits(ngrams: int) -> int:
-    """The number of leading bits that n-grams are dealt out by."""
-    return max(8, (ngrams // RANGE_NGRAMS).bit_length())
-
-
-def _packed(keys: np.ndarray, bits: int, *columns: np.ndarray) -> list[pa.Array]:
-    """Sorted ``keys`` cut into ranges: the range of each row, and each of ``columns`` as bytes."""
-    ranges = (keys >> _U(64 - bits)).astype(np.int64)
-    edges = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
-    return [pa.array(ranges[edges[:-1]]), *[_bytes(c, edges) for c in columns]]
-
-
-def _bytes(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    offsets = pa.py_buffer((edges * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
-
-
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted value in the sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-def _repeated(texts: DataFrame, length: int, least: int, bits: int) -> DataFrame:
-    """N-grams of ``length`` tokens that occur at least ``least`` times: key, before, after (all but the last and the first word), n."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column("text")
-            block = np.cumsum(np.diff(text_bytes(column)[1])) // BLOCK_CHARS
-            edges = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]])) if len(block) else [0]
-            for a, b in pairwise(edges):
-                keys, begin = _tokens(column.slice(a, b - a))
-                for k in range(2, length):
-                    keys, _ = _longer(keys, begin, k)
-                longer, ends = _longer(keys, begin, length)
-                own, at, n = np.unique(longer[ends], return_index=True, return_counts=True)
-                at = ends[at]
-                yield pa.RecordBatch.from_arrays(_packed(own, bits, keys[at - 1], keys[at], n.astype(np.uint32)), ["range", "before", "after", "n"])
-
-    def add(packed: pa.Table) -> pa.Table:
-        before, after, n = (_unpacked(packed[c], k) for c, k in (("before", _U), ("after", _U), ("n", np.uint32)))
-        keys = _joined(before, after)
-        order = np.argsort(keys)
-        first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
-        total = np.add.reduceat(n[order].astype(np.int64), first)
-        at, total = order[first[total >= least]], total[total >= least]
-        return pa.table({"key": keys[at].view(np.int64), "before": before[at].view(np.int64), "after": after[at].view(np.int64), "n": total})
-
-    packed = texts.select("text").mapInArrow(count, "range long, before binary, after binary, n binary")
-    return packed.groupBy("range").applyInArrow(add, "key long, before long, after long, n long")
-
-
-def train_automaton(texts: DataFrame, counts: DataFrame, order: int = 3, least: int = 2) -> Automaton:
-    """The automaton of ``texts`` (text) whose words have the ``counts`` of :func:`word_counts`.
-
-    N-grams of 2 to ``order`` tokens become states if they occur at least
-    ``least`` times, and all single words do; each length takes one pass over the
-    texts. Counts are smoothed by absolute discounting.
+    begin: np.ndarray
+    words: np.ndarray
+    tokens: np.ndarray
+    ranges: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
+    which: np.ndarray
+
+
+def _ngrams(texts: pa.ChunkedArray, bits: int) -> Ngrams:
+    hashes, begin = _tokens(texts)
+    words, tokens = np.unique(hashes, return_inverse=True)
+    is_end = np.zeros(len(hashes), bool)
+    is_end[begin[1:] - 1] = True
+    starts = np.flatnonzero(~is_end)
+    pairs = mix(hashes[starts] * _U(3) + hashes[starts + 1])
+    last = np.where(is_end[starts + 1], _U(0), np.append(hashes, _U(0))[starts + 2])
+    ranges = pairs >> _U(64 - bits)
+    keys = (pairs << _U(bits)) >> _U(64 - PAIR_BITS) << _U(LAST_BITS) | last >> _U(64 - LAST_BITS)
+    order = np.lexsort((keys, ranges))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(keys[order]) != 0) | (np.diff(ranges[order]) != 0)
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return Ngrams(begin, words, tokens, ranges[order][new], keys[order][new], starts, which)
+
+
+def _packed(values: np.ndarray, edges: np.ndarray, width: int = 8) -> pa.Array:
+    """The values between each two edges as bytes: the highest of the ``width`` bytes of all, then the next; sorted or small values compress well so."""
+    planes = values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :]
+    return pa.array([planes[a:b].T.tobytes() for a, b in pairwise(edges.tolist())], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, width: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a packed column, and the edges between its rows."""
+    parts = [np.frombuffer(row, np.uint8).reshape(width, -1) for row in column.to_pylist()]
+    edges = np.cumsum([0, *[part.shape[1] for part in parts]])
+    out = np.zeros((edges[-1], 8), np.uint8)
+    for part, a in zip(parts, edges, strict=False):
+        out[a : a + part.shape[1], 8 - width :] = part.T
+    return out.view(">u8").ravel().astype(np.uint64), edges
+
+
+def _totals(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each key the sum of ``n`` over all equal ones."""
+    _, which = np.unique(keys, return_inverse=True)
+    return np.bincount(which, n).astype(np.uint64)[which]
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """The corpus's counts of the words and n-grams of one hash range, for each block that asked."""
+    words, word_edges = _unpacked(asked["words"])
+    keys, edges = _unpacked(asked["keys"], KEY_BYTES)
+    n = _unpacked(asked["key_n"], 4)[0]
+    return pa.table({
+        "block": asked["block"], "range": asked["range"],
+        "word_n": _packed(_totals(words, _unpacked(asked["word_n"], 4)[0]), word_edges),
+        "key_n": _packed(_totals(keys, n), edges), "pair_n": _packed(_totals(keys >> _U(LAST_BITS), n), edges),
+    })
+
+
+class Automaton(NamedTuple):
+    """The states that a block's texts can reach: 0 is the root, then come words, then pairs.
+
+    ``arcs`` gives the arc of ``state * width + word``; it leads ``to`` a state and adds ``log``.
+    A state's failure arc leads to ``shorter`` and adds ``back``.
     """
-    if least < 2:
-        raise ValueError("least must be 2 or more")
-    spark = texts.sparkSession
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.count("*").alias("types"), F.count(F.when(F.col("n") == 1, 1)).alias("once"),
-                      F.count(F.when(F.col("n") == 2, 1)).alias("twice")).first()
-    discount = min(0.9, max(0.1, sums["once"] / max(1, sums["once"] + 2 * sums["twice"])))
-    states = counts.select(F.col("word").alias("key"), "n", (F.log10(F.col("n") - discount) - float(np.log10(max(1, sums["all"])))).alias("log"))
-    weights = states.select("key", F.col("log").alias("weight"), "n")
-    for length in range(2, order + 1):
-        shorter = states.select("key", F.col("n").alias("total"), F.col("log").alias("lower"))
-        arcs = (_repeated(texts, length, least, _range_bits(sums["all"]))
-                .join(shorter.select(F.col("key").alias("before"), "total"), "before").join(shorter.select(F.col("key").alias("after"), "lower"), "after")
-                .select("key", "before", "n", "lower", F.log10((F.col("n") - discount) / F.col("total")).alias("log")))
-        arcs = written(spark, arcs, "arcs")
-        left = lambda log: F.greatest(1 - F.sum(F.pow(F.lit(10.0), log)), F.lit(1e-9))
-        back = written(spark, arcs.groupBy("before").agg(F.log10(left("log") / left("lower")).alias("back")), "backoff_weights")
-        ending = arcs.join(back, "before").select("key", (F.col("log") - F.col("lower") - F.col("back")).alias("weight"), F.lit(0).cast("long").alias("n"))
-        weights = weights.union(back.select("before", "back", F.lit(0).cast("long"))).union(ending)
-        states = arcs.select("key", "n", "log")
-    weights = weights.groupBy("key").agg(F.sum("weight").alias("weight"), F.sum("n").alias("n"))
-    return Automaton(sums["all"], sums["types"], discount, order, written(spark, weights, "automaton"))
-
-
-def score_texts(documents: DataFrame, model: Automaton) -> DataFrame:
-    """``documents`` (doc_id, text, ...) with n_tokens, n_known, base_score and score, replacing columns of those names.
-
-    ``score`` is the model's log10 probability of the whole text with its end; a
-    word without a count has the probability of all unseen words together.
-    ``base_score`` takes single words alone, with one added to each count.
-    ``n_known`` tokens have a count. Null and empty texts are an end alone.
-    """
-    spark, order = documents.sparkSession, model.order
-    norm = float(np.log10(model.tokens + model.types + 1))
-    unseen = float(np.log10(model.discount * model.types / max(1, model.tokens) or 1.0))
-
-    def blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        part, chars = TaskContext.get().partitionId() << 33, 0
-        for lengths in batches:
-            upto = np.cumsum(lengths.to_numpy(zero_copy_only=False)) + chars
-            chars = int(upto[-1]) if len(upto) else chars
-            yield pa.array(upto // BLOCK_CHARS + part, pa.int64())
 
+    width: int
+    arcs: dict[int, int]
+    to: list[int]
+    log: list[float]
+    shorter: list[int]
+    back: list[float]
+    unseen: float
+
+    def walk(self, words: list[int]) -> float:
+        """The log10 probability of a text's words and end."""
+        width, arcs, to, log, shorter, back, unseen = self
+        state, total = 0, 0.0
+        for word in words:
+            arc = arcs.get(state * width + word)
+            while arc is None and state:
+                total += back[state]
+                state = shorter[state]
+                arc = arcs.get(state * width + word)
+            if arc is None:
+                total += unseen
+            else:
+                total += log[arc]
+                state = to[arc]
+        return total
+
+
+def _automaton(block: Ngrams, word_n: np.ndarray, key_n: np.ndarray, pair_n: np.ndarray, norm: int, priors: tuple[float, float]) -> Automaton:
+    """The block's part of the automaton from the corpus's counts of its words, its n-grams of three and their first two words."""
+    width, tokens, starts = len(block.words), block.tokens, block.starts
+    chance = (word_n + 1) / norm
+    pairs, at, pair_of = np.unique(tokens[starts] * width + tokens[starts + 1], return_index=True, return_inverse=True)
+    first, second, n = pairs // width, pairs % width, pair_n[block.which[at]]
+    after_one = (n + priors[0] * chance[second]) / (word_n[first] + priors[0])
+    # n-grams that end within the text go on to the pair that begins one token later
+    inner = np.flatnonzero(np.diff(starts, append=-1) == 1)
+    _, once = np.unique(block.which[inner], return_index=True)
+    once = inner[once]
+    before, after, count = pair_of[once], pair_of[once + 1], key_n[block.which[once]]
+    after_two = (count + priors[1] * after_one[after]) / (n[before] + priors[1])
+    known, seen, met = np.flatnonzero(word_n), np.flatnonzero(n), np.flatnonzero(count)
+    keys = np.concatenate([known, (1 + first[seen]) * width + second[seen], (1 + width + before[met]) * width + second[after[met]]])
+    return Automaton(
+        width, dict(zip(keys.tolist(), range(len(keys)), strict=True)),
+        np.concatenate([1 + known, 1 + width + seen, 1 + width + after[met]]).tolist(),
+        np.log10(np.concatenate([chance[known], after_one[seen], after_two[met]])).tolist(),
+        np.concatenate([np.zeros(1 + width, np.int64), 1 + second]).tolist(),
+        np.log10(np.concatenate([[1.0], priors[0] / (word_n + priors[0]), priors[1] / (n + priors[1])])).tolist(),
+        float(-np.log10(norm)),
+    )
+
+
+def score_texts(documents: DataFrame, learned: Column, priors: tuple[float, float] = PRIORS) -> DataFrame:
+    """Score all ``documents`` (doc_id, text, ...) by a model of those where ``learned`` is true.
+
+    Adds n_tokens, n_known, train_tokens, base_score and score, replacing columns of
+    those names. ``score`` is the model's log10 probability of the whole text with its
+    end. ``base_score`` takes single words alone, with one added to each count.
+    ``n_known`` tokens occur in learned texts, which have ``train_tokens`` in all. Null
+    and empty texts are an end alone. Repeated rows are scored, and learned, each.
+    """
     added = ["n_tokens", "n_known", "base_score", "score"]
-    kept = [c for c in documents.columns if c != "text" and c not in added]
-    text = F.coalesce("text", F.lit(""))
-    rows = documents.select(F.struct(*kept).alias("row"), text.alias("text"), F.arrow_udf(blocks, "long", F.ArrowUDFType.SCALAR_ITER)(F.length(text).cast("long")).alias("block"))
-    rows = written(spark, rows, "text_blocks")
-    bits = _range_bits(rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // 4)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = batch.column("block").to_numpy()
-            edges = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]])) if len(block) else [0]
-            for a, b in pairwise(edges):
-                keys, begin = _tokens(batch.column("text").slice(a, b - a))
-                wanted = [keys]
-                for length in range(2, order + 1):
-                    keys, ends = _longer(keys, begin, length)
-                    wanted.append(keys[ends])
-                wanted = np.unique(np.concatenate(wanted))
-                ranges, packed = _packed(wanted, bits, wanted)
-                yield pa.RecordBatch.from_arrays([ranges, pa.array(np.full(len(ranges), block[a])), packed], ["range", "block", "keys"])
-
-    def answer(asked: pa.Table, weights: pa.Table) -> pa.Table:
-        keys = weights["key"].to_numpy().view(_U)
-        by_key = np.argsort(keys)
-        wanted = _unpacked(asked["keys"], _U)
-        at = _find(keys[by_key], wanted)
-        edges = np.cumsum([0, *pc.binary_length(asked["keys"]).to_pylist()]) // 8
-        edges = np.concatenate([[0], np.cumsum(at >= 0)])[edges]
-        wanted, at = wanted[at >= 0], by_key[at[at >= 0]]
-        return pa.table({"block": asked["block"], "keys": _bytes(wanted, edges), "weights": _bytes(weights["weight"].to_numpy()[at], edges),
-                         "n": _bytes(weights["n"].to_numpy()[at], edges)})
-
-    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
-        keys, weights, n = (_unpacked(found[c], k) for c, k in (("keys", _U), ("weights", np.float64), ("n", np.int64)))
-        by_key = np.argsort(keys)
-        keys, weights, n = keys[by_key], np.append(weights[by_key], 0.0), np.append(n[by_key], 0)
-        own, begin = _tokens(texts["text"])
-        at = _find(keys, own)
-        known, total = at >= 0, np.where(at >= 0, weights[at], unseen)
-        base = np.log10(n[at] + 1.0) - norm
-        for length in range(2, order + 1):
-            own, ends = _longer(own, begin, length)
-            total[ends] += weights[_find(keys, own[ends])]
-        sums = [np.add.reduceat(x, begin[:-1]) if len(texts) else x for x in (known.astype(np.int64), base, total)]
-        return pa.table([texts["row"], pa.array(np.diff(begin)), *map(pa.array, sums)], ["row", *added])
-
-    asked = rows.select("block", "text").mapInArrow(ask, "range long, block long, keys binary")
-    weights = model.weights.withColumn("range", F.shiftrightunsigned("key", 64 - bits))
-    found = asked.groupBy("range").cogroup(weights.groupBy("range")).applyInArrow(answer, "block long, keys binary, weights binary, n binary")
+    kept = [c for c in documents.columns if c not in ("text", "train_tokens", *added)]
+    rows = documents.select(F.struct(*kept).alias("row"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
+    sums = word_counts(rows.where("learned")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    norm = sums["tokens"] + sums["types"] + 1
+    bits = max(3, (sums["tokens"] // RANGE_TOKENS).bit_length())
+
+    # learned texts have blocks of their own, as the others' counts are all 0
+    block = F.pmod(F.xxhash64("row.doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)) * 2 + F.col("learned").cast("long")
+    blocks = rows.withColumn("block", block).groupBy("block")
+
+    def ask(texts: pa.Table) -> pa.Table:
+        own = _ngrams(texts["text"], bits)
+        word_ranges = own.words >> _U(64 - bits)
+        ranges = np.union1d(word_ranges, own.ranges)
+        word_edges, edges = (np.append(np.searchsorted(r, ranges), len(r)) for r in (word_ranges, own.ranges))
+        learn = int(texts["learned"][0].as_py())
+        word_n, key_n = np.bincount(own.tokens) * learn, np.bincount(own.which, minlength=len(own.keys)) * learn
+        return pa.table({
+            "range": ranges.astype(np.int64), "block": pa.repeat(texts["block"][0], len(ranges)),
+            "words": _packed(own.words, word_edges), "word_n": _packed(word_n, word_edges, 4),
+            "keys": _packed(own.keys, edges, KEY_BYTES), "key_n": _packed(key_n, edges, 4),
+        })
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        own, counts = _ngrams(texts["text"], bits), counts.sort_by("range")
+        word_n, key_n, pair_n = (_unpacked(counts[c])[0].astype(np.int64) for c in ("word_n", "key_n", "pair_n"))
+        model = _automaton(own, word_n, key_n, pair_n, norm, priors)
+        known, base = (np.add.reduceat(x[own.tokens], own.begin[:-1]) for x in ((word_n > 0).astype(np.int64), np.log10((word_n + 1) / norm)))
+        total = [model.walk(own.tokens[a:b].tolist()) for a, b in pairwise(own.begin.tolist())]
+        return pa.table([texts["row"], pa.array(np.diff(own.begin)), pa.array(known), pa.array(base), pa.array(total, pa.float64())], ["row", *added])
+
+    asked = blocks.applyInArrow(ask, "range long, block long, words binary, word_n binary, keys binary, key_n binary")
+    counts = asked.groupBy("range").applyInArrow(_add_up, "block long, range long, word_n binary, key_n binary, pair_n binary")
     kind = StructType([rows.schema["row"], *[StructField(c, t) for c, t in zip(added, (LongType(), LongType(), DoubleType(), DoubleType()), strict=True)]])
-    scored = rows.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, kind)
-    return scored.select(*[F.col("row")[c].alias(c) for c in kept], *added)
-
-
-def stored_counts(texts: DataFrame) -> DataFrame:
-    """:func:`word_counts` as a written table, for training and scoring to read."""
-    return written(texts.sparkSession, word_counts(texts), "word_counts")
+    scored = blocks.cogroup(counts.groupBy("block")).applyInArrow(score, kind)
+    return scored.select(*[F.col("row")[c].alias(c) for c in kept], *added, F.lit(sums["tokens"]).cast("long").alias("train_tokens"))

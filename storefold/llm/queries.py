@@ -82,11 +82,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each document is to a language model of six sevenths of them, against single word counts."""
     documents = table(spark, source_dir, "documents").select("doc_id", "text").withColumn("held_out", fold(7) == 2)
-    training = documents.where(~F.col("held_out"))
-    counts = language_model.stored_counts(training)
-    model = language_model.train_automaton(training, counts)
-    scored = language_model.score_texts(documents, model)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scored = language_model.score_texts(documents, ~F.col("held_out"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_similar
 from storefold.llm.decontamination import benchmark_passages
 from storefold.llm.language_id import codewords, identify_language, train_language_model
-from storefold.llm.language_model import score_texts, train_automaton, word_counts
+from storefold.llm.language_model import PRIORS, score_texts
 from storefold.llm.line_dedup import drop_repeated_lines
 from storefold.llm.mixing import mix_sources
 from storefold.llm.quality import score_quality, train_quality_model
@@ -168,53 +169,50 @@ def test_quality_learns_held_out_texts(spark):
     assert sum((score[i] > 0.5) == q for i, _, q in made[300:]) >= 95 and 0 <= score[400] <= 1
 
 
-def backoff_model(texts, order):
-    """Plain absolute discounting with backoff: the chance of a word (None ends a text) after a context."""
+def backoff_model(texts):
+    """Plain counts and the smoothed chance of a word (None ends a text) after a context of up to two words."""
     lines = [[*t.lower().split(), None] for t in texts]
-    count = Counter(tuple(x[i : i + k]) for x in lines for k in range(1, order + 1) for i in range(len(x) - k + 1))
-    count = {g: n for g, n in count.items() if len(g) == 1 or n > 1}
+    count = Counter(tuple(x[i : i + k]) for x in lines for k in (1, 2, 3) for i in range(len(x) - k + 1))
     words = [g[0] for g in count if len(g) == 1]
-    tokens, once, twice = sum(map(len, lines)), *(sum(n == k for g, n in count.items() if len(g) == 1) for k in (1, 2))
-    d = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
+    norm = sum(map(len, lines)) + len(words) + 1
 
     def chance(context, word):
         if not context:
-            return (count[word,] - d) / tokens if (word,) in count else d * len(words) / tokens
-        if (*context, word) in count:
-            return (count[*context, word] - d) / count[context]
-        after = [w for w in words if (*context, w) in count]
-        left = 1 - sum(chance(context, w) for w in after), 1 - sum(chance(context[1:], w) for w in after)
-        return max(left[0], 1e-9) / max(left[1], 1e-9) * chance(context[1:], word)
+            return (count[word,] + 1) / norm
+        prior = PRIORS[len(context) - 1]
+        return (count[*context, word] + prior * chance(context[1:], word)) / (count[context] + prior)
 
     return count, words, chance
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_model_scores_are_probabilities(spark, order):
+def test_model_scores_are_probabilities(spark):
     rng = random.Random(6)
     vocabulary = ["a", "b", "c", "d"]
     texts = [" ".join(rng.choices(vocabulary, [8, 4, 2, 1], k=rng.randint(0, 9))) for _ in range(200)] + ["rare"]
-    counts = word_counts(docs(spark, texts)).cache()
-    model = train_automaton(docs(spark, texts), counts, order=order)
-    count, words, chance = backoff_model(texts, order)
+    count, words, chance = backoff_model(texts)
     n, v = sum(c for g, c in count.items() if len(g) == 1), len(words)
     # after any state, the chances of all next words, the end and an unseen word add up to 1
-    for state in [(), *(g for g in count if len(g) < order and g[-1] is not None)]:
-        assert math.isclose(sum(chance(state, w) for w in [*words, "new"]), 1, abs_tol=1e-6)
-    asked = ["A b new", "", "rare a", "d d d d", "new new", *texts[:40]]
-    for row in score_texts(docs(spark, asked), model).collect():
-        line = [*asked[row.doc_id].lower().split(), None]
-        assert (row.n_tokens, row.n_known) == (len(line), sum((w,) in count for w in line))
-        assert math.isclose(row.base_score, sum(math.log10((count.get((w,), 0) + 1) / (n + v + 1)) for w in line))
-        assert math.isclose(row.score, sum(math.log10(chance(tuple(line[max(0, i - order + 1) : i]), w)) for i, w in enumerate(line)), abs_tol=1e-9)
-
-
-def test_repeated_ngrams_count_in_large_corpora(spark):
-    many = spark.range(10).selectExpr("id as doc_id", "repeat('a b ', 60000) as text")
-    texts = many.union(spark.createDataFrame([(10, "x y"), (11, "x y")], "doc_id long, text string"))
-    model = train_automaton(texts, word_counts(texts))
-    together, apart = (r.score for r in score_texts(docs(spark, ["x y", "y x"]), model).orderBy("doc_id").collect())
-    assert together > apart + 4
+    for state in [(), *(g for g in count if len(g) < 3 and g[-1] is not None)]:
+        assert math.isclose(sum(chance(state, w) for w in [*words, "new"]), 1)
+    asked = ["A b new", "", "rare a", "d d d d", "new new", "a new b a", " ".join(rng.choices(vocabulary, k=300_000)), *texts[:40]]
+    for row in score_texts(docs(spark, [*texts, *asked]), F.col("doc_id") < len(texts)).collect():
+        line = [*[*texts, *asked][row.doc_id].lower().split(), None]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(line), sum((w,) in count for w in line), n)
+        assert math.isclose(row.base_score, sum(math.log10((count[w,] + 1) / (n + v + 1)) for w in line))
+        assert math.isclose(row.score, sum(math.log10(chance(tuple(line[max(0, i - 2) : i]), w)) for i, w in enumerate(line)))
+
+
+def test_counts_add_up_over_blocks(spark):
+    """Each text fills more than a block, so every count comes from several."""
+    texts = spark.range(6).selectExpr("id as doc_id", "concat(repeat('a b ', 1200000), 'x', id % 2) as text")
+    rows = score_texts(texts.union(spark.createDataFrame([(6, "a b"), (7, "b b"), (8, "x0 x1")], "doc_id long, text string")), F.col("doc_id") < 6).collect()
+    found = {r.doc_id: r for r in rows}
+    each, norm = 6 * 1200000, 6 * 2400002 + 6
+    one, end = (each + 1) / norm, 7 / norm
+    after_word = (each + PRIORS[0] * one) / (each + PRIORS[0]), PRIORS[0] * end / (each + PRIORS[0])
+    assert {r.train_tokens for r in rows} == {6 * 2400002}
+    assert math.isclose(found[6].score, math.log10(one * after_word[0] * PRIORS[1] * after_word[1] / (each + PRIORS[1])))
+    assert math.isclose(found[8].base_score, math.log10((4 / norm) ** 2 * end))
 
 
 CLASHING = ["key", "n", "row", "class", "node", "line", "position", "draw", "size", "target", "score", "matches", "guess", "walk", "group", "dropped"]
@@ -224,9 +222,8 @@ CLASHING = ["key", "n", "row", "class", "node", "line", "position", "draw", "siz
 def test_odd_rows_and_clashing_columns(spark, rows):
     odd = spark.createDataFrame(rows, DOCS).selectExpr("*", *[f"'x' as `{c}`" for c in CLASHING])
     benchmark = spark.createDataFrame([], "item_id long, text string")
-    counts = word_counts(odd)
     results = [drop_repeated_lines(odd), mix_sources(odd), similar_documents(odd), benchmark_passages(odd, benchmark),
-               identify_language(odd, train_language_model(odd)), score_texts(odd, train_automaton(odd, counts)),
+               identify_language(odd, train_language_model(odd)), score_texts(odd, F.lit(True)),
                score_quality(odd, train_quality_model(odd, spark.createDataFrame([], "doc_id long, quality int")))]
     for result in results:
         assert len(result.collect()) == len(rows) and len(set(result.columns)) == len(result.columns)
