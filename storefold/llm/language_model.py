@@ -36,7 +36,7 @@ from storefold.llm.words import mix, words_of
 END = np.uint64(1)
 _U = np.uint64
 #: Bytes of text in a block, and about how many tokens' n-grams a hash range holds.
-BLOCK_BYTES, RANGE_TOKENS = 1 << 22, 1 << 20
+BLOCK_BYTES, RANGE_TOKENS = 1 << 21, 1 << 20
 #: Within its range, an n-gram of three words is known by 34 bits of its first two words' hash and 22 of its last one's.
 PAIR_BITS, LAST_BITS = 34, 22
 KEY_BYTES = (PAIR_BITS + LAST_BITS) // 8
