@@ -117,6 +117,11 @@ def invoice_aging(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN
     return analyses.invoice_aging(Sources(spark, source_dir).invoices, as_of)
 
 
+def earned_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed, earned and deferred revenue by month and currency."""
+    return analyses.earned_revenue_monthly(Sources(spark, source_dir).invoices)
+
+
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each first-order cohort ordering again in later months."""
     return analyses.cohort_retention(Sources(spark, source_dir).shop_orders)

@@ -341,6 +341,30 @@ def order_to_cash_monthly(shop_orders: DataFrame, order_statuses: DataFrame, pay
 AGING_BUCKETS = [("not_due", None, 0), ("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None)]
 
 
+def earned_revenue_monthly(invoices: DataFrame) -> DataFrame:
+    """Billed, earned and still deferred revenue by month and currency; drafts and void invoices do not count.
+
+    An invoice is billed in the month of its first service day and earned evenly over its service days, up to the
+    day before its period ends (at least one). Each month earns the whole cents reached by its end less those
+    reached before it, so an invoice's months add up to its amount.
+    """
+    start = F.to_date("period_start")
+    spread = current_invoices(invoices).where(~F.col("status").isin("draft", "void")).select(
+        F.lower("currency").alias("currency"), F.col("amount_due").cast("long").alias("due"), start.alias("start"),
+        F.greatest(F.datediff(F.to_date("period_end"), start), F.lit(1)).cast("long").alias("days"))
+    spread = spread.withColumn("month", F.explode(F.expr("sequence(trunc(start, 'MM'), trunc(date_add(start, int(days - 1)), 'MM'), interval 1 month)")))
+    by_end = F.least("days", F.datediff(F.add_months("month", 1), "start"))
+    before = F.greatest(F.lit(0), F.datediff("month", "start"))
+    reached = spread.select("*", by_end.alias("by_end"), before.alias("before"))
+    cents = lambda day: F.expr(f"sign(due) * ((2 * abs(due) * {day} + days) div (2 * days))").cast("long")
+    months = reached.groupBy("month", "currency").agg(
+        F.coalesce(F.sum(F.when(F.trunc("start", "MM") == F.col("month"), F.col("due"))), F.lit(0)).alias("billed"),
+        F.coalesce(F.sum(cents("by_end") - cents("before")), F.lit(0)).alias("earned"))
+    so_far = Window.partitionBy("currency").orderBy("month")
+    return months.select("month", "currency", cents_to_units("billed").alias("billed"), cents_to_units("earned").alias("earned"),
+                         cents_to_units(F.sum(F.col("billed") - F.col("earned")).over(so_far)).alias("deferred"))
+
+
 def invoice_aging(invoices: DataFrame, as_of) -> DataFrame:
     """Open receivables by currency and days past due at ``as_of``: invoices, customers and amount still owed.
 
