@@ -150,6 +150,19 @@ def revenue_restatements(spark: SparkSession, source_dir: str, first: str = "202
     return analyses.revenue_restatements(Sources(spark, source_dir).shop_orders, first, last)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in the same orders, and how much more often than chance would give."""
+    s = Sources(spark, source_dir)
+    return analyses.products_bought_together(written(spark, analyses.baskets(s.shop_orders, s.shop_order_lines), "baskets"))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT, days: int = 28) -> DataFrame:
+    """Expected sales of every product in the ``days`` from the run date on, and the same forecast for the last ``days``."""
+    s = Sources(spark, source_dir)
+    daily = written(spark, replenishment.daily_units(s.shop_orders, s.shop_order_lines, s.shop_products, s.erp_products), "daily_units")
+    return replenishment.demand_forecast(daily, as_of[:10], days)
+
+
 def _supplier_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, table_location(source_dir, "erp_product_suppliers"), PRODUCT_SUPPLIERS)
 

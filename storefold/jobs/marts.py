@@ -63,6 +63,14 @@ def build_fct_orders(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_
     return written(spark, fct_orders_model(Sources(spark, source_dir), as_of), "fct_orders", target=target)
 
 
+def build_fct_order_items(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_RUN_AT,
+                          target: str | None = None) -> DataFrame:
+    """Full refresh of ``fct_order_items``, one row for each order line (at ``target`` if given, replacing it)."""
+    s = Sources(spark, source_dir)
+    model = marts.fct_order_items(s.shop_orders, s.shop_order_lines, s.shop_customers, s.pay_customers, s.shop_products, s.erp_products, as_of)
+    return written(spark, model, "fct_order_items", target=target)
+
+
 def build_fct_payments(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Full refresh of ``fct_payments`` (at ``target`` if given, replacing it)."""
     s = Sources(spark, source_dir)

@@ -96,13 +96,15 @@ def join_valid_version(rows: DataFrame, history: DataFrame, key: str, at: str, s
     to add; names that ``rows`` has, too, must not be among these.
 
     ``spread`` deals the rows of one key to so many tasks, each with a copy of the key's versions: use it for
-    keys that hold a large share of all rows, with a history that is small against ``rows``.
+    keys that hold a large share of all rows, with a history that is small against ``rows``. Rows without a key
+    match nothing and spread over all tasks.
     """
     first = F.min("valid_from").over(Window.partitionBy(key))
     added = [c for c in history.columns if c not in (key, "valid_from", "valid_to")]
     versions = history.withColumn("__from", F.when(F.col("valid_from") > first, F.col("valid_from"))).select(
         F.col(key).alias("__key"), "__from", F.col("valid_to").alias("__to"), *added, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("__copy"))
-    dealt = rows.withColumn("__part", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int"))
+    part = F.when(F.col(key).isNull(), F.hash(*rows.columns)).otherwise(F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int"))
+    dealt = rows.withColumn("__part", part)
     valid = (F.col("__from").isNull() | (F.col("__from") <= F.col(at))) & (F.col("__to").isNull() | (F.col(at) < F.col("__to")))
     joined = dealt.join(versions, (F.col(key) == F.col("__key")) & (F.col("__part") == F.col("__copy")) & valid, how)
     return joined.select(*rows.columns, *added)

@@ -196,6 +196,26 @@ def margin_at_sale_monthly(shop_orders: DataFrame, shop_order_lines: DataFrame,
                        money(F.col("net_sales") - F.col("cost_of_goods")).alias("gross_margin"), "uncosted_lines")
 
 
+def baskets(shop_orders: DataFrame, shop_order_lines: DataFrame) -> DataFrame:
+    """Each product of each current, non-cancelled order once: order_id, product_id."""
+    return revenue_lines(shop_orders, shop_order_lines).where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+
+
+def products_bought_together(baskets: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with the orders of both and of each.
+
+    ``lift`` says how many times more often they meet than if customers chose products independently.
+    ``baskets`` holds each order's products once; it is read several times, so it should be a stored table.
+    """
+    n_orders = baskets.select("order_id").distinct().count()
+    one, other = (baskets.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    pairs = one.join(other, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    orders = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
+    counted = pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
+    lift = F.col("orders_together") * F.lit(float(n_orders)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def top_products_monthly(shop_orders: DataFrame, shop_order_lines: DataFrame, top_n: int = 10) -> DataFrame:
     """The ``top_n`` products by net line sales in each month, ranked (ties: smaller product id)."""
     lines = (revenue_lines(shop_orders, shop_order_lines)

@@ -17,18 +17,24 @@ from storefold.functions.dates import day_of, ts_literal, wall_hour, whole_days_
 from storefold.functions.keys import hash_key
 from storefold.functions.labels import customer_lifecycle, customer_tier, gross_margin, margin_pct, stock_status
 from storefold.functions.money import cents_to_units, mean_as_double, money
+from storefold.operators.history import join_valid_version
 from storefold.operators.joins import left_join_spreading_nulls
 from storefold.operators.ordered import neighbour
 from storefold.operators.versions import latest_per_key
+from storefold.plans.analyses import listed_codes
 from storefold.plans.current import (
     current_erp_products,
     current_invoices,
+    current_orders,
     current_payments,
     current_shop_customers,
     customer_ids,
+    distinct_lines,
     distinct_listings,
     settled_stock_counts,
 )
+from storefold.plans.history import scd2_customers, scd2_products
+from storefold.plans.staging import stage_order_items
 
 
 def _as_of(as_of: str | datetime | Column) -> Column:
@@ -237,6 +243,26 @@ def fct_returns(payments: DataFrame, shop_customers: DataFrame, pay_customers: D
         (F.col("amount_refunded") >= F.col("amount")).alias("is_full_refund"), F.col("created").alias("charged_at"), F.col("_fivetran_synced").alias("_loaded_at"))
 
 
+def fct_order_items(shop_orders: DataFrame, shop_order_lines: DataFrame, shop_customers: DataFrame, pay_customers: DataFrame,
+                    shop_products: DataFrame, erp_products: DataFrame, as_of: str | datetime, spread: int = 32) -> DataFrame:
+    """One row per order line of a known order, any status, with the customer and product versions valid when it was ordered.
+
+    Later changes of a customer or product leave a line's versions alone. Lines without a listed product or a known
+    customer keep NULL there. Product versions are copied ``spread`` times, so no task gets all lines of one product.
+    """
+    orders = current_orders(shop_orders).select(F.col("id").alias("order_id"), "customer_id", F.col("status").alias("order_status"), "created_at")
+    customers = scd2_customers(shop_customers).select("customer_id", F.col("scd_id").alias("customer_scd_id"), "valid_from", "valid_to")
+    keyed = join_valid_version(_customer_key(orders, customer_ids(shop_customers, pay_customers)), customers, "customer_id", "created_at")
+    items = stage_order_items(distinct_lines(shop_order_lines)).select(
+        "order_item_id", "order_id", "product_id", "quantity", "unit_price", "item_discount", "net_amount")
+    products = listed_codes(shop_products, erp_products).join(scd2_products(erp_products), "product_code").select(
+        "product_id", hash_key("product_code").alias("product_key"), F.col("scd_id").alias("product_scd_id"), "unit_cost", "valid_from", "valid_to")
+    return join_valid_version(items.join(keyed, "order_id"), products, "product_id", "created_at", spread).select(
+        "order_item_id", "order_id", day_of("created_at").alias("order_date_key"), "customer_key", "customer_id", "customer_scd_id",
+        "product_key", "product_id", "product_scd_id", "order_status", "quantity", "unit_price", "item_discount", "net_amount", "unit_cost",
+        "created_at", _as_of(as_of).alias("_loaded_at"))
+
+
 def inventory_positions(stock_snapshots: DataFrame, erp_products: DataFrame, shop_products: DataFrame | None,
                         as_of: str | datetime | Column, history: bool = False) -> DataFrame:
     """Inventory fact rows: the latest count of each position (every count with ``history=True``).
@@ -278,5 +304,5 @@ def fct_inventory_snapshots(stock_snapshots: DataFrame, erp_products: DataFrame,
 
 __all__ = [
     "FCT_ORDERS_COLUMNS", "current_fct_payments", "date_spine", "dim_customers", "dim_date", "dim_products",
-    "fct_inventory_snapshots", "fct_orders", "fct_payments", "fct_returns", "inventory_positions",
+    "fct_inventory_snapshots", "fct_order_items", "fct_orders", "fct_payments", "fct_returns", "inventory_positions",
 ]

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefold.functions.dates import date_literal, ts_literal
+from storefold.functions.dates import date_literal, day_of, ts_literal
 from storefold.functions.money import money
 from storefold.operators.versions import latest_per_key
 from storefold.plans.analyses import listed_codes, revenue_lines
@@ -49,6 +49,33 @@ def units_sold(shop_orders: DataFrame, shop_order_lines: DataFrame, shop_product
     return listed.groupBy("product_code").agg(F.sum("units").alias("units_sold"))
 
 
+def daily_units(shop_orders: DataFrame, shop_order_lines: DataFrame, shop_products: DataFrame, erp_products: DataFrame) -> DataFrame:
+    """Units of each ERP product on non-cancelled orders by day of creation: product_code, day, units."""
+    listed = revenue_lines(shop_orders, shop_order_lines).groupBy("product_id", day_of("created_at").alias("day")).agg(F.sum("quantity").alias("units"))
+    return listed.join(listed_codes(shop_products, erp_products), "product_id").groupBy("product_code", "day").agg(F.sum("units").alias("units"))
+
+
+def demand_forecast(daily: DataFrame, as_of: str | date, days: int, fading: float = 0.9) -> DataFrame:
+    """Expected units of every product in the ``days`` from ``as_of`` on, and the same forecast made ``days`` earlier with what then sold.
+
+    Few products sell often enough for their last ``days`` to tell much. So the whole shop is expected to sell as
+    much as in the last ``days``, and each product to have its long-run share of that. In this share, sales count
+    ``fading`` times as much for every ``days`` that they are older. Only sales from before a forecast's date count.
+    """
+    last = date_literal(as_of)
+    age = F.datediff("forecast_date", "day")
+    total = lambda condition, value: F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+    sums = daily.withColumn("forecast_date", F.explode(F.array(F.date_sub(last, days), last))).groupBy("forecast_date", "product_code").agg(
+        F.max(age).alias("oldest"), total(age.between(1, days), F.col("units")).alias("units_previous"),
+        total(age > 0, F.col("units") * F.pow(F.lit(fading), F.floor((age - 1) / days))).alias("weight"),
+        total(age.between(1 - days, 0), F.col("units")).alias("units_actual")).where("oldest > 0")
+    shop = sums.groupBy("forecast_date").agg(F.sum("units_previous").alias("shop_units"), F.sum("weight").alias("shop_weight"))
+    expected = F.when(F.col("shop_weight") > 0, F.col("shop_units") * F.col("weight") / F.col("shop_weight"))
+    return sums.join(shop, "forecast_date").select(
+        "forecast_date", "product_code", "units_previous", F.greatest(F.coalesce(expected, F.lit(0.0)), F.lit(0.0)).alias("units_forecast"),
+        F.when(F.col("forecast_date") < last, F.col("units_actual")).alias("units_actual"))
+
+
 def stock_cover(stock_levels: DataFrame, sold: DataFrame, links: DataFrame, suppliers: DataFrame, days: int) -> DataFrame:
     """Days that each product's available stock lasts if it sells as in the last ``days``, against the lead time of its supplier.
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import raw_rows
+from storefold.jobs import analyses as jobs
 from storefold.operators.history import join_valid_version
 from storefold.plans import analyses, history, marts, replenishment
 from storefold.session import new_location
@@ -150,3 +151,52 @@ def test_refunds_are_dated_by_the_load_that_made_them_known(spark):
     rows = marts.fct_returns(payments, raw_rows(spark, "shop_customers", []), raw_rows(spark, "pay_customers", [])).collect()
     assert {(r.refund_date_key.day, r.refund_amount, r.refunded_total, r.is_full_refund, r.customer_key) for r in rows} == {
         (2, 4, 4, False, None), (5, 6, 10, True, None), (6, -7, 3, False, None)} and len(rows) == 3
+
+
+def test_order_lines_keep_the_versions_of_their_sale(spark):
+    sold = orders(spark, [{"id": 1, "customer_id": 7, "created_at": T(2024, 1, 5)}, {"id": 2, "created_at": T(2024, 3, 1), "status": "cancelled"}])
+    order_lines = lines(spark, [{"order_id": 1}, {"order_id": 2}, {"order_id": 2, "product_id": None}, {"order_id": 3}])
+    listings = raw_rows(spark, "shop_products", [{"id": 1, "handle": "P1"}])
+    payers = raw_rows(spark, "pay_customers", [])
+
+    def items(products, people):
+        customers = raw_rows(spark, "shop_customers", [{"id": 7, "updated_at": t, "_fivetran_synced": t} for t in people])
+        model = marts.fct_order_items(sold, order_lines.union(order_lines), customers, payers, listings, raw_rows(spark, "erp_products", products), "2025-07-01")
+        return {r.order_item_id: r for r in model.collect()}
+
+    old = [product("P1", D(4), T(2024, 1, 1))]
+    before = items(old, [T(2024, 1, 2)])
+    after = items([*old, product("P1", D(7), T(2024, 2, 10))], [T(2024, 1, 2), T(2024, 1, 6)])
+    assert sorted(before) == sorted(after) == [0, 1, 2]
+    assert before[0] == after[0] and before[0].customer_scd_id and before[0].customer_key
+    assert (before[1].unit_cost, after[1].unit_cost) == (D(4), D(7)) and before[1].product_scd_id != after[1].product_scd_id
+    assert after[1].customer_scd_id is None and (after[2].product_key, after[2].product_scd_id, after[2].unit_cost) == (None, None, None)
+
+
+def test_products_bought_together_count_once_an_order(spark):
+    sold = orders(spark, [{"id": i, "created_at": T(2024, 1, 5)} for i in range(4)] + [{"id": 4, "created_at": T(2024, 1, 5), "status": "cancelled"}])
+    bought = [(0, 1), (0, 2), (0, 2), (1, 2), (1, 1), (2, 1), (3, 3), (3, None), (4, 1), (4, 3)]
+    baskets = analyses.baskets(sold, lines(spark, [{"order_id": o, "product_id": p} for o, p in bought]))
+    assert [tuple(r) for r in analyses.products_bought_together(baskets).collect()] == [(1, 2, 2, 3, 2, 2 * 4 / 6)]
+
+
+def test_forecasts_know_only_earlier_sales(spark):
+    def forecast(rows):
+        daily = spark.createDataFrame([(p, dt.date.fromisoformat(d), n) for p, d, n in rows], "product_code string, day date, units long")
+        return {(str(r.forecast_date), r.product_code): r[2:] for r in replenishment.demand_forecast(daily, "2024-03-01", 28).collect()}
+
+    old = [("a", "2024-02-01", 6), ("a", "2024-01-04", 4), ("b", "2024-01-05", 5), ("c", "2023-12-01", 8)]
+    one, more = forecast(old), forecast([*old, ("a", "2024-02-02", 50), ("d", "2024-03-01", 9)])
+    tested = {k: v for k, v in one.items() if k[0] == "2024-02-02"}
+    assert {k: v[:2] for k, v in more.items() if k[0] == "2024-02-02"} == {k: v[:2] for k, v in tested.items()}
+    assert tested["2024-02-02", "a"][0] == 6 and tested["2024-02-02", "c"][0] == 0
+    assert sum(v[1] for v in tested.values()) == pytest.approx(sum(v[0] for v in tested.values()))
+    assert more["2024-02-02", "a"][2] == 50 and more["2024-03-01", "a"][2] is None and ("2024-03-01", "d") not in more
+    # nothing sold in the last days: nothing is expected
+    assert one["2024-03-01", "a"] == (0, 0.0, None)
+
+
+def test_forecasts_beat_repeating_the_last_days(spark, small_dir):
+    tested = jobs.demand_forecast(spark, small_dir).where("units_actual is not null")
+    errors = tested.agg(F.sum(F.abs(F.col("units_forecast") - F.col("units_actual"))), F.sum(F.abs(F.col("units_previous") - F.col("units_actual")))).first()
+    assert errors[0] < errors[1]
