@@ -2,10 +2,15 @@
 
 Each stage takes (spark, docs, source_dir) and returns the documents it keeps;
 :func:`run` writes every stage's result as a table and hands it to the next.
+Documents may have other columns than COLUMNS, under any names. They stay as they
+are, but for one named ``copy``, which the last stage replaces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +19,44 @@ from storefold.llm import decontamination, language_id, line_dedup, mixing, shin
 from storefold.llm.queries import table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+#: The columns that stages read or change.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeping_other_columns(stage: Stage) -> Stage:
+    """``stage`` with the documents' other columns packed away, as the stage may use their names."""
+
+    @wraps(stage)
+    def packed_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in COLUMNS]
+        if not others:
+            return stage(spark, docs, source_dir)
+        packed = docs.select(*[c for c in docs.columns if c in COLUMNS], F.struct(*others).alias("others"))
+        kept = stage(spark, packed, source_dir)
+        added = [c for c in kept.columns if c not in packed.columns]
+        own = [F.col("others")[c].alias(c) if c in others else F.col(c) for c in docs.columns if c not in added]
+        return kept.select(*own, *added)
+
+    return packed_stage
+
+
+@keeping_other_columns
 def identify_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; those without letters or with no clear language go."""
     model = language_id.train_language_model(docs)
     return language_id.identify_language(docs, model).where(~F.col("ambiguous")).select(*docs.columns)
 
 
+@keeping_other_columns
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Take lines that many documents share out of all but one."""
     cleaned = line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(*docs.columns)
 
 
+@keeping_other_columns
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group of copies and near copies: that with the smallest doc_id.
 
@@ -38,12 +69,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -
     return unique.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
+@keeping_other_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     found = decontamination.benchmark_passages(docs, table(spark, source_dir, "benchmark"))
     return found.where(F.size("matches") == 0).select(*docs.columns)
 
 
+@keeping_other_columns
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat and sample documents to the sources' target weights; ``copy`` numbers a document's repetitions from 1."""
     mixed = mixing.mix_sources(docs).where("copies > 0")
