@@ -79,16 +79,18 @@ def with_revisits(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
     Of records with equal payloads of at least ``min_bytes``, the one with the
     largest record_key keeps its payload; ``original`` is its key in the others
     and null in all else. Rows that repeat the largest key all keep theirs.
+    Input columns with the names of the added ones are replaced.
     """
     sized = (records.withColumn("payload", F.coalesce("payload", F.lit(b"")))
              .withColumn("payload_bytes", F.octet_length("payload").cast("long")).withColumn("payload_digest", F.sha1("payload")))
     long_one = F.col("payload_bytes") >= min_bytes
     copies = (sized.where(long_one).groupBy("payload_digest").agg(F.max("record_key").alias("largest"), F.count("*").alias("n"))
-              .where("n > 1").select(F.col("payload_digest").alias("digest"), "largest"))
+              .where("n > 1").select("payload_digest", "largest"))
     copies = written(records.sparkSession, copies, "equal_payloads")
-    other = ~F.col("record_key").eqNullSafe(F.col("largest"))
-    return (sized.join(copies, long_one & (F.col("payload_digest") == F.col("digest")), "left")
-            .withColumn("original", F.when(other, F.col("largest"))).drop("digest", "largest"))
+    largest = F.col("copies.largest")
+    joined = sized.alias("records").join(copies.alias("copies"), long_one & (F.col("records.payload_digest") == F.col("copies.payload_digest")), "left")
+    return joined.select(*[F.col(f"records.`{c}`") for c in sized.columns if c != "original"],
+                         F.when(~F.col("records.record_key").eqNullSafe(largest), largest).alias("original"))
 
 
 def write_archives(records: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", level: int = 3) -> str:

@@ -71,3 +71,11 @@ def test_learned_text_keeps_its_own_control_strings(spark):
     digest = chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
     learned = "a<|next|>b<|next|>"
     assert (digest.loss_chars, digest.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_revisits_keep_columns_of_any_name(spark):
+    rows = [(1, b"x" * 1000, "a"), (2, b"x" * 1000, "b"), (2, b"x" * 1000, "c"), (3, b"x", "d"), (4, None, "e"), (None, b"x" * 1000, "f")]
+    records = spark.createDataFrame(rows, "record_key long, payload binary, digest string").selectExpr("*", "digest as largest", "digest as n", "digest as original")
+    found = with_revisits(records)
+    assert found.columns == ["record_key", "payload", "digest", "largest", "n", "payload_bytes", "payload_digest", "original"]
+    assert sorted((r.digest, r.largest, r.original) for r in found.collect()) == [("a", "a", 2), ("b", "b", None), ("c", "c", None), ("d", "d", None), ("e", "e", None), ("f", "f", 2)]
