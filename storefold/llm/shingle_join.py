@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefold.jobs.tables import written
-from storefold.llm.words import mix, words_of
+from storefold.llm.words import mix, small_batches, words_of
 
 #: What reading and checking a list entry costs against making a subset: entries hold sets that merely share a few shingles.
 ENTRY_COST = 4
@@ -191,7 +191,7 @@ def _keyed_rows(documents: DataFrame, keys: Keys, size: int) -> DataFrame:
     """A row for each document (n >= 0) and one for each key of a set and batch (n = -1)."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = shingle_sets(batch.column("text"), size)
             classes = np.array([set_class(s) for s in sets], np.int64)
             distinct = np.unique(classes, return_index=True)[1]
@@ -429,7 +429,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, le
     filter_ = spark.sparkContext.broadcast(_marked(wanted))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             batch = batch.filter(pa.array(_is_marked(filter_.value, batch.column("node"))))
             sets = shingle_sets(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays([

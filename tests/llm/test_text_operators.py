@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from storefold.llm.line_dedup import drop_repeated_lines
 from storefold.llm.mixing import mix_sources
 from storefold.llm.quality import score_quality, train_quality_model
 from storefold.llm.shingle_join import bounded_lists, similar_documents, sketch, sketches_differ, smallest_reachable
+from storefold.llm.words import small_batches
 
 DOCS = "doc_id long, text string, lang string, source string"
 SHARED = "This line is long enough to count and stands in many documents."
@@ -237,3 +239,12 @@ def test_sketches_never_overstate_how_far_sets_differ():
             other = np.concatenate([whole[int(share * size) :], rng.integers(0, 2**63, int(1.2 * share * size), dtype=np.uint64)])
             differ = len(np.setxor1d(whole, other))
             assert differ / 5 <= sketches_differ(sketch(whole), sketch(other)) <= differ
+
+
+def test_batches_are_cut_by_their_texts():
+    texts = [None, "", "é" * 4, "b" * 30, None, "c", "d" * 9, "e"]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "i": list(range(8))}).slice(1)
+    for most in (1, 10, 1000):
+        cut = list(small_batches([batch, batch.slice(0, 0)], most))
+        assert [x for b in cut for x in b.column("text").to_pylist()] == texts[1:]
+        assert all(len(b) == 1 or sum(len((x or "").encode()) for x in b.column("text").to_pylist()) <= most for b in cut)
