@@ -84,10 +84,11 @@ def near_fingerprints(fingerprints: DataFrame, distance: int = 2, crowd: int = 1
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
 
     crowded = written(fingerprints.sparkSession, table.groupBy("half", "value").count().where(F.col("count") > crowd).select("half", "value"), "crowded_halves")
+    # Spark takes a table to be as small as before its rows were multiplied, and would broadcast all values looked up
     if crowded.isEmpty():
-        return probes.join(table, ["half", "value"]).where(near).select("a", "b").distinct()
+        return probes.join(table.hint("merge"), ["half", "value"]).where(near).select("a", "b").distinct()
     place = ["half", "value"]
-    pairs = probes.join(crowded, place, "left_anti").join(table.join(crowded, place, "left_anti"), place).where(near).select("a", "b")
+    pairs = probes.join(crowded, place, "left_anti").join(table.join(crowded, place, "left_anti").hint("merge"), place).where(near).select("a", "b")
     other = F.when(F.col("half") == 0, F.col("a").bitwiseAND((1 << HALF) - 1)).otherwise(F.shiftrightunsigned("a", HALF))
     values = F.transform(F.filter(_ball(distance), lambda mask: F.bit_count(mask) <= distance - F.col("flipped")), lambda mask: other.bitwiseXOR(mask))
     whole = F.when(F.col("half") == 0, F.shiftleft("value", HALF).bitwiseOR(F.col("other"))).otherwise(F.shiftleft("other", HALF).bitwiseOR(F.col("value")))

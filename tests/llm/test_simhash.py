@@ -68,5 +68,12 @@ def test_every_near_pair_is_found_once(spark, distance, crowd):
     assert set(got) == expected and len(got) == len(expected)
 
 
+@pytest.mark.parametrize("crowd", [1 << 10, 3])
+def test_looked_up_values_are_not_broadcast(spark, crowd):
+    # each fingerprint looks up 34 values, so a small table of them can still be too much for one machine
+    pairs = near_fingerprints(spark.range(100).withColumnRenamed("id", "fingerprint"), crowd=crowd)
+    assert "SortMergeJoin" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_documents(spark):
     assert simhash_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
