@@ -36,6 +36,13 @@ def _chunk_of(order_col: str) -> Column:
     return F.coalesce(wall_hour(stamp), F.lit(-1).cast("long"))
 
 
+def _starts(rows: DataFrame, key: str, changed_at: str, order_col: str) -> DataFrame:
+    """Rows that open a version, with the chunk they are in."""
+    chunked = rows.withColumn(_CHUNK, _chunk_of(order_col))
+    marked = running_max_before(chunked, [key], _CHUNK, order_col, changed_at, _PREV)
+    return marked.where(F.col(_PREV).isNull() | (F.col(changed_at) > F.col(_PREV)))
+
+
 def _versions(rows: DataFrame, key: str, changed_at: str, order_col: str, attrs: Sequence[str]) -> DataFrame:
     """Rows that open a version, with ``valid_to`` from the next opening row of the key.
 
@@ -43,9 +50,7 @@ def _versions(rows: DataFrame, key: str, changed_at: str, order_col: str, attrs:
     (hours of load time), so a key with a very long history is spread over
     many tasks instead of one window partition.
     """
-    chunked = rows.withColumn(_CHUNK, _chunk_of(order_col))
-    marked = running_max_before(chunked, [key], _CHUNK, order_col, changed_at, _PREV)
-    starts = marked.where(F.col(_PREV).isNull() | (F.col(changed_at) > F.col(_PREV)))
+    starts = _starts(rows, key, changed_at, order_col)
     with_next = neighbour(starts, [key], _CHUNK, order_col, [changed_at], "__next_", following=True)
     return with_next.select(
         key, *attrs, F.col(changed_at).alias("updated_at"),
@@ -67,6 +72,15 @@ def scd2_replay(log: DataFrame, key: str, changed_at: str, loaded_at: str, attrs
     return _versions(rows, key, changed_at, loaded_at, attrs)
 
 
+def version_starts(log: DataFrame, key: str, changed_at: str, loaded_at: str) -> DataFrame:
+    """The rows of a landing log that open a version, all that its replay needs.
+
+    Rows added to the log later, even ones loaded earlier, can make further rows
+    needless but never need one that is left out here.
+    """
+    return _starts(log.dropDuplicates([key, loaded_at]), key, changed_at, loaded_at).select(*log.columns)
+
+
 def scd2_apply(history: DataFrame, batch: DataFrame, key: str, changed_at: str, loaded_at: str,
                attrs: Sequence[str]) -> DataFrame:
     """Apply one more load (``batch``, all loaded after the history was built) to a stored history.

@@ -32,8 +32,12 @@ def product_history_input(erp_products: DataFrame) -> DataFrame:
 
 def scd2_customers(shop_customers: DataFrame) -> DataFrame:
     """Versions of each shop customer's e-mail, full name and country, replayed from every load."""
-    return scd2_replay(customer_history_input(shop_customers), "customer_id", "changed_at", "loaded_at",
-                       CUSTOMER_ATTRS)
+    return replay_customers(customer_history_input(shop_customers))
+
+
+def replay_customers(changes: DataFrame) -> DataFrame:
+    """Versions of each customer from rows of ``customer_history_input``."""
+    return scd2_replay(changes, "customer_id", "changed_at", "loaded_at", CUSTOMER_ATTRS)
 
 
 def scd2_products(erp_products: DataFrame) -> DataFrame:
