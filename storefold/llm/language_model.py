@@ -4,8 +4,9 @@ States are the root, all single words and all pairs of words that the learned
 texts hold. An arc leads from a state by a word to the longest state that its
 words end with, and carries the word's smoothed log10 probability. Where a state
 has no arc for a word, its failure arc leads to the state without the first word,
-at the cost of the backoff weight. A text is read once from left to right: the
-walk carries the current state and adds up what it passes.
+at the cost of the backoff weight. A text's walk adds up what it passes. As the
+state before a word depends on the two words before it alone, all steps of a
+block's walks are taken at once.
 
 Smoothing needs counts alone: after a state, a word's chance is its count there
 plus the ``prior`` times its chance after the shorter state, over the state's count
@@ -14,7 +15,7 @@ plus the ``prior``. Every n-gram counts, however rare, so the model grows with t
 Texts are dealt out in blocks. A block names its distinct words and n-grams by
 hash, with how often its learned texts hold them; tasks that each own a range of
 hashes add these up and answer with the corpus's counts, in the order of the
-question. From them the block builds the part of the automaton that its texts can
+question, and with their own numbers of words. From them the block builds the part of the automaton that its texts can
 reach. So texts move once, n-grams once each way, and no task holds the whole model.
 """
 
@@ -26,6 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -35,8 +37,8 @@ from storefold.llm.words import mix, words_of
 #: Stands for the end of a text among word hashes.
 END = np.uint64(1)
 _U = np.uint64
-#: Bytes of text in a block, and about how many tokens' n-grams a hash range holds.
-BLOCK_BYTES, RANGE_TOKENS = 1 << 21, 1 << 20
+#: Bytes of text in a block, and bytes of text whose n-grams a hash range holds: about a million tokens.
+BLOCK_BYTES, RANGE_BYTES = 1 << 21, 7 << 20
 #: Within its range, an n-gram of three words is known by 34 bits of its first two words' hash and 22 of its last one's.
 PAIR_BITS, LAST_BITS = 34, 22
 KEY_BYTES = (PAIR_BITS + LAST_BITS) // 8
@@ -50,17 +52,6 @@ def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word (by hash) and the end occur in ``texts`` (text): word, n."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unique, n = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
 class Ngrams(NamedTuple):
     """A block's tokens as places among its distinct ``words``, and its distinct n-grams of three by ``ranges`` and ``keys``, both sorted.
 
@@ -118,13 +109,15 @@ def _totals(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
-    """The corpus's counts of the words and n-grams of one hash range, for each block that asked."""
+    """The corpus's counts of the words and n-grams of one hash range, for each block that asked, and how many learned tokens and distinct words it has."""
     words, word_edges = _unpacked(asked["words"])
     keys, edges = _unpacked(asked["keys"], KEY_BYTES)
-    n = _unpacked(asked["key_n"], 4)[0]
+    n, own = _unpacked(asked["key_n"], 4)[0], _unpacked(asked["word_n"], 4)[0]
+    word_n = _totals(words, own)
     return pa.table({
         "block": asked["block"], "range": asked["range"],
-        "word_n": _packed(_totals(words, _unpacked(asked["word_n"], 4)[0]), word_edges),
+        "tokens": pa.repeat(int(own.sum()), len(asked)), "types": pa.repeat(len(np.unique(words[word_n > 0])), len(asked)),
+        "word_n": _packed(word_n, word_edges),
         "key_n": _packed(_totals(keys, n), edges), "pair_n": _packed(_totals(keys >> _U(LAST_BITS), n), edges),
     })
 
@@ -132,34 +125,33 @@ def _add_up(asked: pa.Table) -> pa.Table:
 class Automaton(NamedTuple):
     """The states that a block's texts can reach: 0 is the root, then come words, then pairs.
 
-    ``arcs`` gives the arc of ``state * width + word``; it leads ``to`` a state and adds ``log``.
-    A state's failure arc leads to ``shorter`` and adds ``back``.
+    ``arcs`` holds ``state * width + word`` of every arc, sorted; each adds its ``log``.
+    A state's failure arc leads to ``shorter`` and adds ``back``. ``before`` is the state
+    that the walk is in before each token.
     """
 
     width: int
-    arcs: dict[int, int]
-    to: list[int]
-    log: list[float]
-    shorter: list[int]
-    back: list[float]
+    arcs: np.ndarray
+    log: np.ndarray
+    shorter: np.ndarray
+    back: np.ndarray
     unseen: float
-
-    def walk(self, words: list[int]) -> float:
-        """The log10 probability of a text's words and end."""
-        width, arcs, to, log, shorter, back, unseen = self
-        state, total = 0, 0.0
-        for word in words:
-            arc = arcs.get(state * width + word)
-            while arc is None and state:
-                total += back[state]
-                state = shorter[state]
-                arc = arcs.get(state * width + word)
-            if arc is None:
-                total += unseen
-            else:
-                total += log[arc]
-                state = to[arc]
-        return total
+    before: np.ndarray
+
+    def steps(self, words: np.ndarray) -> np.ndarray:
+        """What the walk adds for each token: the log10 probability of its word."""
+        added, at, state = np.zeros(len(words)), np.arange(len(words)), self.before
+        while len(at):
+            wanted = state * self.width + words[at]
+            arc = np.searchsorted(self.arcs, wanted)
+            found = np.append(self.arcs, -1)[arc] == wanted
+            added[at[found]] += self.log[arc[found]]
+            added[at[~found & (state == 0)]] += self.unseen
+            fails = ~found & (state > 0)
+            at, state = at[fails], state[fails]
+            added[at] += self.back[state]
+            state = self.shorter[state]
+        return added
 
 
 def _automaton(block: Ngrams, word_n: np.ndarray, key_n: np.ndarray, pair_n: np.ndarray, norm: int, priors: tuple[float, float]) -> Automaton:
@@ -177,13 +169,17 @@ def _automaton(block: Ngrams, word_n: np.ndarray, key_n: np.ndarray, pair_n: np.
     after_two = (count + priors[1] * after_one[after]) / (n[before] + priors[1])
     known, seen, met = np.flatnonzero(word_n), np.flatnonzero(n), np.flatnonzero(count)
     keys = np.concatenate([known, (1 + first[seen]) * width + second[seen], (1 + width + before[met]) * width + second[after[met]]])
+    order = np.argsort(keys)
+    # the longest state that the words before a token end with
+    before = np.zeros(len(tokens), np.int64)
+    before[starts + 1] = np.where(word_n[tokens[starts]] > 0, 1 + tokens[starts], 0)
+    paired = inner[n[pair_of[inner]] > 0]
+    before[starts[paired] + 2] = 1 + width + pair_of[paired]
     return Automaton(
-        width, dict(zip(keys.tolist(), range(len(keys)), strict=True)),
-        np.concatenate([1 + known, 1 + width + seen, 1 + width + after[met]]).tolist(),
-        np.log10(np.concatenate([chance[known], after_one[seen], after_two[met]])).tolist(),
-        np.concatenate([np.zeros(1 + width, np.int64), 1 + second]).tolist(),
-        np.log10(np.concatenate([[1.0], priors[0] / (word_n + priors[0]), priors[1] / (n + priors[1])])).tolist(),
-        float(-np.log10(norm)),
+        width, keys[order], np.log10(np.concatenate([chance[known], after_one[seen], after_two[met]]))[order],
+        np.concatenate([np.zeros(1 + width, np.int64), 1 + second]),
+        np.log10(np.concatenate([[1.0], priors[0] / (word_n + priors[0]), priors[1] / (n + priors[1])])),
+        float(-np.log10(norm)), before,
     )
 
 
@@ -196,13 +192,11 @@ def score_texts(documents: DataFrame, learned: Column, priors: tuple[float, floa
     ``n_known`` tokens occur in learned texts, which have ``train_tokens`` in all. Null
     and empty texts are an end alone. Repeated rows are scored, and learned, each.
     """
-    added = ["n_tokens", "n_known", "base_score", "score"]
-    kept = [c for c in documents.columns if c not in ("text", "train_tokens", *added)]
+    added = ["n_tokens", "n_known", "base_score", "score", "train_tokens"]
+    kept = [c for c in documents.columns if c not in ("text", *added)]
     rows = documents.select(F.struct(*kept).alias("row"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
-    sums = word_counts(rows.where("learned")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    norm = sums["tokens"] + sums["types"] + 1
-    bits = max(3, (sums["tokens"] // RANGE_TOKENS).bit_length())
+    bits = max(3, (size // RANGE_BYTES).bit_length())
 
     # learned texts have blocks of their own, as the others' counts are all 0
     block = F.pmod(F.xxhash64("row.doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)) * 2 + F.col("learned").cast("long")
@@ -211,7 +205,7 @@ def score_texts(documents: DataFrame, learned: Column, priors: tuple[float, floa
     def ask(texts: pa.Table) -> pa.Table:
         own = _ngrams(texts["text"], bits)
         word_ranges = own.words >> _U(64 - bits)
-        ranges = np.union1d(word_ranges, own.ranges)
+        ranges = np.arange(1 << bits, dtype=np.uint64)
         word_edges, edges = (np.append(np.searchsorted(r, ranges), len(r)) for r in (word_ranges, own.ranges))
         learn = int(texts["learned"][0].as_py())
         word_n, key_n = np.bincount(own.tokens) * learn, np.bincount(own.which, minlength=len(own.keys)) * learn
@@ -224,13 +218,15 @@ def score_texts(documents: DataFrame, learned: Column, priors: tuple[float, floa
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         own, counts = _ngrams(texts["text"], bits), counts.sort_by("range")
         word_n, key_n, pair_n = (_unpacked(counts[c])[0].astype(np.int64) for c in ("word_n", "key_n", "pair_n"))
-        model = _automaton(own, word_n, key_n, pair_n, norm, priors)
-        known, base = (np.add.reduceat(x[own.tokens], own.begin[:-1]) for x in ((word_n > 0).astype(np.int64), np.log10((word_n + 1) / norm)))
-        total = [model.walk(own.tokens[a:b].tolist()) for a, b in pairwise(own.begin.tolist())]
-        return pa.table([texts["row"], pa.array(np.diff(own.begin)), pa.array(known), pa.array(base), pa.array(total, pa.float64())], ["row", *added])
+        tokens = pc.sum(counts["tokens"]).as_py()
+        norm = tokens + pc.sum(counts["types"]).as_py() + 1
+        steps = _automaton(own, word_n, key_n, pair_n, norm, priors).steps(own.tokens)
+        known, base = (word_n > 0).astype(np.int64)[own.tokens], np.log10((word_n + 1) / norm)[own.tokens]
+        sums = [pa.array(np.add.reduceat(x, own.begin[:-1])) for x in (known, base, steps)]
+        return pa.table([texts["row"], pa.array(np.diff(own.begin)), *sums, pa.repeat(tokens, len(texts))], ["row", *added])
 
     asked = blocks.applyInArrow(ask, "range long, block long, words binary, word_n binary, keys binary, key_n binary")
-    counts = asked.groupBy("range").applyInArrow(_add_up, "block long, range long, word_n binary, key_n binary, pair_n binary")
-    kind = StructType([rows.schema["row"], *[StructField(c, t) for c, t in zip(added, (LongType(), LongType(), DoubleType(), DoubleType()), strict=True)]])
+    counts = asked.groupBy("range").applyInArrow(_add_up, "block long, range long, tokens long, types long, word_n binary, key_n binary, pair_n binary")
+    kind = StructType([rows.schema["row"], *[StructField(c, t) for c, t in zip(added, (LongType(), LongType(), DoubleType(), DoubleType(), LongType()), strict=True)]])
     scored = blocks.cogroup(counts.groupBy("block")).applyInArrow(score, kind)
-    return scored.select(*[F.col("row")[c].alias(c) for c in kept], *added, F.lit(sums["tokens"]).cast("long").alias("train_tokens"))
+    return scored.select(*[F.col("row")[c].alias(c) for c in kept], *added)
