@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold.plans import history
-from storefold.jobs.tables import read_back, written
+from storefold.jobs.tables import read_back
 from storefold.session import new_location
 from storefold.sources.raw import Sources
 from storefold.sources.sinks import overwrite_partitions, write_table
@@ -34,15 +34,15 @@ def write_history(versions: DataFrame, path: str, run_at: str) -> str:
     return write_table(_by_closing_run(versions, run_at), path, CLOSED_BY)
 
 
-def extend_history(path: str, apply: Callable[[DataFrame], DataFrame], run_at: str) -> str:
+def extend_history(path: str, apply: Callable[[DataFrame], DataFrame], run_at: str, spark: SparkSession | None = None) -> str:
     """Extend the history at ``path``: ``apply`` gets its open versions and returns them with what later loads make of them.
 
     Versions closed by this run are added and the open ones replaced. ``run_at`` must be later than that of earlier runs.
+    Pass ``spark`` from a thread that has no active session.
     """
-    spark = SparkSession.active()
+    spark = spark or SparkSession.active()
     open_versions = spark.read.parquet(path).where(F.col(CLOSED_BY) == OPEN).drop(CLOSED_BY)
-    extended = written(spark, _by_closing_run(apply(open_versions), run_at), "extended_history")
-    return overwrite_partitions(extended, path, CLOSED_BY)
+    return overwrite_partitions(_by_closing_run(apply(open_versions), run_at), path, CLOSED_BY)
 
 
 def _stored(spark: SparkSession, versions: DataFrame, name: str) -> DataFrame:

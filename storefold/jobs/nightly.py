@@ -7,12 +7,18 @@ previous run's manifest (table name to stored location). Staged tables and
 dimensions are written to a fresh location; of the facts and histories a run
 replaces only what changes: parts with changed orders or charges, dates within the
 lookback, and open versions.
+
+No table but the tests of dimensions and facts needs another one of the run, so
+several are built at once: one's last tasks and its planning leave no cores idle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +50,11 @@ VIEWS = {
     "stg_suppliers": ("erp_suppliers", staging.stage_suppliers),
 }
 
+#: The tables that a run stores.
+TABLES = ("stg_payments", "stg_invoices", "stg_inventory", *MART_TABLES, "scd_customers", "scd_products", "quality_report", "mart_quality_report")
+#: How many of them are built at a time.
+AT_ONCE = 4
+
 
 def nightly_run(spark: SparkSession, source_dir: str, run_at: str, previous: dict[str, str] | None = None,
                 start_date: str = "2024-01-01", see_all: bool = False) -> dict[str, str]:
@@ -68,39 +79,52 @@ def nightly_run(spark: SparkSession, source_dir: str, run_at: str, previous: dic
     for view, (table, fn) in VIEWS.items():
         publish_view(fn(s[table]), view)
 
-    out["stg_payments"] = run_staged_table(s.payments, staging.stage_payments, stored("stg_payments"),
-                                           "payment_id", new_location(spark, "stg_payments"))
-    out["stg_invoices"] = run_staged_table(s.invoices, staging.stage_invoices, stored("stg_invoices"),
-                                           "invoice_id", new_location(spark, "stg_invoices"))
-    out["stg_inventory"] = run_staged_inventory(s.stock_snapshots, prev.get("stg_inventory"), run_at,
-                                                new_location(spark, "stg_inventory"), days)
-
-    customers = marts.dim_customers(s.shop_customers, s.pay_customers, metrics.current_order_facts(s.shop_orders),
-                                    s.payments, run_at)
-    out["dim_customers"] = write_table(customers, new_location(spark, "dim_customers"))
-    out["dim_products"] = write_table(marts.dim_products(s.erp_products, s.shop_products, run_at),
-                                      new_location(spark, "dim_products"))
-    out["dim_date"] = write_table(marts.dim_date(spark, start_date, run_at), new_location(spark, "dim_date"))
-
-    out["fct_orders"] = run_fct_orders(s, prev.get("fct_orders"), run_at, new_location(spark, "fct_orders"))
-    out["fct_payments"] = run_fct_payments(s, prev.get("fct_payments"), new_location(spark, "fct_payments"))
-    out["fct_inventory_snapshots"] = run_fct_inventory(s, prev.get("fct_inventory_snapshots"), run_at,
-                                                       new_location(spark, "fct_inventory_snapshots"), days)
-
     since = prev.get("_loaded_through")
-    out["scd_customers"] = _snapshot(prev.get("scd_customers"), s.shop_customers, "_fivetran_synced", since, run_at,
-                                     history.scd2_customers, history.apply_customer_loads, new_location(spark, "scd_customers"))
-    out["scd_products"] = _snapshot(prev.get("scd_products"), s.erp_products, "_batch_loaded_at", since, run_at,
-                                    history.scd2_products, history.apply_product_loads, new_location(spark, "scd_products"))
-
-    tables = {t: s[t] for t in RAW_SCHEMAS}
-    out["quality_report"] = write_table(audit.quality_report(tables, run_at), new_location(spark, "quality_report"))
-    built = {name: spark.read.parquet(out[name]) for name in MART_TABLES}
-    out["mart_quality_report"] = write_table(run_checks(built, MART_CHECKS, run_at), new_location(spark, "mart_quality_report"))
+    at = {name: new_location(spark, name) for name in TABLES}
+    # those that take longest come first, so that none of them is left over at the end
+    builds = {
+        "fct_orders": lambda: run_fct_orders(s, prev.get("fct_orders"), run_at, at["fct_orders"]),
+        "dim_customers": lambda: write_table(
+            marts.dim_customers(s.shop_customers, s.pay_customers, metrics.current_order_facts(s.shop_orders), s.payments, run_at), at["dim_customers"]),
+        "fct_payments": lambda: run_fct_payments(s, prev.get("fct_payments"), at["fct_payments"]),
+        "fct_inventory_snapshots": lambda: run_fct_inventory(
+            s, prev.get("fct_inventory_snapshots"), run_at, at["fct_inventory_snapshots"], days),
+        "dim_products": lambda: write_table(marts.dim_products(s.erp_products, s.shop_products, run_at), at["dim_products"]),
+        "dim_date": lambda: write_table(marts.dim_date(spark, start_date, run_at), at["dim_date"]),
+        "quality_report": lambda: write_table(audit.quality_report({t: s[t] for t in RAW_SCHEMAS}, run_at), at["quality_report"]),
+        "scd_customers": lambda: _snapshot(prev.get("scd_customers"), s.shop_customers, "_fivetran_synced", since, run_at,
+                                           history.scd2_customers, history.apply_customer_loads, at["scd_customers"]),
+        "scd_products": lambda: _snapshot(prev.get("scd_products"), s.erp_products, "_batch_loaded_at", since, run_at,
+                                          history.scd2_products, history.apply_product_loads, at["scd_products"]),
+        "stg_inventory": lambda: run_staged_inventory(s.stock_snapshots, prev.get("stg_inventory"), run_at, at["stg_inventory"], days),
+        "stg_payments": lambda: run_staged_table(s.payments, staging.stage_payments, stored("stg_payments"), "payment_id", at["stg_payments"]),
+        "stg_invoices": lambda: run_staged_table(s.invoices, staging.stage_invoices, stored("stg_invoices"), "invoice_id", at["stg_invoices"]),
+    }
+
+    def test_marts(paths: dict[str, str]) -> str:
+        built = {name: spark.read.parquet(path) for name, path in paths.items()}
+        return write_table(run_checks(built, MART_CHECKS, run_at), at["mart_quality_report"])
+
+    out |= _build(spark, builds, MART_TABLES, "mart_quality_report", test_marts)
     out["_loaded_through"] = run_at
     return out
 
 
+def _build(spark: SparkSession, builds: dict[str, Callable[[], str]], first: Sequence[str], last: str, then: Callable[[dict[str, str]], str]) -> dict[str, str]:
+    """Run ``builds``, AT_ONCE at a time in their order, and ``then`` as ``last`` once those named ``first`` are stored; where each table is.
+
+    After a failure no further build starts.
+    """
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(build)) for name, build in builds.items()}
+        try:
+            tested = then({name: running[name].result() for name in first})
+            return {name: build.result() for name, build in running.items()} | {last: tested}
+        except BaseException:
+            pool.shutdown(wait=False, cancel_futures=True)
+            raise
+
+
 def _snapshot(table_path: str | None, log: DataFrame, load_col: str, since: str | None, run_at: str, replay, apply, out_path: str) -> str:
     """Build a history from the whole log, or extend the stored one with the loads since the last run.
 
@@ -110,7 +134,7 @@ def _snapshot(table_path: str | None, log: DataFrame, load_col: str, since: str
     if table_path is None or since is None:
         return write_history(replay(log), out_path, run_at)
     batch = log.where(F.col(load_col) >= F.lit(since).cast("timestamp_ntz"))
-    return extend_history(table_path, lambda open_versions: apply(open_versions, batch), run_at)
+    return extend_history(table_path, lambda open_versions: apply(open_versions, batch), run_at, log.sparkSession)
 
 
 MANIFEST = "name string, location string"

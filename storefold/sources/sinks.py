@@ -2,8 +2,8 @@
 
 Parquet tables cannot be updated in place, so every job writes a *new*
 location and never reads and overwrites the same path in one plan. Partition
-overwrite is the exception: it replaces only the partitions present in a batch
-that was first materialised elsewhere.
+overwrite is the exception: it replaces only the partitions present in a batch,
+and only after the whole batch has been written.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefold.session import new_location
-
 #: The column that says which part of a table a row is in.
 PART = "part"
 
@@ -49,8 +47,8 @@ def overwrite_partitions(batch: DataFrame, path: str, partition_col: str) -> str
     """Replace only the partitions of ``path`` whose ``partition_col`` values occur in ``batch``.
 
     Uses dynamic partition overwrite, so an empty batch changes nothing and the
-    other partitions are untouched. ``batch`` must not read ``path`` itself;
-    write it elsewhere first if it depends on the stored table.
+    other partitions are untouched. ``batch`` may depend on the stored table: Spark
+    writes the new partitions aside and replaces old ones only once all are complete.
     """
     (batch.hint("rebalance", partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -95,9 +93,7 @@ def merge_in_parts(batch: DataFrame, path: str, key: str, width: int, merge: Cal
     if not touched:
         return path
     stored = spark.read.parquet(path).where(F.col(PART).isin(touched)).drop(PART)
-    # the new rows are complete in a place of their own before any stored part is replaced
-    staged = write_in_parts(merge(stored, batch), new_location(spark, "merged_parts"), key, width)
-    return overwrite_partitions(spark.read.parquet(staged), path, PART)
+    return overwrite_partitions(merge(stored, batch).select("*", _part(key, width)), path, PART)
 
 
 def store_failures(violations: DataFrame, path: str) -> str:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from threading import Barrier
+
+import pytest
+
 from frames import assert_frames_equal, sf_dir
-from storefold.jobs import loads
+from rows import raw_rows
+from storefold.jobs import loads, nightly
 from storefold.jobs.nightly import last_manifest, manifest_summary, nightly_run, run_next_night
 from storefold.plans import history, marts
 from storefold.session import new_location
-from storefold.sources.raw import read_raw
+from storefold.sources.raw import read_raw, table_location
+from storefold.sources.schemas import RAW_SCHEMAS
 
 
 def test_two_nights_match_the_incremental_jobs(spark):
@@ -47,3 +54,41 @@ def test_the_next_process_goes_on_from_the_stored_manifest(spark):
         assert last_manifest(spark, state)["_loaded_through"] == run_at
     staged = spark.read.parquet(last_manifest(spark, state)["stg_inventory"])
     assert staged.count() == read_raw(spark, sf_dir("sf0.001"), "stock_snapshots").where("_batch_loaded_at < '2025-07-01'").count()
+
+
+@pytest.fixture(scope="module")
+def landing(spark):
+    """A landing folder with one made-up order, charge and stock count, and no other rows."""
+    folder = new_location(spark, "landing")
+    at = datetime(2025, 6, 1)
+    rows = {"shop_orders": [{"id": 1, "status": "open", "created_at": at, "updated_at": at, "_fivetran_synced": at}],
+            "payments": [{"id": 1, "amount": 5, "created": at, "_fivetran_synced": at}],
+            "stock_snapshots": [{"warehouse_id": 1, "product_code": "A", "snapshot_date": at.date(), "_batch_loaded_at": at}]}
+    for table in RAW_SCHEMAS:
+        raw_rows(spark, table, rows.get(table, [])).write.parquet(table_location(folder, table))
+    return folder
+
+
+def test_tables_that_do_not_need_each_other_are_built_at_once(spark, landing, monkeypatch):
+    both_run = Barrier(2)
+
+    def waiting_for_the_other(build):
+        def run(*args):
+            both_run.wait(timeout=60)
+            return build(*args)
+        return run
+
+    for name in ("run_fct_orders", "run_fct_payments"):
+        monkeypatch.setattr(nightly, name, waiting_for_the_other(getattr(nightly, name)))
+    stored = nightly_run(spark, landing, "2025-07-01 00:00:00")
+    assert set(nightly.TABLES) == {name for name in stored if not name.startswith("_")}
+    assert [r.order_id for r in spark.read.parquet(stored["fct_orders"]).collect()] == [1]
+
+
+def test_a_failed_build_ends_the_run(spark, landing, monkeypatch):
+    def fail(*args):
+        raise ValueError("no room")
+
+    monkeypatch.setattr(nightly, "run_fct_orders", fail)
+    with pytest.raises(ValueError, match="no room"):
+        nightly_run(spark, landing, "2025-07-01 00:00:00")

@@ -7,6 +7,9 @@ import os
 from decimal import Decimal as D
 from types import SimpleNamespace
 
+import pytest
+from pyspark.sql import functions as F
+
 from rows import raw_rows
 from storefold.jobs.history import extend_history, write_history
 from storefold.jobs.loads import repair_orders, run_fct_inventory_daily, run_fct_orders
@@ -14,6 +17,7 @@ from storefold.jobs.tables import read_back
 from storefold.plans import history, marts
 from storefold.plans.drift import order_fact_drift
 from storefold.session import new_location
+from storefold.sources.sinks import merge_in_parts
 
 T = dt.datetime
 
@@ -48,6 +52,15 @@ def test_a_small_batch_of_orders_replaces_only_its_parts(spark):
         1: ("open", 3), 11: ("open", 3), 12: ("closed", 6), 21: ("open", 3), 35: ("open", 3), 41: ("open", 6)}
 
 
+def test_a_merge_that_fails_leaves_the_stored_orders_alone(spark):
+    path = run_fct_orders(sources(spark, [order(i, T(2024, 1, 2)) for i in (1, 11)]), None, "2024-01-03 00:00:00", new_location(spark, "orders"), width=10)
+    before = files(path)
+    batch = spark.read.parquet(path).drop("part")
+    with pytest.raises(Exception, match="bad row"):
+        merge_in_parts(batch, path, "order_id", 10, lambda old, new: new.where(F.when(F.col("order_id") == 1, True).otherwise(F.raise_error(F.lit("bad row")).cast("boolean"))))
+    assert files(path) == before
+
+
 def test_drift_names_missing_and_stale_orders_and_repair_ends_it(spark):
     now = [order(1, T(2024, 1, 2)), order(2, T(2024, 1, 2), total_price=None), order(13, T(2024, 1, 2)), order(25, T(2024, 1, 2))]
     build = lambda rows, at: run_fct_orders(sources(spark, rows), None, at, new_location(spark, "orders"), width=10)
